@@ -30,3 +30,20 @@ def snapshot_clock(spark: SparkSession, root: str) -> datetime:
 
 def resolve_as_of(spark: SparkSession, root: str, as_of=None):
     return as_of if as_of is not None else snapshot_clock(spark, root)
+
+
+def busiest_owner(spark: SparkSession, root: str) -> str | None:
+    """Owner of the merchant with the most cards (ties: lowest merchant id).
+
+    Used as the default principal of the tenant-scoped jobs; one scalar
+    reaches the driver.
+    """
+    cards = scan_table(spark, root, "customers", ["merchant_id"]).groupBy("merchant_id").count()
+    owners = scan_table(spark, root, "merchants", ["id", "owner_id"]).filter(F.col("owner_id").isNotNull())
+    row = (
+        owners.join(cards, owners["id"] == cards["merchant_id"], "left")
+        .orderBy(F.coalesce(F.col("count"), F.lit(0)).desc(), F.col("id"))
+        .select("owner_id")
+        .first()
+    )
+    return None if row is None else row["owner_id"]
