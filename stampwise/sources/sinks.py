@@ -43,7 +43,7 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(fresh.schema).parquet(path)
 
 
 def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:

@@ -137,3 +137,177 @@ def gateway_verdicts(root: str) -> dict:
             v = "unknown"
         out[r["seq"]] = (ip, v)
     return out
+
+
+def ledger(root: str, kinds=("stamp", "redeem_token", "redeem_id", "refresh", "preview", "lookup")) -> dict:
+    """Replay card commands one by one over the whole log in (ts, seq) order.
+
+    Returns seq -> (kind, reason, customer_id, stamps, lifetime_stamps).
+    """
+    cards = {r["id"]: dict(r) for r in rows(root, "SELECT * FROM customers")}
+    for c in cards.values():
+        c["exp"] = micros(c["qr_expires_at"]) if c["qr_expires_at"] else None
+        c["red"] = micros(c["last_redeemed_at"]) if c["last_redeemed_at"] else None
+    merchants = {r["id"]: r for r in rows(root, "SELECT * FROM merchants")}
+    sessions = rows(root, "SELECT * FROM cashier_sessions WHERE active")
+    by_token = {}
+    for s in sessions:
+        by_token.setdefault(s["session_token"], []).append(s)
+    active_cashiers = {r["id"] for r in rows(root, "SELECT id FROM cashiers WHERE active")}
+    history = {}
+    for r in rows(root, "SELECT DISTINCT customer_id, created_at FROM scan_events WHERE action = 'add_stamp'"):
+        history.setdefault(r["customer_id"], []).append(micros(r["created_at"]))
+    cmds = rows(root, "SELECT DISTINCT * FROM card_commands")
+    cmds = [c for c in cmds if c["kind"] in kinds]
+    for c in cmds:
+        c["t"] = micros(c["ts"])
+    cmds.sort(key=lambda c: (c["t"], c["seq"]))
+    refresh_limiter = Limiter(60_000_000)
+    last_ok_stamp = {}
+
+    def auth(c):
+        if c["session_token"] is None:
+            return "no_session"
+        valid = [s for s in by_token.get(c["session_token"], []) if micros(s["created_at"]) <= c["t"] < micros(s["expires_at"])]
+        if not valid:
+            return "bad_session"
+        s = min(valid, key=lambda s: s["id"])
+        if c["merchant_id"] is not None and s["merchant_id"] != c["merchant_id"]:
+            return "session_wrong_shop"
+        if s["cashier_id"] not in active_cashiers:
+            return "cashier_inactive"
+        return None
+
+    def by_current_token(tok):
+        hits = [cid for cid, card in cards.items() if tok is not None and card["qr_token"] == tok]
+        return cards[min(hits)] if hits else None
+
+    token_index = {}
+    for cid in sorted(cards, reverse=True):
+        if cards[cid]["qr_token"] is not None:
+            token_index[cards[cid]["qr_token"]] = cid
+
+    def current(tok):
+        cid = token_index.get(tok) if tok is not None else None
+        if cid is not None and cards[cid]["qr_token"] == tok:
+            return cards[cid]
+        return None
+
+    def last_stamp(card, t):
+        hs = [h for h in history.get(card["id"], []) if h <= t]
+        cands = hs + ([last_ok_stamp[card["id"]]] if card["id"] in last_ok_stamp else [])
+        return max(cands) if cands else None
+
+    def install(card, tok, t):
+        card["qr_token"] = tok
+        card["exp"] = t + 300_000_000
+        if tok is not None:
+            token_index[tok] = card["id"]
+
+    out = {}
+    for c in cmds:
+        k, t = c["kind"], c["t"]
+        m = merchants.get(c["merchant_id"]) if c["merchant_id"] is not None else None
+        total = m["total_stamps"] if m else None
+        pts = m["points_per_visit"] if m else None
+        card, reason = None, None
+        if k in ("stamp", "redeem_token", "redeem_id"):
+            card = current(c["qr_token"]) if k != "redeem_id" else cards.get(c["customer_id"])
+            a = auth(c)
+            other = card is not None and c["merchant_id"] is not None and card["merchant_id"] is not None \
+                and c["merchant_id"] != card["merchant_id"]
+            if a:
+                reason = a
+            elif card is None:
+                reason = "bad_token" if k != "redeem_id" else "not_found"
+            elif k == "stamp" and card["exp"] is not None and card["exp"] < t - 60_000_000:
+                reason = "token_expired"
+            elif k == "redeem_token" and card["exp"] is not None and card["exp"] < t:
+                reason = "token_expired"
+            elif other:
+                reason = "wrong_shop"
+            elif k == "stamp":
+                ls = last_stamp(card, t)
+                if ls is not None and t - ls < 30_000_000:
+                    reason = "too_soon"
+                elif card["stamps"] is not None and total is not None and card["stamps"] >= total:
+                    reason = "reward_pending"
+                else:
+                    reason = "ok"
+                    card["stamps"] = None if card["stamps"] is None or pts is None else card["stamps"] + pts
+                    card["lifetime_stamps"] = None if card["lifetime_stamps"] is None or pts is None \
+                        else card["lifetime_stamps"] + pts
+                    last_ok_stamp[card["id"]] = t
+                    install(card, c["next_token"], t)
+            else:
+                if card["stamps"] is not None and total is not None and card["stamps"] < total:
+                    reason = "not_enough"
+                elif card["red"] is not None and card["red"] > t - 10_000_000:
+                    reason = "already_redeemed"
+                else:
+                    reason = "ok"
+                    card["stamps"] = 0
+                    card["red"] = t
+                    install(card, c["next_token"], t)
+        elif k in ("refresh", "lookup"):
+            sec = c["access_secret"]
+            if sec is None or len(sec) < 10:
+                reason = "bad_secret"
+            else:
+                hits = [cid for cid, x in cards.items() if x["active"] and x["access_secret"] == sec]
+                card = cards[min(hits)] if hits else None
+                if k == "refresh" and not refresh_limiter.spend(sec, t, 20):
+                    reason = "rate_limited"
+                elif card is None:
+                    reason = "not_found"
+                else:
+                    reason = "ok"
+                    if k == "refresh":
+                        install(card, c["next_token"], t)
+        elif k == "preview":
+            x = current(c["qr_token"])
+            if x is not None and x["active"] and c["merchant_id"] is not None and x["merchant_id"] == c["merchant_id"]:
+                card = x
+            if c["qr_token"] is None:
+                reason = "no_token"
+            elif card is None:
+                reason = "bad_token"
+            elif card["exp"] is not None and card["exp"] < t - 60_000_000:
+                reason = "token_expired"
+            else:
+                reason = "ok"
+        out[c["seq"]] = (k, reason, card["id"] if card else None, card["stamps"] if card else None,
+                         card["lifetime_stamps"] if card else None)
+    return out
+
+
+def open_sessions(root: str) -> dict:
+    """seq -> (reason, merchant_id, created-or-matched flag, session_token, expires micros)."""
+    shops = {}
+    for m in rows(root, "SELECT id, slug FROM merchants WHERE active ORDER BY id DESC"):
+        shops[m["slug"]] = m["id"]
+    staff = {}
+    for k in rows(root, "SELECT * FROM cashiers"):
+        staff.setdefault(k["merchant_id"], []).append(dict(k))
+    logins = rows(root, "SELECT DISTINCT * FROM cashier_logins")
+    for r in logins:
+        r["t"] = micros(r["ts"])
+    logins.sort(key=lambda r: (r["t"], r["seq"]))
+    out = {}
+    for r in logins:
+        mid = shops.get(r["merchant_slug"]) if r["merchant_slug"] is not None else None
+        if mid is None:
+            out[r["seq"]] = ("shop_not_found", None, None, None, None)
+            continue
+        team = staff.get(mid, [])
+        hits = [k for k in team if k["active"] and r["pin"] is not None and k["pin"] == r["pin"]]
+        if hits:
+            kid = min(k["id"] for k in hits)
+        elif not team:
+            kid = ("created", r["seq"])
+            staff[mid] = [{"id": kid, "pin": r["pin"], "active": True}]
+        else:
+            out[r["seq"]] = ("bad_pin", mid, None, None, None)
+            continue
+        out[r["seq"]] = ("ok", mid, kid, r["next_token"], r["t"] + 12 * 3600 * 1_000_000)
+    return out
