@@ -311,3 +311,103 @@ def open_sessions(root: str) -> dict:
             continue
         out[r["seq"]] = ("ok", mid, kid, r["next_token"], r["t"] + 12 * 3600 * 1_000_000)
     return out
+
+
+def contact_match(root: str) -> dict:
+    cards = rows(root, "SELECT id, merchant_id, phone, email FROM customers")
+    out = {}
+    for r in rows(root, "SELECT DISTINCT * FROM code_events WHERE kind = 'request'"):
+        hits = [c["id"] for c in cards if c["merchant_id"] is not None and c["merchant_id"] == r["merchant_id"] and (
+            (r["phone"] is not None and c["phone"] == r["phone"]) or (r["email"] is not None and c["email"] == r["email"]))]
+        out[r["seq"]] = min(hits) if hits else None
+    return out
+
+
+def code_ledger(root: str) -> dict:
+    events = rows(root, "SELECT DISTINCT * FROM code_events")
+    for e in events:
+        e["t"] = micros(e["ts"])
+    events.sort(key=lambda e: (e["t"], e["seq"]))
+    match = contact_match(root)
+    codes = {}
+    out = {}
+    for e in events:
+        if e["kind"] == "request":
+            cid = match[e["seq"]]
+            if cid is None:
+                out[e["seq"]] = ("request", "no_account", None)
+                continue
+            mine = [c for c in codes.get(cid, []) if not c["used"]]
+            if any(e["t"] - c["issued"] < 60_000_000 for c in mine):
+                out[e["seq"]] = ("request", "throttled", cid)
+                continue
+            for c in mine:
+                c["used"] = True
+            codes.setdefault(cid, []).append({"code": e["code"], "issued": e["t"], "exp": e["t"] + 600_000_000,
+                                              "used": False})
+            out[e["seq"]] = ("request", "issued", cid)
+        else:
+            cid = e["customer_id"]
+            hit = [c for c in codes.get(cid, []) if not c["used"] and e["code"] is not None and c["code"] == e["code"]
+                   and c["exp"] > e["t"]]
+            if hit:
+                hit[0]["used"] = True
+                out[e["seq"]] = ("verify", "verified", cid)
+            else:
+                out[e["seq"]] = ("verify", "bad_code", cid)
+    return out
+
+
+def signups(root: str) -> dict:
+    """seq -> (reason, merchant_id, referred_by, stamps) replaying the batch in (ts, seq) order."""
+    import regex
+    ws = regex.compile(r"^[\s\p{Z}\uFEFF]+|[\s\p{Z}\uFEFF]+$")
+
+    def clean(v):
+        if v is None:
+            return None
+        v = ws.sub("", v)
+        return v or None
+
+    shops = {}
+    for m in rows(root, "SELECT id, slug FROM merchants WHERE active ORDER BY id DESC"):
+        shops[m["slug"]] = m["id"]
+    cards = rows(root, "SELECT * FROM customers")
+    taken = set()
+    for c in cards:
+        if c["phone"] is not None:
+            taken.add((c["merchant_id"], "p", c["phone"]))
+        if c["email"] is not None:
+            taken.add((c["merchant_id"], "e", c["email"]))
+    refs = {}
+    for c in cards:
+        if c["referral_code"] is not None:
+            refs.setdefault((c["merchant_id"], c["referral_code"]), []).append(c["id"])
+    subs = rows(root, "SELECT DISTINCT * FROM signups")
+    for s in subs:
+        s["t"] = micros(s["ts"])
+    subs.sort(key=lambda s: (s["t"], s["seq"]))
+    out = {}
+    for s in subs:
+        mid = shops.get(s["merchant_slug"]) if s["merchant_slug"] is not None else None
+        name, phone, email = clean(s["name"]), clean(s["phone"]), clean(s["email"])
+        keys = [k for k in ((mid, "p", phone), (mid, "e", email)) if k[2] is not None]
+        if mid is None:
+            r = "shop_not_found"
+        elif name is None:
+            r = "no_name"
+        elif s["consent"] is not True:
+            r = "no_consent"
+        elif not keys:
+            r = "no_contact"
+        elif any(k in taken for k in keys):
+            r = "already_enrolled"
+        else:
+            r = "ok"
+            taken.update(keys)
+        ref = None
+        if r == "ok":
+            hits = refs.get((mid, s["ref_code"]), [])
+            ref = hits[0] if len(hits) == 1 else None
+        out[s["seq"]] = (r, mid, ref, (1 if ref else 0) if r == "ok" else None)
+    return out
