@@ -123,30 +123,68 @@ def _runs(df: DataFrame, key: str, gap_us: int) -> DataFrame:
 
 RATE_LIMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()), T.StructField("allowed", T.BooleanType()),
+    T.StructField("start_us", T.LongType()), T.StructField("count", T.IntegerType()),
 ])
 
 
-def rate_limit(requests: DataFrame, key: Column | str = "ip_hash", max_calls: int = 200, window_s: int = 60) -> DataFrame:
+def rate_limit(requests: DataFrame, key: Column | str = "ip_hash", max_calls: int = 200, window_s: int = 60,
+               state: DataFrame | None = None) -> DataFrame:
     """Anchored-window limiter per key over rows in (ts, seq) order.
 
     Window starts depend only on call times, so each run is one vectorised
     pass: ``anchored_windows`` loops once per window, not once per call.
+    ``state`` (key, start_us, count) carries open windows from an earlier
+    part of the log; the last row of each key and run reports the window
+    state after it in ``start_us`` and ``count`` (null on other rows).
     """
     win_us = window_s * 1_000_000
-    keyed = requests.select("seq", F.unix_micros("ts").alias("_t"), (F.col(key) if isinstance(key, str) else key).alias("key"))
-    keyed = _runs(keyed.filter(F.col("key").isNotNull()), "key", win_us)
-
-    def step(state, seg: pd.DataFrame):
-        start, count = state
+    keyed = requests.select(
+        "seq", F.unix_micros("ts").alias("_t"), (F.col(key) if isinstance(key, str) else key).alias("key"),
+        F.lit(False).alias("_seed"), F.lit(None).cast("int").alias("_count"),
+    ).filter(F.col("key").isNotNull())
+    if state is not None:
+        keyed = keyed.unionByName(state.select(
+            F.lit(-1).cast("long").alias("seq"), F.col("start_us").alias("_t"), "key", F.lit(True).alias("_seed"),
+            F.col("count").cast("int").alias("_count")))
+    keyed = _runs(keyed, "key", win_us)
+
+    def step(st, seg: pd.DataFrame):
+        start, count = st
+        seeds = seg["_seed"].to_numpy(dtype=bool)
+        if seeds.any():
+            last = np.flatnonzero(seeds)[-1]
+            start, count = int(seg["_t"].iloc[last]), int(seg["_count"].iloc[last])
+            seg = seg[~seeds]
+        if seg.empty:
+            return None, (start, count)
         allowed, start, count = anchored_windows(seg["_t"].to_numpy(dtype=np.int64), win_us, max_calls, start, count)
-        return pd.DataFrame({"seq": seg["seq"].to_numpy(), "key": seg["key"].to_numpy(), "allowed": allowed}), (start, count)
+        n = len(seg)
+        starts = np.full(n, None, dtype=object)
+        counts = np.full(n, None, dtype=object)
+        starts[-1], counts[-1] = start, count
+        return pd.DataFrame({"seq": seg["seq"].to_numpy(), "key": seg["key"].to_numpy(), "allowed": allowed,
+                             "start_us": starts, "count": counts}), (start, count)
+
+    return keyed_fold(keyed.select("_fold", "_t", "_seed", "_count", "seq", "key"), "_fold",
+                      ["_t", F.col("_seed").desc(), "seq"], step, RATE_LIMIT_SCHEMA, init=lambda k: (None, 0))
 
-    return keyed_fold(keyed.select("_fold", "_t", "seq", "key"), "_fold", ["_t", "seq"], step, RATE_LIMIT_SCHEMA,
-                      init=lambda k: (None, 0))
+
+def limiter_state(previous: DataFrame | None, verdicts: DataFrame, idle_before_us: int | None = None) -> DataFrame:
+    """Window state per key after ``verdicts``; keys idle since ``idle_before_us`` are dropped."""
+    latest = verdicts.filter(F.col("start_us").isNotNull()).groupBy("key").agg(
+        F.max_by(F.struct("start_us", "count"), F.struct(F.col("start_us"), F.col("seq"))).alias("_s")
+    ).select("key", "_s.start_us", "_s.count")
+    if previous is not None:
+        latest = previous.join(latest, "key", "left_anti").unionByName(latest)
+    if idle_before_us is not None:
+        latest = latest.filter(F.col("start_us") >= F.lit(idle_before_us))
+    return latest
 
 
 VERDICT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("ip_hash", T.StringType()), T.StructField("verdict", T.StringType()),
+    T.StructField("_t", T.LongType()), T.StructField("g_start", T.LongType()), T.StructField("g_count", T.IntegerType()),
+    T.StructField("a_key", T.StringType()), T.StructField("a_start", T.LongType()), T.StructField("a_count", T.IntegerType()),
 ])
 
 
@@ -155,7 +193,8 @@ def gateway_step(rules: Rules):
 
     The global check and the per-action check use one window per key text,
     so an action literally named ``global`` spends the global window, each
-    check applying its own maximum.
+    check applying its own maximum. Seed rows (``_seed``) restore windows
+    carried over from an earlier part of the log.
     """
     win_us = rules.gateway_window_s * 1_000_000
     action_max = dict(rules.gateway_action_max)
@@ -172,24 +211,32 @@ def gateway_step(rules: Rules):
 
     def step(windows: dict, seg: pd.DataFrame):
         out = []
-        for seq, t, ip, body_verdict, action, action_key in zip(
+        for seq, t, ip, body_verdict, action, action_key, seed, seed_count in zip(
             seg["seq"].tolist(), seg["_t"].tolist(), seg["ip_hash"].tolist(), seg["body_verdict"].tolist(),
-            seg["action"].tolist(), seg["action_key"].tolist(),
+            seg["action"].tolist(), seg["action_key"].tolist(), seg["_seed"].tolist(), seg["_count"].tolist(),
         ):
+            if seed:
+                windows[action_key] = (t, int(seed_count))
+                continue
+            a_key = None
             if not spend(windows, "global", t, rules.gateway_global_max):
                 verdict = "global_limit"
             elif body_verdict in ("bad_json", "missing"):
                 verdict = body_verdict
-            elif not spend(windows, str(action_key), t, action_max.get(action_key, rules.gateway_default_action_max)):
-                verdict = "action_limit"
-            elif body_verdict == "bad_format":
-                verdict = "bad_format"
-            elif action in FORWARDED_ACTIONS:
-                verdict = "forwarded"
             else:
-                verdict = "unknown"
-            out.append((seq, ip, verdict))
-        return pd.DataFrame(out, columns=["seq", "ip_hash", "verdict"]), windows
+                a_key = str(action_key)
+                if not spend(windows, a_key, t, action_max.get(action_key, rules.gateway_default_action_max)):
+                    verdict = "action_limit"
+                elif body_verdict == "bad_format":
+                    verdict = "bad_format"
+                elif action in FORWARDED_ACTIONS:
+                    verdict = "forwarded"
+                else:
+                    verdict = "unknown"
+            g = windows.get("global", (None, None))
+            a = windows.get(a_key, (None, None)) if a_key is not None else (None, None)
+            out.append((seq, ip, verdict, t, g[0], g[1], a_key, a[0], a[1]))
+        return pd.DataFrame(out, columns=[f.name for f in VERDICT_SCHEMA.fields]), windows
 
     return step
 
@@ -207,25 +254,60 @@ def classified_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
 
-def gateway_verdicts(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """First applicable verdict per request, in (ts, seq) order per address.
+def gateway_fold(requests: DataFrame, rules: Rules = DEFAULT_RULES, state: DataFrame | None = None) -> DataFrame:
+    """Verdict rows with the limiter windows after each row (for carrying state).
 
     preflight and forbidden are decided per row; the remaining rows run
-    through the limiter fold, keyed by (address hash, run).
+    through the limiter fold, keyed by (address hash, run). ``state``
+    (ip_hash, key_text, start_us, count) restores earlier windows.
     """
     rows = classified_requests(requests, rules)
     stateless = F.when(F.col("method") == "OPTIONS", F.lit("preflight")).when(
         ~F.col("allowed_origin"), F.lit("forbidden")
     )
-    decided = rows.filter(stateless.isNotNull()).select("seq", "ip_hash", stateless.alias("verdict"))
-    limited = _runs(rows.filter(stateless.isNull()), "ip_hash", rules.gateway_window_s * 1_000_000)
+    null_l, null_i, null_s = F.lit(None).cast("long"), F.lit(None).cast("int"), F.lit(None).cast("string")
+    decided = rows.filter(stateless.isNotNull()).select(
+        "seq", "ip_hash", stateless.alias("verdict"), "_t", null_l.alias("g_start"), null_i.alias("g_count"),
+        null_s.alias("a_key"), null_l.alias("a_start"), null_i.alias("a_count"))
+    limited = rows.filter(stateless.isNull()).select(
+        "seq", "_t", "ip_hash", "body_verdict", "action", "action_key", F.lit(False).alias("_seed"),
+        null_i.alias("_count"))
+    if state is not None:
+        limited = limited.unionByName(state.select(
+            F.lit(-1).cast("long").alias("seq"), F.col("start_us").alias("_t"), "ip_hash",
+            null_s.alias("body_verdict"), null_s.alias("action"), F.col("key_text").alias("action_key"),
+            F.lit(True).alias("_seed"), F.col("count").cast("int").alias("_count")))
+    limited = _runs(limited, "ip_hash", rules.gateway_window_s * 1_000_000)
     folded = keyed_fold(
-        limited.select("_fold", "_t", "seq", "ip_hash", "body_verdict", "action", "action_key"),
-        "_fold", ["_t", "seq"], gateway_step(rules), VERDICT_SCHEMA, init=lambda k: {},
+        limited.select("_fold", "_t", "seq", "ip_hash", "body_verdict", "action", "action_key", "_seed", "_count"),
+        "_fold", ["_t", F.col("_seed").desc(), "seq"], gateway_step(rules), VERDICT_SCHEMA, init=lambda k: {},
     )
     return decided.unionByName(folded)
 
 
+def gateway_verdicts(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """First applicable verdict per request, in (ts, seq) order per address."""
+    return gateway_fold(requests, rules).select("seq", "ip_hash", "verdict")
+
+
+def gateway_state(previous: DataFrame | None, rows: DataFrame, idle_before_us: int | None = None) -> DataFrame:
+    """Limiter windows per (ip_hash, key_text) after ``rows`` of ``gateway_fold``."""
+    g = rows.filter(F.col("g_start").isNotNull()).select(
+        "ip_hash", F.lit("global").alias("key_text"), F.col("g_start").alias("start_us"),
+        F.col("g_count").alias("count"), "_t", "seq", F.lit(0).alias("_phase"))
+    a = rows.filter(F.col("a_start").isNotNull()).select(
+        "ip_hash", F.col("a_key").alias("key_text"), F.col("a_start").alias("start_us"),
+        F.col("a_count").alias("count"), "_t", "seq", F.lit(1).alias("_phase"))
+    latest = g.unionByName(a).groupBy("ip_hash", "key_text").agg(
+        F.max_by(F.struct("start_us", "count"), F.struct("_t", "seq", "_phase")).alias("_s")
+    ).select("ip_hash", "key_text", "_s.start_us", "_s.count")
+    if previous is not None:
+        latest = previous.join(latest, ["ip_hash", "key_text"], "left_anti").unionByName(latest)
+    if idle_before_us is not None:
+        latest = latest.filter(F.col("start_us") >= F.lit(idle_before_us))
+    return latest
+
+
 def request_log(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
     """Request outcomes in the request-log shape; no raw address, header or body."""
     fields = body_fields(F.col("body"))

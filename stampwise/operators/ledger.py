@@ -114,14 +114,22 @@ def route_commands(inp: LedgerInputs, kinds=ALL_KINDS) -> DataFrame:
     return routed.withColumn("card_id", F.coalesce("_direct", "_by_token")).drop("_direct", "_by_token")
 
 
-def refresh_checks(commands: DataFrame, rules: Rules) -> DataFrame:
-    """bad_secret and the per-secret refresh limiter (known or unknown secrets alike)."""
+def refresh_checks(commands: DataFrame, rules: Rules, state: DataFrame | None = None) -> DataFrame:
+    """bad_secret and the per-secret refresh limiter (known or unknown secrets alike).
+
+    Also returns the limiter window after each row (``lim_*``) so a later part
+    of the log can continue from it.
+    """
     refresh = commands.filter(F.col("kind") == "refresh")
     bad = F.col("access_secret").isNull() | (F.char_length("access_secret") < rules.min_secret_len)
-    limited = rate_limit(refresh.filter(~bad), "access_secret", rules.refresh_max_calls, rules.refresh_window_s)
-    return refresh.select("seq", bad.alias("_bad")).join(limited.select("seq", "allowed"), "seq", "left").select(
+    limited = rate_limit(refresh.filter(~bad), "access_secret", rules.refresh_max_calls, rules.refresh_window_s,
+                         state=state)
+    return refresh.select("seq", bad.alias("_bad")).join(
+        limited.select("seq", "allowed", F.col("key").alias("lim_key"), F.col("start_us").alias("lim_start"),
+                       F.col("count").alias("lim_count")), "seq", "left").select(
         "seq",
         F.when(F.col("_bad"), F.lit("bad_secret")).when(~F.col("allowed"), F.lit("rate_limited")).alias("pre_reason"),
+        "lim_key", "lim_start", "lim_count",
     )
 
 
@@ -254,7 +262,8 @@ def _micros(c: str):
     return F.unix_micros(F.col(c))
 
 
-def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES,
+                refresh_state: DataFrame | None = None) -> DataFrame:
     """One result row per command of the given kinds (before sinks).
 
     Columns as ``FOLD_SCHEMA``; unrouted commands carry a null ``card_id``.
@@ -271,18 +280,22 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
         routed = routed.withColumn("auth", F.lit(None).cast("string")).withColumn("auth_cashier", F.lit(None).cast("string"))
     pre_parts = []
     if "refresh" in kinds:
-        pre_parts.append(refresh_checks(cmds, rules))
+        pre_parts.append(refresh_checks(cmds, rules, refresh_state))
     if "lookup" in kinds:
         look = cmds.filter(F.col("kind") == "lookup")
         bad = F.col("access_secret").isNull() | (F.char_length("access_secret") < rules.min_secret_len)
-        pre_parts.append(look.select("seq", F.when(bad, F.lit("bad_secret")).alias("pre_reason")))
+        pre_parts.append(look.select("seq", F.when(bad, F.lit("bad_secret")).alias("pre_reason"),
+                                     F.lit(None).cast("string").alias("lim_key"),
+                                     F.lit(None).cast("long").alias("lim_start"),
+                                     F.lit(None).cast("int").alias("lim_count")))
     if pre_parts:
         pre = pre_parts[0]
         for p in pre_parts[1:]:
             pre = pre.unionByName(p)
         routed = routed.join(pre, "seq", "left")
     else:
-        routed = routed.withColumn("pre_reason", F.lit(None).cast("string"))
+        routed = routed.withColumns({"pre_reason": F.lit(None).cast("string"), "lim_key": F.lit(None).cast("string"),
+                                     "lim_start": F.lit(None).cast("long"), "lim_count": F.lit(None).cast("int")})
     m = inp.merchants.select(F.col("id").alias("_mid"), F.col("total_stamps").alias("cmd_total"),
                              F.col("points_per_visit").alias("cmd_points"))
     routed = routed.join(m, routed["merchant_id"] == m["_mid"], "left").drop("_mid")
@@ -353,10 +366,18 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
         null_l.alias("card_redeemed_us"), null_s.alias("card_merchant"),
     )
     extra = routed.select("seq", F.col("merchant_id").alias("cmd_merchant"), "auth_cashier", "cmd_points",
-                          F.col("qr_token").alias("presented_token"), "ts")
+                          F.col("qr_token").alias("presented_token"), "ts", "lim_key", "lim_start", "lim_count")
     return folded.unionByName(unrouted).join(extra, "seq")
 
 
+def refresh_limiter_state(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Per-secret refresh windows after ``rows`` (columns key, start_us, count)."""
+    from stampwise.operators.gateway import limiter_state
+    lim = rows.select("seq", F.col("lim_key").alias("key"), F.col("lim_start").alias("start_us"),
+                      F.col("lim_count").alias("count"))
+    return limiter_state(previous, lim)
+
+
 def closing_snapshot(customers: DataFrame, rows: DataFrame) -> DataFrame:
     """The card snapshot after the replay: the state after each card's last changing row."""
     last = rows.filter(F.col("changed")).groupBy(F.col("card_id").alias("_cid")).agg(
