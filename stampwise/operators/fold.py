@@ -25,15 +25,52 @@ from pyspark.sql import DataFrame
 _NO_KEY = object()
 
 
+class Batch:
+    """One Arrow batch of a fold's input, with cached per-column views.
+
+    ``values(c)`` gives a Python list with None for nulls (nullable integers
+    arrive from Arrow as floats and are turned back into ints); ``array(c)``
+    gives the numpy column.
+    """
+
+    def __init__(self, pdf: pd.DataFrame):
+        self.pdf = pdf
+        self._values: dict = {}
+        self._arrays: dict = {}
+
+    def __len__(self) -> int:
+        return len(self.pdf)
+
+    def values(self, name: str) -> list:
+        if name not in self._values:
+            s = self.pdf[name]
+            if s.dtype.kind == "f":
+                out = [None if v != v else int(v) for v in s.tolist()]
+            elif s.dtype.kind == "O":
+                out = [None if (v is None or (isinstance(v, float) and v != v)) else v for v in s.tolist()]
+            else:
+                out = s.tolist()
+            self._values[name] = out
+        return self._values[name]
+
+    def array(self, name: str) -> np.ndarray:
+        if name not in self._arrays:
+            self._arrays[name] = self.pdf[name].to_numpy()
+        return self._arrays[name]
+
+
 def keyed_fold(df: DataFrame, key: str, order: list, step: Callable, schema, init: Callable,
                partitions: int | None = None) -> DataFrame:
-    """Run ``step(state, segment) -> (out_df, state)`` over each key's rows in order.
+    """Run ``step(state, batch, lo, hi, out) -> state`` over each key's rows in order.
 
     ``key`` names one column (build composite keys as one text column).
-    ``init(key_value)`` gives a key's opening state. ``segment`` is a pandas
-    frame holding consecutive rows of one key inside one Arrow batch; a key's
-    rows may arrive in several segments, with the state carried across.
+    ``init(key_value)`` gives a key's opening state. ``batch.pdf.iloc[lo:hi]``
+    are consecutive rows of one key inside one Arrow batch; a key's rows may
+    arrive in several such segments, with the state carried across. ``step``
+    appends result rows, as tuples in ``schema`` order, to ``out``; one pandas
+    frame is built per Arrow batch.
     """
+    names = schema.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = _NO_KEY
@@ -41,20 +78,23 @@ def keyed_fold(df: DataFrame, key: str, order: list, step: Callable, schema, ini
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[key].to_numpy()
-            cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            bounds = np.concatenate(([0], cuts, [len(pdf)]))
-            outs = []
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
+            batch = Batch(pdf)
+            keys = batch.values(key)
+            out: list = []
+            n = len(keys)
+            lo = 0
+            while lo < n:
                 k = keys[lo]
+                hi = lo + 1
+                while hi < n and keys[hi] == k:
+                    hi += 1
                 if current is _NO_KEY or k != current:
                     current = k
                     state = init(k)
-                out, state = step(state, pdf.iloc[lo:hi])
-                if out is not None and len(out):
-                    outs.append(out)
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
+                state = step(state, batch, lo, hi, out)
+                lo = hi
+            if out:
+                yield pd.DataFrame.from_records(out, columns=names)
 
     shuffled = df.repartition(partitions, key) if partitions else df.repartition(key)
     return shuffled.sortWithinPartitions(key, *order).mapInPandas(run, schema)

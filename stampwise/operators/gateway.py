@@ -12,7 +12,6 @@ tasks.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,22 +147,24 @@ def rate_limit(requests: DataFrame, key: Column | str = "ip_hash", max_calls: in
             F.col("count").cast("int").alias("_count")))
     keyed = _runs(keyed, "key", win_us)
 
-    def step(st, seg: pd.DataFrame):
+    def step(st, batch, lo, hi, out):
         start, count = st
-        seeds = seg["_seed"].to_numpy(dtype=bool)
-        if seeds.any():
-            last = np.flatnonzero(seeds)[-1]
-            start, count = int(seg["_t"].iloc[last]), int(seg["_count"].iloc[last])
-            seg = seg[~seeds]
-        if seg.empty:
-            return None, (start, count)
-        allowed, start, count = anchored_windows(seg["_t"].to_numpy(dtype=np.int64), win_us, max_calls, start, count)
-        n = len(seg)
-        starts = np.full(n, None, dtype=object)
-        counts = np.full(n, None, dtype=object)
-        starts[-1], counts[-1] = start, count
-        return pd.DataFrame({"seq": seg["seq"].to_numpy(), "key": seg["key"].to_numpy(), "allowed": allowed,
-                             "start_us": starts, "count": counts}), (start, count)
+        seeds, times = batch.values("_seed"), batch.values("_t")
+        while lo < hi and seeds[lo]:
+            start, count = times[lo], batch.values("_count")[lo]
+            lo += 1
+        if lo == hi:
+            return start, count
+        seqs, keys = batch.values("seq"), batch.values("key")
+        if hi - lo == 1 and (start is None or times[lo] > start + win_us):
+            out.append((seqs[lo], keys[lo], True, times[lo], 1))
+            return times[lo], 1
+        allowed, start, count = anchored_windows(batch.array("_t")[lo:hi].astype(np.int64), win_us, max_calls,
+                                                 start, count)
+        flags = allowed.tolist()
+        out.extend((seqs[i], keys[i], flags[i - lo], None, None) for i in range(lo, hi - 1))
+        out.append((seqs[hi - 1], keys[hi - 1], flags[-1], start, count))
+        return start, count
 
     return keyed_fold(keyed.select("_fold", "_t", "_seed", "_count", "seq", "key"), "_fold",
                       ["_t", F.col("_seed").desc(), "seq"], step, RATE_LIMIT_SCHEMA, init=lambda k: (None, 0))
@@ -209,11 +210,10 @@ def gateway_step(rules: Rules):
             return True
         return False
 
-    def step(windows: dict, seg: pd.DataFrame):
-        out = []
+    def step(windows: dict, batch, lo, hi, out):
+        cols = ["seq", "_t", "ip_hash", "body_verdict", "action", "action_key", "_seed", "_count"]
         for seq, t, ip, body_verdict, action, action_key, seed, seed_count in zip(
-            seg["seq"].tolist(), seg["_t"].tolist(), seg["ip_hash"].tolist(), seg["body_verdict"].tolist(),
-            seg["action"].tolist(), seg["action_key"].tolist(), seg["_seed"].tolist(), seg["_count"].tolist(),
+            *[batch.values(c)[lo:hi] for c in cols]
         ):
             if seed:
                 windows[action_key] = (t, int(seed_count))
@@ -236,7 +236,7 @@ def gateway_step(rules: Rules):
             g = windows.get("global", (None, None))
             a = windows.get(a_key, (None, None)) if a_key is not None else (None, None)
             out.append((seq, ip, verdict, t, g[0], g[1], a_key, a[0], a[1]))
-        return pd.DataFrame(out, columns=[f.name for f in VERDICT_SCHEMA.fields]), windows
+        return windows
 
     return step
 

@@ -28,7 +28,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,13 +145,6 @@ FOLD_SCHEMA = T.StructType([
 _SEED, _HISTORY, _COMMAND = 0, 1, 2
 
 
-def _values(seg: pd.DataFrame, name: str) -> list:
-    s = seg[name]
-    if s.dtype.kind == "f":
-        return [None if v != v else int(v) for v in s.tolist()]
-    return [None if (v is None or (isinstance(v, float) and v != v)) else v for v in s.tolist()]
-
-
 def _add(a, b):
     return None if a is None or b is None else a + b
 
@@ -168,10 +160,9 @@ def ledger_step(rules: Rules):
             "next_token", "s_id", "s_token", "s_expires", "s_stamps", "s_lifetime", "s_redeemed", "s_merchant",
             "s_active"]
 
-    def step(st: dict, seg: pd.DataFrame):
-        out = []
+    def step(st: dict, batch, lo, hi, out):
         for (o, t, seq, kind, auth, pre, cm, total, pts, q, nxt, sid, stok, sexp, sst, slt, sred, smer,
-             sact) in zip(*[_values(seg, c) for c in cols]):
+             sact) in zip(*[batch.values(c)[lo:hi] for c in cols]):
             if o == _SEED:
                 st.update(id=sid, token=stok, expires=sexp, stamps=sst, lifetime=slt, redeemed=sred, merchant=smer,
                           active=bool(sact), last_stamp=None)
@@ -253,7 +244,7 @@ def ledger_step(rules: Rules):
                 st["lifetime"] if found else None, ready, t, st["id"], changed, st["token"], st["expires"],
                 st["redeemed"], st["merchant"],
             ))
-        return pd.DataFrame(out, columns=[f.name for f in FOLD_SCHEMA.fields]), st
+        return st
 
     return step
 

@@ -10,7 +10,6 @@ three-field state.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,11 +47,10 @@ def code_step(rules: Rules):
     resend = rules.code_resend_s * 1_000_000
     life = rules.code_life_s * 1_000_000
 
-    def step(st: dict, seg: pd.DataFrame):
-        out = []
+    def step(st: dict, batch, lo, hi, out):
         cols = ["seq", "_t", "kind", "customer_id", "code", "_s_code_seq", "_s_code", "_s_issued", "_s_expires",
                 "_s_used"]
-        for seq, t, kind, cid, code, scs, sc, si, se, su in zip(*[seg[c].tolist() for c in cols]):
+        for seq, t, kind, cid, code, scs, sc, si, se, su in zip(*[batch.values(c)[lo:hi] for c in cols]):
             if kind == "__state__":
                 st.update(code_seq=int(scs), code=sc, issued=int(si), expires=int(se), used=bool(su))
                 continue
@@ -75,7 +73,7 @@ def code_step(rules: Rules):
                     reason = "bad_code"
             out.append((seq, kind, reason, cid, code, t, used_seq, st.get("code_seq"), st.get("code"),
                         st.get("issued"), st.get("expires"), st.get("used")))
-        return pd.DataFrame(out, columns=[f.name for f in CODE_SCHEMA.fields]), st
+        return st
 
     return step
 
