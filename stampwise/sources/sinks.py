@@ -36,9 +36,10 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
         except AnalysisException:
             fresh = df
     if partition_by:
-        # Range-partition on the partition columns so each output folder is
-        # written by a few tasks, not by every task.
-        fresh = fresh.repartitionByRange(*partition_by, *keys)
+        # Rebalance on the partition columns: each output folder is written by
+        # few tasks, and adaptive execution splits a folder that holds a large
+        # share of the rows (a busy day) over several tasks.
+        fresh = fresh.hint("rebalance", *partition_by)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
