@@ -24,11 +24,24 @@ UUID_RE = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-
 FORWARDED_ACTIONS = ("add_stamp", "redeem_reward")
 
 
+def with_address_hash(requests: DataFrame) -> DataFrame:
+    """Add ``ip_hash``, hashing each distinct client address once.
+
+    The hash folds over UTF-16 code units with higher-order functions, which
+    Spark interprets row by row; a log has far fewer distinct addresses than
+    requests, so the hash runs on the distinct addresses (a map-side
+    aggregate) and is joined back. Adaptive execution broadcasts the address
+    table while it is small and splits a flooding address's rows in a
+    shuffle join otherwise.
+    """
+    addressed = requests.withColumn("_addr", client_address(F.col("x_forwarded_for"), F.col("cf_connecting_ip")))
+    hashes = addressed.select("_addr").distinct().withColumn("ip_hash", address_hash(F.col("_addr")))
+    return addressed.join(hashes, "_addr").drop("_addr")
+
+
 def pseudonymize_requests(requests: DataFrame) -> DataFrame:
     """Replace client addresses by the gateway's short address hash."""
-    return requests.withColumn(
-        "ip_hash", address_hash(client_address(F.col("x_forwarded_for"), F.col("cf_connecting_ip")))
-    ).drop("x_forwarded_for", "cf_connecting_ip")
+    return with_address_hash(requests).drop("x_forwarded_for", "cf_connecting_ip")
 
 
 def origin_flags(origin: Column, allowed=DEFAULT_RULES.allowed_origins) -> tuple[Column, Column]:
@@ -111,13 +124,24 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _runs(df: DataFrame, key: str, gap_us: int) -> DataFrame:
-    """Number a key's rows into runs separated by gaps of more than ``gap_us``."""
+def runs(df: DataFrame, key: str, gap_us: int, strict: bool = True) -> DataFrame:
+    """Number a key's rows into runs separated by gaps of more than ``gap_us``.
+
+    A gap of at least ``gap_us`` when ``strict`` is false. Adds ``_fold``
+    (key and run number, the fold key) and ``_single`` (the row is alone in
+    its run), from one window over the key.
+    """
     w = Window.partitionBy(key).orderBy("_t", "seq")
-    prev = F.lag("_t").over(w)
-    start = F.when(prev.isNull() | ((F.col("_t") - prev) > gap_us), F.lit(1)).otherwise(F.lit(0))
-    run = F.sum(start).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return df.withColumn("_run", run).withColumn("_fold", F.concat_ws("#", F.col(key), F.col("_run").cast("string")))
+    prev, nxt = F.lag("_t").over(w), F.lead("_t").over(w)
+    far = (lambda a, b: (a - b) > gap_us) if strict else (lambda a, b: (a - b) >= gap_us)
+    start = prev.isNull() | far(F.col("_t"), prev)
+    ends = nxt.isNull() | far(nxt, F.col("_t"))
+    run = F.sum(F.when(start, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return df.withColumn("_single", start & ends).withColumn("_run", run).withColumn(
+        "_fold", F.concat_ws("#", F.col(key), F.col("_run").cast("string")))
+
+
+_runs = runs
 
 
 RATE_LIMIT_SCHEMA = T.StructType([
@@ -166,8 +190,12 @@ def rate_limit(requests: DataFrame, key: Column | str = "ip_hash", max_calls: in
         out.append((seqs[hi - 1], keys[hi - 1], flags[-1], start, count))
         return start, count
 
-    return keyed_fold(keyed.select("_fold", "_t", "_seed", "_count", "seq", "key"), "_fold",
-                      ["_t", F.col("_seed").desc(), "seq"], step, RATE_LIMIT_SCHEMA, init=lambda k: (None, 0))
+    alone = keyed.filter(F.col("_single") & ~F.col("_seed")).select(
+        "seq", "key", F.lit(True).alias("allowed"), F.col("_t").alias("start_us"), F.lit(1).alias("count"))
+    folded = keyed_fold(keyed.filter(~F.col("_single")).select("_fold", "_t", "_seed", "_count", "seq", "key"),
+                        "_fold", ["_t", F.col("_seed").desc(), "seq"], step, RATE_LIMIT_SCHEMA,
+                        init=lambda k: (None, 0))
+    return alone.unionByName(folded)
 
 
 def limiter_state(previous: DataFrame | None, verdicts: DataFrame, idle_before_us: int | None = None) -> DataFrame:
@@ -245,9 +273,8 @@ def classified_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     """Requests with ip_hash, origin flag and parsed body fields, ready for the verdict fold."""
     passes, _ = origin_flags(F.col("origin"), rules.allowed_origins)
     fields = body_fields(F.col("body"))
-    return requests.select(
-        "seq", "ts", "method", F.unix_micros("ts").alias("_t"),
-        address_hash(client_address(F.col("x_forwarded_for"), F.col("cf_connecting_ip"))).alias("ip_hash"),
+    return with_address_hash(requests).select(
+        "seq", "ts", "method", F.unix_micros("ts").alias("_t"), "ip_hash",
         passes.alias("allowed_origin"),
         fields["verdict"].alias("body_verdict"), fields["action"].alias("action"),
         fields["action_key"].alias("action_key"), fields["body_merchant_id"].alias("body_merchant_id"),
@@ -277,12 +304,36 @@ def gateway_fold(requests: DataFrame, rules: Rules = DEFAULT_RULES, state: DataF
             F.lit(-1).cast("long").alias("seq"), F.col("start_us").alias("_t"), "ip_hash",
             null_s.alias("body_verdict"), null_s.alias("action"), F.col("key_text").alias("action_key"),
             F.lit(True).alias("_seed"), F.col("count").cast("int").alias("_count")))
-    limited = _runs(limited, "ip_hash", rules.gateway_window_s * 1_000_000)
+    limited = runs(limited, "ip_hash", rules.gateway_window_s * 1_000_000)
     folded = keyed_fold(
-        limited.select("_fold", "_t", "seq", "ip_hash", "body_verdict", "action", "action_key", "_seed", "_count"),
+        limited.filter(~F.col("_single")).select(
+            "_fold", "_t", "seq", "ip_hash", "body_verdict", "action", "action_key", "_seed", "_count"),
         "_fold", ["_t", F.col("_seed").desc(), "seq"], gateway_step(rules), VERDICT_SCHEMA, init=lambda k: {},
     )
-    return decided.unionByName(folded)
+    return decided.unionByName(_alone_verdicts(limited.filter(F.col("_single") & ~F.col("_seed")))).unionByName(folded)
+
+
+def _alone_verdicts(rows: DataFrame) -> DataFrame:
+    """Verdicts of requests alone in their run: every window they touch is fresh.
+
+    The global check always passes; a body that reaches the action check
+    opens a fresh action window too, which for an action named ``global`` is
+    the same window, counted twice.
+    """
+    reaches = ~F.col("body_verdict").isin("bad_json", "missing")
+    shared = reaches & (F.col("action_key") == "global")
+    verdict = (
+        F.when(~reaches, F.col("body_verdict"))
+        .when(F.col("body_verdict") == "bad_format", F.lit("bad_format"))
+        .when(F.col("action").isin(*FORWARDED_ACTIONS), F.lit("forwarded"))
+        .otherwise(F.lit("unknown"))
+    )
+    return rows.select(
+        "seq", "ip_hash", verdict.alias("verdict"), "_t", F.col("_t").alias("g_start"),
+        F.when(shared, F.lit(2)).otherwise(F.lit(1)).alias("g_count"),
+        F.when(reaches, F.col("action_key")).alias("a_key"), F.when(reaches, F.col("_t")).alias("a_start"),
+        F.when(reaches, F.when(shared, F.lit(2)).otherwise(F.lit(1))).alias("a_count"),
+    )
 
 
 def gateway_verdicts(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
