@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -24,15 +25,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Append rows whose keys are not yet in the table at ``path``.
 
-    The anti-join includes the partition columns, so only the partitions the
-    new rows fall in are compared.
+    Only the partitions the new rows fall in are read: their values (a few
+    days per load) are collected and filter the existing table, which prunes
+    its folders at listing time. Dynamic partition pruning would not help
+    here, since it never prunes the right side of an anti-join.
     """
     spark = df.sparkSession
     fresh = df
     if _exists(spark, path):
         try:
-            existing = spark.read.parquet(path).select(*keys, *[c for c in partition_by if c not in keys])
-            fresh = df.join(existing, [*keys, *[c for c in partition_by if c not in keys]], "left_anti")
+            parts = [c for c in partition_by if c not in keys]
+            existing = spark.read.parquet(path)
+            if len(partition_by) == 1:
+                col = partition_by[0]
+                touched = [r[0] for r in df.select(col).distinct().collect()]
+                known = [v for v in touched if v is not None]
+                cond = F.col(col).isin(known) if known else F.lit(False)
+                if len(known) < len(touched):
+                    cond = cond | F.col(col).isNull()
+                existing = existing.filter(cond)
+            elif partition_by:
+                existing = existing.join(df.select(*partition_by).distinct(), list(partition_by), "left_semi")
+            fresh = df.join(existing.select(*keys, *parts), [*keys, *parts], "left_anti")
         except AnalysisException:
             fresh = df
     if partition_by:

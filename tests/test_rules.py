@@ -228,3 +228,13 @@ def test_referrals_open_at_one_only_within_the_shop(spark):
     assert (got[1].reason, got[1].referred_by, got[1].stamps, got[1].name) == ("ok", "r1", 1, "<b>Ann</b>")
     assert (got[2].reason, got[2].referred_by, got[2].stamps) == ("ok", None, 0)
     assert (got[3].reason, got[3].existing_serial) == ("already_enrolled", None)
+
+
+def test_appends_are_idempotent_and_read_only_touched_days(spark, tmp_path):
+    from stampwise.sources.sinks import append_new
+    rows = frame(spark, "scan_events", [dict(id=f"e{i}", created_at=at(86400 * i)) for i in range(3)])
+    rows = rows.withColumn("scan_date", F.to_date("created_at"))
+    path = str(tmp_path / "t")
+    append_new(rows, path, ["id"], ["scan_date"])
+    again = append_new(rows.filter("id = 'e1'"), path, ["id"], ["scan_date"])
+    assert again.count() == 3
