@@ -38,23 +38,23 @@ def parts_dir(tmp_path):
     return str(tmp_path / "arrivals")
 
 
-def test_stream_ingest_equals_batch(spark, sf001, parts_dir, tmp_path):
-    split_table(sf001, "scan_events", parts_dir, 4, "id")
+def test_stream_ingest_equals_batch(spark, sf0001, parts_dir, tmp_path):
+    split_table(sf0001, "scan_events", parts_dir, 4, "id")
     got = streaming.stream_ingest_scan_events(spark, parts_dir, str(tmp_path / "s"), max_files=1)
-    want = ingest.ingest_scan_events(spark, sf001, str(tmp_path / "b"))
+    want = ingest.ingest_scan_events(spark, sf0001, str(tmp_path / "b"))
     cols = ["id", "merchant_id", "customer_id", "action", "stamps_delta", "created_at", "scan_date"]
     assert rows(got, cols) == rows(want, cols)
 
 
-def test_stream_daily_activity_equals_batch(spark, sf001, parts_dir, tmp_path):
-    split_table(sf001, "scan_events", parts_dir, 4, "id")
+def test_stream_daily_activity_equals_batch(spark, sf0001, parts_dir, tmp_path):
+    split_table(sf0001, "scan_events", parts_dir, 4, "id")
     got = streaming.stream_daily_activity(spark, parts_dir, str(tmp_path / "s"), delay_s=10 ** 9, max_files=1)
     cols = ["merchant_id", "scan_date", "action", "event_count", "unique_customers"]
-    assert rows(got, cols) == rows(reporting.daily_activity(spark, sf001), cols)
+    assert rows(got, cols) == rows(reporting.daily_activity(spark, sf0001), cols)
 
 
-def test_stream_rate_limit_equals_batch_after_restart(spark, sf001, parts_dir, tmp_path):
-    paths = split_table(sf001, "gateway_requests", parts_dir, 4, "seq")
+def test_stream_rate_limit_equals_batch_after_restart(spark, sf0001, parts_dir, tmp_path):
+    paths = split_table(sf0001, "gateway_requests", parts_dir, 4, "seq")
     os.makedirs(str(tmp_path / "held"))
     later = [str(tmp_path / "held" / os.path.basename(p)) for p in paths[2:]]
     for p, h in zip(paths[2:], later):
@@ -64,31 +64,31 @@ def test_stream_rate_limit_equals_batch_after_restart(spark, sf001, parts_dir, t
     for p, h in zip(paths[2:], later):
         os.rename(h, p)
     got = streaming.stream_rate_limit(spark, parts_dir, out, delay_s=10 ** 9, max_files=1)
-    want = gateway.rate_limit(spark, sf001)
+    want = gateway.rate_limit(spark, sf0001)
     assert rows(got, ["seq", "key", "allowed"]) == rows(want, ["seq", "key", "allowed"])
 
 
-def test_stream_gateway_equals_batch(spark, sf001, parts_dir, tmp_path):
-    split_table(sf001, "gateway_requests", parts_dir, 3, "seq")
+def test_stream_gateway_equals_batch(spark, sf0001, parts_dir, tmp_path):
+    split_table(sf0001, "gateway_requests", parts_dir, 3, "seq")
     got = streaming.stream_gateway_verdicts(spark, parts_dir, str(tmp_path / "s"), delay_s=10 ** 9, max_files=1)
-    want = gateway.gateway_verdicts(spark, sf001, str(tmp_path / "b"))
+    want = gateway.gateway_verdicts(spark, sf0001, str(tmp_path / "b"))
     assert rows(got, ["seq", "ip_hash", "verdict"]) == rows(want, ["seq", "ip_hash", "verdict"])
 
 
-def test_stream_codes_equal_batch(spark, sf001, parts_dir, tmp_path):
-    split_table(sf001, "code_events", parts_dir, 3, "seq")
+def test_stream_codes_equal_batch(spark, sf0001, parts_dir, tmp_path):
+    split_table(sf0001, "code_events", parts_dir, 3, "seq")
     got = streaming.stream_verification_codes(spark, parts_dir, str(tmp_path / "s"), delay_s=10 ** 9, max_files=1,
-                                              static_root=sf001)
-    want = verification.verification_code_ledger(spark, sf001, str(tmp_path / "b"))
+                                              static_root=sf0001)
+    want = verification.verification_code_ledger(spark, sf0001, str(tmp_path / "b"))
     cols = ["seq", "kind", "reason", "customer_id"]
     assert rows(got, cols) == rows(want, cols)
 
 
-def test_stream_ledger_equals_batch(spark, sf001, parts_dir, tmp_path):
-    split_table(sf001, "card_commands", parts_dir, 3, "seq")
+def test_stream_ledger_equals_batch(spark, sf0001, parts_dir, tmp_path):
+    split_table(sf0001, "card_commands", parts_dir, 3, "seq")
     got = streaming.stream_card_ledger(spark, parts_dir, str(tmp_path / "s"), delay_s=10 ** 9, max_files=1,
-                                       static_root=sf001)
-    want = ledger.card_ledger(spark, sf001, str(tmp_path / "b"))
+                                       static_root=sf0001)
+    want = ledger.card_ledger(spark, sf0001, str(tmp_path / "b"))
     cols = ["seq", "kind", "reason", "customer_id", "stamps", "lifetime_stamps"]
     assert rows(got, cols) == rows(want, cols)
 
