@@ -72,6 +72,8 @@ class DailyActivity(MicroBatchJob):
 class RateLimit(MicroBatchJob):
     """The anchored-window limiter over arriving gateway requests, with idle eviction."""
 
+    result_columns = ("seq", "key", "allowed")
+
     def __init__(self, spark, out, delay_s, max_calls: int = 200, window_s: int = 60):
         super().__init__(spark, out, delay_s)
         self.max_calls, self.window_s = max_calls, window_s
@@ -79,8 +81,7 @@ class RateLimit(MicroBatchJob):
     def apply(self, ready, batch_id, prev_id, max_seen_us):
         prev = self.read_state(prev_id, "limiter")
         verdicts = gw.rate_limit(gw.pseudonymize_requests(ready), "ip_hash", self.max_calls, self.window_s, state=prev)
-        rows = self.write(verdicts, f"{self.out}/rows/batch-{batch_id}")
-        self.write(rows.select("seq", "key", "allowed"), f"{self.out}/out/batch-{batch_id}")
+        rows = self.write(verdicts, f"{self.out}/out/batch-{batch_id}")
         idle = None if max_seen_us is None else max_seen_us - self.delay_us - HOUR_US
         self.write(gw.limiter_state(prev, rows, idle), self.state_path(batch_id, "limiter"))
 
@@ -88,11 +89,12 @@ class RateLimit(MicroBatchJob):
 class GatewayVerdicts(MicroBatchJob):
     """Gateway classification over arriving requests; appends the request log."""
 
+    result_columns = ("seq", "ip_hash", "verdict")
+
     def apply(self, ready, batch_id, prev_id, max_seen_us):
         prev = self.read_state(prev_id, "windows")
-        rows = self.write(gw.gateway_fold(ready, state=prev), f"{self.out}/rows/batch-{batch_id}")
-        verdicts = self.write(rows.select("seq", "ip_hash", "verdict"), f"{self.out}/out/batch-{batch_id}")
-        log = gw.request_log(verdicts, ready)
+        rows = self.write(gw.gateway_fold(ready, state=prev), f"{self.out}/out/batch-{batch_id}")
+        log = gw.request_log(rows.select("seq", "ip_hash", "verdict"), ready)
         append_new(log.withColumn("log_date", utc_date(F.col("created_at"))), f"{self.out}/request_log", ["seq"],
                    ["log_date"])
         idle = None if max_seen_us is None else max_seen_us - self.delay_us - HOUR_US
@@ -102,14 +104,15 @@ class GatewayVerdicts(MicroBatchJob):
 class VerificationCodes(MicroBatchJob):
     """Code issuing and checking over arriving code events; state is each card's live code."""
 
+    result_columns = ("seq", "kind", "reason", "customer_id")
+
     def __init__(self, spark, out, delay_s, customers: DataFrame):
         super().__init__(spark, out, delay_s)
         self.customers = customers
 
     def apply(self, ready, batch_id, prev_id, max_seen_us):
         prev = self.read_state(prev_id, "codes")
-        rows = self.write(ver.code_ledger_rows(ready, self.customers, state=prev), f"{self.out}/rows/batch-{batch_id}")
-        self.write(rows.select("seq", "kind", "reason", "customer_id"), f"{self.out}/out/batch-{batch_id}")
+        rows = self.write(ver.code_ledger_rows(ready, self.customers, state=prev), f"{self.out}/out/batch-{batch_id}")
         state = ver.code_state(prev, rows)
         if max_seen_us is not None:
             # A code that has expired and is past the resend window can no longer affect a verdict.
@@ -121,6 +124,8 @@ class VerificationCodes(MicroBatchJob):
 class CardLedger(MicroBatchJob):
     """The card ledger over arriving commands; state is the card snapshot and refresh windows."""
 
+    result_columns = ("seq", "kind", "reason", "customer_id", "stamps", "lifetime_stamps")
+
     def __init__(self, spark, out, delay_s, inputs: led.LedgerInputs):
         super().__init__(spark, out, delay_s)
         self.inputs = inputs
@@ -137,8 +142,7 @@ class CardLedger(MicroBatchJob):
         inp = led.LedgerInputs(ready, snapshot, self.inputs.merchants, self.inputs.cashiers, self.inputs.sessions,
                                history)
         rows = self.write(led.ledger_rows(inp, led.ALL_KINDS, refresh_state=limiter),
-                          f"{self.out}/rows/batch-{batch_id}")
-        self.write(led.card_ledger_result(rows), f"{self.out}/out/batch-{batch_id}")
+                          f"{self.out}/out/batch-{batch_id}")
         append_new(led.new_scan_events(rows).withColumn("scan_date", utc_date(F.col("created_at"))),
                    f"{self.out}/scan_events", ["id"], ["scan_date"])
         self.write(led.closing_snapshot(snapshot, rows), self.state_path(batch_id, "customers"))

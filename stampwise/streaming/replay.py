@@ -138,7 +138,7 @@ class MicroBatchJob:
         rows = batch.dropDuplicates([self.key_col]).withColumn("_ts_us", F.unix_micros(self.ts_col))
         if max_prev is not None and self.delay_us is not None:
             rows = rows.filter(F.col("_ts_us") >= F.lit(max_prev - self.delay_us))
-        rows = self.write(rows, f"{self.out}/arrived/batch-{batch_id}")
+        rows = rows.persist()
         batch_max = rows.agg(F.max("_ts_us")).first()[0]
         max_seen = max([v for v in (max_prev, batch_max) if v is not None], default=None)
         if self.ordered:
@@ -154,6 +154,7 @@ class MicroBatchJob:
         else:
             ready = rows
         self.apply(ready.drop("_ts_us"), batch_id, prev_id, max_seen)
+        rows.unpersist()
         _write_text(self.spark, f"{self.out}/meta/batch-{batch_id}.json", json.dumps({"max_seen_us": max_seen}))
 
     def finish(self) -> None:
@@ -173,8 +174,14 @@ class MicroBatchJob:
         meta = dict(self._meta(last), final=True)
         _write_text(self.spark, f"{self.out}/meta/batch-{final_id}.json", json.dumps(meta))
 
+    result_columns: tuple = ()
+
     def results(self, name: str = "out") -> DataFrame | None:
-        return self._read(f"{self.out}/{name}/batch-*")
+        """Everything decided so far (the rows of every micro-batch)."""
+        df = self._read(f"{self.out}/{name}/batch-*")
+        if df is not None and self.result_columns:
+            df = df.select(*self.result_columns)
+        return df
 
     # -- to implement ------------------------------------------------------
     def apply(self, ready: DataFrame, batch_id: int, prev_id: int | None, max_seen_us: int | None) -> None:
