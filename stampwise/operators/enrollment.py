@@ -22,17 +22,52 @@ from stampwise.operators.sessions import derived_id
 KEY_SEP = "\u001f"
 
 
-def clean_signups(signups: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Trim fields (blanks become null), resolve the shop and name the first failing check."""
+def resolve_merchants(rows: DataFrame, merchants: DataFrame, slug_col: str = "merchant_slug") -> DataFrame:
+    """Add ``merchant_id``: the active merchant whose slug equals the row's exactly (lowest id), else null."""
     shops = merchants.filter(F.col("active") == F.lit(True)).groupBy(F.col("slug").alias("_slug")).agg(
         F.min("id").alias("merchant_id")
     )
+    return rows.join(shops, rows[slug_col] == shops["_slug"], "left").drop("_slug")
+
+
+def resolve_referrals(rows: DataFrame, customers: DataFrame, code_col: str = "ref_code") -> DataFrame:
+    """Add ``referred_by``: the one card of the row's merchant with that referral code, else null."""
+    refs = customers.filter(F.col("referral_code").isNotNull()).groupBy(
+        F.col("merchant_id").alias("_rm"), F.col("referral_code").alias("_rc")
+    ).agg(F.count("*").alias("_rn"), F.min("id").alias("_rid"))
+    df = rows.join(refs, (rows["merchant_id"] == refs["_rm"]) & (rows[code_col] == refs["_rc"]), "left")
+    return df.withColumn("referred_by", F.when(F.col("_rn") == 1, F.col("_rid"))).drop("_rm", "_rc", "_rn", "_rid")
+
+
+def recover_cards(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Find an existing card by phone if given, else by email, within the merchant.
+
+    Exactly one matching card gives ``found`` with its access secret and
+    serial; none or several give nulls. Matching is exact text.
+    """
+    p = _one_card(customers, "phone", "p")
+    e = _one_card(customers, "email", "e")
+    df = (requests.join(p, (requests["merchant_id"] == p["_m_p"]) & (requests["phone"] == p["_v_p"]), "left")
+          .join(e, (requests["merchant_id"] == e["_m_e"]) & (requests["email"] == e["_v_e"]), "left"))
+    by_phone = F.col("phone").isNotNull()
+    one = F.when(by_phone, F.col("_n_p") == 1).otherwise(F.col("_n_e") == 1)
+    found = F.coalesce(one, F.lit(False))
+    return df.select(
+        *requests.columns, found.alias("found"),
+        F.when(found, F.when(by_phone, F.col("_id_p")).otherwise(F.col("_id_e"))).alias("customer_id"),
+        F.when(found, F.when(by_phone, F.col("_serial_p")).otherwise(F.col("_serial_e"))).alias("card_serial"),
+        F.when(found, F.when(by_phone, F.col("_sec_p")).otherwise(F.col("_sec_e"))).alias("access_secret"),
+    )
+
+
+def clean_signups(signups: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Trim fields (blanks become null), resolve the shop and name the first failing check."""
     df = signups.withColumns({
         "name": blank_to_null(F.col("name")),
         "phone": blank_to_null(F.col("phone")),
         "email": blank_to_null(F.col("email")),
     })
-    df = df.join(shops, df["merchant_slug"] == shops["_slug"], "left").drop("_slug")
+    df = resolve_merchants(df, merchants)
     check = (
         F.when(F.col("merchant_id").isNull(), F.lit("shop_not_found"))
         .when(F.col("name").isNull(), F.lit("no_name"))
@@ -82,11 +117,11 @@ def resolve_signup_clashes(signups: DataFrame, merchants: DataFrame, customers:
 
 
 def _one_card(customers: DataFrame, field: str, alias: str) -> DataFrame:
-    """Per (merchant, value): the card's serial when exactly one card holds the value."""
+    """Per (merchant, value): how many cards hold it, and (meaningful when one) the card's id, serial and secret."""
     return customers.filter(F.col(field).isNotNull()).groupBy(
         F.col("merchant_id").alias("_m_" + alias), F.col(field).alias("_v_" + alias)
     ).agg(F.count("*").alias("_n_" + alias), F.min("card_serial").alias("_serial_" + alias),
-          F.min("id").alias("_id_" + alias))
+          F.min("id").alias("_id_" + alias), F.min("access_secret").alias("_sec_" + alias))
 
 
 def enroll_signups(signups: DataFrame, merchants: DataFrame, customers: DataFrame) -> DataFrame:
@@ -94,17 +129,14 @@ def enroll_signups(signups: DataFrame, merchants: DataFrame, customers: DataFram
     df = clean_signups(signups, merchants)
     decided = resolve_clashes(df.filter(F.col("check").isNull()), customers)
     df = df.join(decided, "seq", "left")
-    refs = customers.filter(F.col("referral_code").isNotNull()).groupBy(
-        F.col("merchant_id").alias("_rm"), F.col("referral_code").alias("_rc")
-    ).agg(F.count("*").alias("_rn"), F.min("id").alias("_rid"))
-    df = df.join(refs, (df["merchant_id"] == refs["_rm"]) & (df["ref_code"] == refs["_rc"]), "left")
+    df = resolve_referrals(df, customers).withColumnRenamed("referred_by", "_ref")
     by_phone = _one_card(customers, "phone", "p")
     by_email = _one_card(customers, "email", "e")
     df = df.join(by_phone, (df["merchant_id"] == by_phone["_m_p"]) & (df["phone"] == by_phone["_v_p"]), "left")
     df = df.join(by_email, (df["merchant_id"] == by_email["_m_e"]) & (df["email"] == by_email["_v_e"]), "left")
     reason = F.coalesce(F.col("check"), F.when(F.col("accepted"), F.lit("ok")).otherwise(F.lit("already_enrolled")))
     ok = reason == "ok"
-    referred = F.when(ok & (F.col("_rn") == 1), F.col("_rid"))
+    referred = F.when(ok, F.col("_ref"))
     serial = F.when(F.col("phone").isNotNull(), F.when(F.col("_n_p") == 1, F.col("_serial_p"))).otherwise(
         F.when(F.col("_n_e") == 1, F.col("_serial_e")))
     return df.select(

@@ -67,3 +67,30 @@ def admin_activity(scans: DataFrame, principal: str | None, admins: Iterable[str
     if principal is not None and principal in set(admins):
         return report
     return report.filter(F.lit(False))
+
+
+OWNED_TABLES = ("customers", "scan_events", "rewards")
+HIDDEN_TABLES = ("cashier_sessions", "rate_limits", "api_request_log", "abuse_log")
+
+
+def visible_rows(table: str, df: DataFrame, merchants: DataFrame, principal: str | None) -> DataFrame:
+    """The rows of ``table`` a principal may read, by the platform's read rules.
+
+    Cards, scans and rewards: rows of owned merchants. Merchants and cashiers:
+    owned or active (cashiers without their PIN). Administrators: their own
+    row. Verification codes: every row, without the code itself. Sessions,
+    limiter rows and both logs: none.
+    """
+    if table in OWNED_TABLES:
+        return tenant_scope(df, merchants, principal)
+    if table == "merchants":
+        return visible_merchants(df, principal)
+    if table == "cashiers":
+        return visible_cashiers(df, merchants, principal)
+    if table == "admin_users":
+        return df.filter(F.lit(False) if principal is None else (F.col("user_id") == F.lit(principal)))
+    if table == "verification_codes":
+        return df.drop("code")
+    if table in HIDDEN_TABLES:
+        return df.filter(F.lit(False))
+    raise ValueError(f"no read rule for table {table!r}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stampwise.operators import enrollment as op
 from stampwise.session import new_output_path
@@ -34,3 +35,16 @@ def resolve_signup_clashes(spark: SparkSession, root: str) -> DataFrame:
 
 def enrolment_funnel(spark: SparkSession, root: str) -> DataFrame:
     return op.enrolment_funnel(_enrolled(spark, root))
+
+
+def recover_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Card recovery for sign-ups whose contact already has a card at the shop.
+
+    Each sign-up that resolves to a shop looks up the existing card by its
+    trimmed phone (if given) or email; exactly one match returns the card's
+    serial and access secret, as the enrolment page does for duplicates.
+    """
+    rows = op.clean_signups(load(spark, root, "signups"), scan_table(spark, root, "merchants")).filter(
+        F.col("merchant_id").isNotNull() & (F.col("phone").isNotNull() | F.col("email").isNotNull()))
+    found = op.recover_cards(rows.select("seq", "merchant_id", "phone", "email"), scan_table(spark, root, "customers"))
+    return found.select("seq", "merchant_id", "found", "customer_id", "card_serial", "access_secret")

@@ -60,6 +60,12 @@ def redeem_by_id(spark: SparkSession, root: str, out: str | None = None) -> Data
     return op.redeem_by_id_result(rows)
 
 
+def redeem_by_token(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay token-addressed redemptions alone: no grace on expiry, 10-second double-redeem guard."""
+    rows, _ = replay(spark, root, ("redeem_token",), out, "redeem_by_token")
+    return op.redeem_by_id_result(rows)
+
+
 def rotate_tokens(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     rows, _ = replay(spark, root, ("refresh",), out, "rotate_tokens")
     return op.rotate_tokens_result(rows)

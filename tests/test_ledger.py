@@ -19,3 +19,20 @@ def test_card_ledger_matches_replay(spark, data_dir, root_name, tmp_path):
     want = models.ledger(root)
     diff = _diff(got, want)
     assert not diff, (len(diff), sorted(diff.items())[:6], Counter(v[1] for v in want.values()))
+
+
+@pytest.mark.parametrize("job,kinds", [("apply_stamps", ("stamp",)), ("redeem_by_id", ("redeem_id",)),
+                                       ("redeem_by_token", ("redeem_token",)), ("rotate_tokens", ("refresh",))])
+def test_single_kind_replays_match_model(spark, data_dir, tmp_path, job, kinds):
+    root = f"{data_dir}/sf0.01"
+    want = models.ledger(root, kinds)
+    rows = getattr(ledger, job)(spark, root, str(tmp_path / "out")).collect()
+    got = {r.seq: r for r in rows}
+    assert set(got) == set(want)
+    for seq, (_kind, reason, customer, stamps, lifetime) in want.items():
+        r = got[seq]
+        assert r.reason == reason, (seq, r, want[seq])
+        if job == "rotate_tokens":
+            assert r.customer_id == (customer if reason == "ok" else None)
+        else:
+            assert (r.customer_id, r.stamps) == (customer, stamps), (seq, r, want[seq])

@@ -238,3 +238,24 @@ def test_appends_are_idempotent_and_read_only_touched_days(spark, tmp_path):
     append_new(rows, path, ["id"], ["scan_date"])
     again = append_new(rows.filter("id = 'e1'"), path, ["id"], ["scan_date"])
     assert again.count() == 3
+
+
+def test_recover_cards_by_phone_else_email(spark):
+    cards = frame(spark, "customers", [
+        card(id="c1", merchant_id="m1", phone="p1", email="e1", card_serial="S1", access_secret="s" * 12),
+        card(id="c2", merchant_id="m1", phone="p2", email="e2", card_serial="S2", access_secret="t" * 12),
+        card(id="c3", merchant_id="m1", phone="p3", email="e2", card_serial="S3", access_secret="u" * 12),
+    ])
+    req = spark.createDataFrame([(1, "m1", "p1", None), (2, "m1", None, "e1"), (3, "m1", "px", "e1"),
+                                 (4, "m1", None, "e2"), (5, "m2", "p1", None)],
+                                "seq long, merchant_id string, phone string, email string")
+    from stampwise.operators.enrollment import recover_cards
+    got = {r.seq: (r.found, r.card_serial) for r in recover_cards(req, cards).collect()}
+    assert got == {1: (True, "S1"), 2: (True, "S1"), 3: (False, None), 4: (False, None), 5: (False, None)}
+
+
+def test_visible_rows_rules(spark):
+    merchants = frame(spark, "merchants", [dict(id="m1", owner_id="u1", active=False), dict(id="m2", active=True)])
+    assert {r.id for r in tenancy.visible_rows("merchants", merchants, merchants, "u1").collect()} == {"m1", "m2"}
+    sess = frame(spark, "cashier_sessions", [dict(id="s1", merchant_id="m1")])
+    assert tenancy.visible_rows("cashier_sessions", sess, merchants, "u1").count() == 0
