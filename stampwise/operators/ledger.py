@@ -78,37 +78,54 @@ def token_roots(edges: DataFrame) -> DataFrame:
     return anc
 
 
-def route_commands(inp: LedgerInputs, kinds=ALL_KINDS) -> DataFrame:
-    """Attach ``card_id`` (the card each command may address) to every command."""
+def route_commands(inp: LedgerInputs, kinds=ALL_KINDS, profile: str = "session") -> DataFrame:
+    """Attach ``card_id`` (the card each command may address) to every command.
+
+    Under the ``direct`` profile stamps name their card by id; under
+    ``token`` refreshes name it by card serial.
+    """
     cmds = inp.commands.filter(F.col("kind").isin(*kinds))
-    cards = inp.customers.select(F.col("id").alias("_card"), "active", "access_secret", "qr_token")
-    by_secret = cards.filter((F.col("active") == F.lit(True)) & F.col("access_secret").isNotNull()).groupBy(
+    cards = inp.customers.select(F.col("id").alias("_card"), "active", "access_secret", "qr_token", "card_serial")
+    live_cards = cards.filter(F.col("active") == F.lit(True))
+    secret_kinds = ("lookup",) if profile == "token" else SECRET_KINDS
+    id_kinds = ("redeem_id", "stamp") if profile == "direct" else ("redeem_id",)
+    by_secret = live_cards.filter(F.col("access_secret").isNotNull()).groupBy(
         F.col("access_secret").alias("_secret")
     ).agg(F.min("_card").alias("_by_secret"))
+    by_serial = live_cards.filter(F.col("card_serial").isNotNull()).groupBy(
+        F.col("card_serial").alias("_serial")
+    ).agg(F.min("_card").alias("_by_serial"))
     by_id = cards.select(F.col("_card").alias("_by_id"))
     routed = (
-        cmds.join(by_secret, (cmds["access_secret"] == by_secret["_secret"]) & cmds["kind"].isin(*SECRET_KINDS), "left")
-        .join(by_id, (cmds["customer_id"] == by_id["_by_id"]) & (cmds["kind"] == "redeem_id"), "left")
-        .drop("_secret")
-        .withColumn("_direct", F.coalesce("_by_secret", "_by_id"))
-        .drop("_by_secret", "_by_id")
+        cmds.join(by_secret, (cmds["access_secret"] == by_secret["_secret"]) & cmds["kind"].isin(*secret_kinds), "left")
+        .join(by_id, (cmds["customer_id"] == by_id["_by_id"]) & cmds["kind"].isin(*id_kinds), "left")
+    )
+    if profile == "token":
+        routed = routed.join(by_serial, (routed["card_serial"] == by_serial["_serial"]) & (routed["kind"] == "refresh"),
+                             "left").drop("_serial")
+    else:
+        routed = routed.withColumn("_by_serial", F.lit(None).cast("string"))
+    routed = (
+        routed.drop("_secret")
+        .withColumn("_direct", F.coalesce("_by_secret", "_by_id", "_by_serial"))
+        .drop("_by_secret", "_by_id", "_by_serial")
     )
-    token_kinds = [k for k in kinds if k in TOKEN_KINDS]
+    token_kinds = [k for k in kinds if k in TOKEN_KINDS and not (profile == "direct" and k == "stamp")]
     if not token_kinds:
         return routed.withColumn("card_id", F.col("_direct")).drop("_direct")
     roots = cards.filter(F.col("qr_token").isNotNull()).select(F.col("qr_token").alias("token"), "_card")
     direct_new = routed.filter(F.col("_direct").isNotNull() & F.col("next_token").isNotNull() &
-                               F.col("kind").isin("refresh", "redeem_id")).select(
+                               F.col("kind").isin("refresh", *id_kinds)).select(
         F.col("next_token").alias("token"), F.col("_direct").alias("_card"))
     roots = roots.unionByName(direct_new).groupBy("token").agg(F.min("_card").alias("_card"))
-    edges = routed.filter(F.col("kind").isin("stamp", "redeem_token") & F.col("qr_token").isNotNull() &
-                          F.col("next_token").isNotNull()).select(
+    edges = routed.filter(F.col("kind").isin(*[k for k in ("stamp", "redeem_token") if k in token_kinds])
+                          & F.col("qr_token").isNotNull() & F.col("next_token").isNotNull()).select(
         F.col("next_token").alias("child"), F.col("qr_token").alias("parent"))
     tops = token_roots(edges)
     inherited = tops.join(roots.withColumnRenamed("token", "anc"), "anc").select(
         F.col("child").alias("token"), "_card")
     token_card = roots.unionByName(inherited).groupBy("token").agg(F.min("_card").alias("_by_token"))
-    routed = routed.join(token_card, (routed["qr_token"] == token_card["token"]) & routed["kind"].isin(*TOKEN_KINDS),
+    routed = routed.join(token_card, (routed["qr_token"] == token_card["token"]) & routed["kind"].isin(*token_kinds),
                          "left").drop("token")
     return routed.withColumn("card_id", F.coalesce("_direct", "_by_token")).drop("_direct", "_by_token")
 
@@ -151,18 +168,20 @@ def _add(a, b):
 
 def ledger_step(rules: Rules):
     """The per-card state machine; ``state`` is a dict of the card's live fields."""
+    profile = rules.profile
     life = rules.token_life_s * 1_000_000
-    stamp_grace = rules.stamp_grace_s * 1_000_000
+    stamp_grace = rules.stamp_grace_s * 1_000_000 if profile == "session" else 0
     preview_grace = rules.preview_grace_s * 1_000_000
     cooldown = rules.stamp_cooldown_s * 1_000_000
-    redeem_gap = rules.redeem_cooldown_s * 1_000_000
+    redeem_gap = rules.redeem_cooldown_s * 1_000_000 if profile != "direct" else 0
+    check_shop = profile in ("token", "direct")
     cols = ["_ord", "_t", "seq", "kind", "auth", "pre_reason", "cmd_merchant", "cmd_total", "cmd_points", "qr_token",
             "next_token", "s_id", "s_token", "s_expires", "s_stamps", "s_lifetime", "s_redeemed", "s_merchant",
-            "s_active"]
+            "s_active", "cmd_open"]
 
     def step(st: dict, batch, lo, hi, out):
         for (o, t, seq, kind, auth, pre, cm, total, pts, q, nxt, sid, stok, sexp, sst, slt, sred, smer,
-             sact) in zip(*[batch.values(c)[lo:hi] for c in cols]):
+             sact, cmd_open) in zip(*[batch.values(c)[lo:hi] for c in cols]):
             if o == _SEED:
                 st.update(id=sid, token=stok, expires=sexp, stamps=sst, lifetime=slt, redeemed=sred, merchant=smer,
                           active=bool(sact), last_stamp=None)
@@ -178,15 +197,18 @@ def ledger_step(rules: Rules):
             changed = False
             other_shop = cm is not None and st["merchant"] is not None and cm != st["merchant"]
             if kind == "stamp":
-                found = q is not None and q == st["token"]
+                by_token = profile != "direct"
+                found = (q is not None and q == st["token"]) if by_token else True
                 if auth is not None:
                     reason = auth
                 elif not found:
                     reason = "bad_token"
-                elif st["expires"] is not None and st["expires"] < t - stamp_grace:
+                elif by_token and st["expires"] is not None and st["expires"] < t - stamp_grace:
                     reason = "token_expired"
                 elif other_shop:
                     reason = "wrong_shop"
+                elif check_shop and not cmd_open:
+                    reason = "shop_not_found"
                 elif st["last_stamp"] is not None and t - st["last_stamp"] < cooldown:
                     reason = "too_soon"
                 elif st["stamps"] is not None and total is not None and st["stamps"] >= total:
@@ -216,8 +238,11 @@ def ledger_step(rules: Rules):
                     st["stamps"] = 0
                     st["redeemed"] = t
             elif kind == "refresh":
-                reason = pre or "ok"
-                found = pre != "bad_secret"
+                if profile == "direct":
+                    reason, found = "unsupported", False
+                else:
+                    reason = pre or "ok"
+                    found = pre != "bad_secret"
             elif kind == "lookup":
                 reason = pre or "ok"
                 found = pre != "bad_secret"
@@ -261,8 +286,9 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
     """
     cmds = inp.commands.filter(F.col("kind").isin(*kinds))
     inp = LedgerInputs(cmds, inp.customers, inp.merchants, inp.cashiers, inp.sessions, inp.scans)
-    staff = [k for k in kinds if k in STAFF_KINDS]
-    routed = route_commands(inp, kinds)
+    profile = rules.profile
+    staff = [k for k in kinds if k in STAFF_KINDS] if profile == "session" else []
+    routed = route_commands(inp, kinds, profile)
     if staff:
         auth = authorize_cashiers(cmds, inp.sessions, inp.cashiers).select(
             "seq", F.when(F.col("reason") != "ok", F.col("reason")).alias("auth"), F.col("cashier_id").alias("auth_cashier"))
@@ -270,7 +296,7 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
     else:
         routed = routed.withColumn("auth", F.lit(None).cast("string")).withColumn("auth_cashier", F.lit(None).cast("string"))
     pre_parts = []
-    if "refresh" in kinds:
+    if "refresh" in kinds and profile == "session":
         pre_parts.append(refresh_checks(cmds, rules, refresh_state))
     if "lookup" in kinds:
         look = cmds.filter(F.col("kind") == "lookup")
@@ -288,8 +314,10 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
         routed = routed.withColumns({"pre_reason": F.lit(None).cast("string"), "lim_key": F.lit(None).cast("string"),
                                      "lim_start": F.lit(None).cast("long"), "lim_count": F.lit(None).cast("int")})
     m = inp.merchants.select(F.col("id").alias("_mid"), F.col("total_stamps").alias("cmd_total"),
-                             F.col("points_per_visit").alias("cmd_points"))
-    routed = routed.join(m, routed["merchant_id"] == m["_mid"], "left").drop("_mid")
+                             F.col("points_per_visit").alias("cmd_points"),
+                             F.coalesce(F.col("active"), F.lit(False)).alias("cmd_open"))
+    routed = routed.join(m, routed["merchant_id"] == m["_mid"], "left").drop("_mid").withColumn(
+        "cmd_open", F.coalesce(F.col("cmd_open"), F.lit(False)))
     # A bad secret is rejected before any lookup, so such rows address no card.
     routed = routed.withColumn(
         "card_id", F.when(F.coalesce(F.col("pre_reason"), F.lit("")) == "bad_secret", F.lit(None)).otherwise(F.col("card_id"))
@@ -303,7 +331,7 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
         "auth", "pre_reason", F.col("merchant_id").alias("cmd_merchant"), "cmd_total", "cmd_points", "qr_token",
         "next_token", null_s.alias("s_id"), null_s.alias("s_token"), null_l.alias("s_expires"),
         null_i.alias("s_stamps"), null_i.alias("s_lifetime"), null_l.alias("s_redeemed"), null_s.alias("s_merchant"),
-        F.lit(None).cast("boolean").alias("s_active"),
+        F.lit(None).cast("boolean").alias("s_active"), "cmd_open",
     )
     used = live.select(F.col("card_id").alias("_used")).distinct()
     seeds = inp.customers.join(used, inp.customers["id"] == used["_used"], "left_semi").select(
@@ -314,6 +342,7 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
         _micros("qr_expires_at").alias("s_expires"), F.col("stamps").alias("s_stamps"),
         F.col("lifetime_stamps").alias("s_lifetime"), _micros("last_redeemed_at").alias("s_redeemed"),
         F.col("merchant_id").alias("s_merchant"), F.col("active").alias("s_active"),
+        F.lit(None).cast("boolean").alias("cmd_open"),
     )
     parts = [seeds, command_rows]
     if "stamp" in kinds:
@@ -335,7 +364,7 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
                 (null_i, "cmd_total"), (null_i, "cmd_points"), (null_s, "qr_token"), (null_s, "next_token"),
                 (null_s, "s_id"), (null_s, "s_token"), (null_l, "s_expires"), (null_i, "s_stamps"),
                 (null_i, "s_lifetime"), (null_l, "s_redeemed"), (null_s, "s_merchant"))],
-            F.lit(None).cast("boolean").alias("s_active"),
+            F.lit(None).cast("boolean").alias("s_active"), F.lit(None).cast("boolean").alias("cmd_open"),
         ))
     rows = parts[0]
     for p in parts[1:]:
@@ -343,11 +372,13 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
     folded = keyed_fold(rows, "_key", ["_t", "_ord", "seq"], ledger_step(rules), FOLD_SCHEMA, init=lambda k: {})
 
     dead = routed.filter(F.col("card_id").isNull())
+    token_addressed = ["redeem_token"] + (["stamp"] if profile != "direct" else [])
     reason = (
         F.when(F.col("kind") == "preview", F.when(F.col("qr_token").isNull(), "no_token").otherwise("bad_token"))
         .when(F.col("auth").isNotNull(), F.col("auth"))
         .when(F.col("pre_reason").isNotNull(), F.col("pre_reason"))
-        .when(F.col("kind").isin("stamp", "redeem_token"), F.lit("bad_token"))
+        .when((F.col("kind") == "refresh") & F.lit(profile == "direct"), F.lit("unsupported"))
+        .when(F.col("kind").isin(*token_addressed), F.lit("bad_token"))
         .otherwise(F.lit("not_found"))
     )
     unrouted = dead.select(

@@ -23,7 +23,7 @@ def ledger_inputs(spark: SparkSession, root: str) -> op.LedgerInputs:
     return op.LedgerInputs(
         commands=load(spark, root, "card_commands"),
         customers=scan_table(spark, root, "customers"),
-        merchants=scan_table(spark, root, "merchants", ["id", "total_stamps", "points_per_visit", "name", "slug"]),
+        merchants=scan_table(spark, root, "merchants", ["id", "total_stamps", "points_per_visit", "name", "slug", "active"]),
         cashiers=scan_table(spark, root, "cashiers", ["id", "active"]),
         sessions=scan_table(spark, root, "cashier_sessions"),
         scans=scan_table(spark, root, "scan_events", ["customer_id", "action", "created_at"]),

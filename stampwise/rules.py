@@ -9,8 +9,17 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 
+PROFILES = ("session", "token", "direct")
+
+
 @dataclass(frozen=True)
 class Rules:
+    # Which generation of the card functions a command log follows:
+    # session (cashier sessions, 60 s stamp grace; the default), token (no
+    # sessions, no grace, the shop must be active, refresh by card serial
+    # without a limit) or direct (cards addressed by id, the shop must be
+    # active, no redemption cooldown, no refresh).
+    profile: str = "session"
     # card ledger
     stamp_cooldown_s: int = 30
     redeem_cooldown_s: int = 10

@@ -259,3 +259,29 @@ def test_visible_rows_rules(spark):
     assert {r.id for r in tenancy.visible_rows("merchants", merchants, merchants, "u1").collect()} == {"m1", "m2"}
     sess = frame(spark, "cashier_sessions", [dict(id="s1", merchant_id="m1")])
     assert tenancy.visible_rows("cashier_sessions", sess, merchants, "u1").count() == 0
+
+
+def test_token_profile_needs_no_session_but_an_open_shop(spark):
+    from stampwise.rules import Rules
+    closed = dict(id="m2", active=False, total_stamps=10, points_per_visit=1, slug="closed")
+    cards = [card(), card(id="c2", merchant_id="m2", qr_token="t2", card_serial="S2", access_secret="q" * 12)]
+    cmds = [stamp(1, at(0), "tok0", session=None), stamp(2, at(0), "t2", session=None, merchant="m2"),
+            dict(seq=3, ts=at(5), kind="refresh", card_serial="S1", next_token="r3"),
+            stamp(4, at(40), "r3", session=None)]
+    inp = world(spark, cards, cmds)
+    inp = ledger.LedgerInputs(inp.commands, inp.customers,
+                              inp.merchants.unionByName(frame(spark, "merchants", [closed])),
+                              inp.cashiers, inp.sessions, inp.scans)
+    got = {r.seq: r.reason for r in ledger.ledger_rows(inp, rules=Rules(profile="token")).collect()}
+    assert got == {1: "ok", 2: "shop_not_found", 3: "ok", 4: "ok"}
+
+
+def test_direct_profile_addresses_cards_by_id(spark):
+    from stampwise.rules import Rules
+    full = dict(stamps=10, lifetime_stamps=10, last_redeemed_at=at(-1))
+    cmds = [dict(seq=1, ts=at(0), kind="redeem_id", merchant_id="m1", customer_id="c1", next_token="x1"),
+            dict(seq=2, ts=at(60), kind="stamp", merchant_id="m1", customer_id="c1", next_token="x2"),
+            dict(seq=3, ts=at(70), kind="stamp", merchant_id="m1", customer_id="nobody", next_token="x3")]
+    rows = ledger.ledger_rows(world(spark, [card(**full)], cmds), rules=Rules(profile="direct")).collect()
+    got = {r.seq: (r.reason, r.stamps) for r in rows}
+    assert got == {1: ("ok", 0), 2: ("ok", 1), 3: ("not_found", None)}
