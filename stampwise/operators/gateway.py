@@ -377,11 +377,15 @@ def request_log(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
 def heavy_hitter_addresses(requests: DataFrame, k: int = 20) -> DataFrame:
     """The k addresses with the most requests, counted exactly.
 
-    Counting per address is a partial aggregate: a flooding address is
-    combined map-side, and only one count per address and partition is
-    shuffled. Exact counts satisfy any approximate-count bound.
+    Distinct request numbers are counted per client address (repeated rows
+    count once); Spark splits that distinct count by (address, seq), so a
+    flooding address is spread over tasks. Only the counted addresses are
+    hashed, and two addresses with the same hash are added together. Exact
+    counts satisfy any approximate-count bound.
     """
-    counts = pseudonymize_requests(requests.select("seq", "x_forwarded_for", "cf_connecting_ip")).groupBy(
-        F.col("ip_hash").alias("key")
-    ).agg(F.count("*").alias("est_count"))
+    per_address = requests.groupBy(
+        client_address(F.col("x_forwarded_for"), F.col("cf_connecting_ip")).alias("_addr")
+    ).agg(F.count_distinct("seq").alias("_n"))
+    counts = per_address.groupBy(address_hash(F.col("_addr")).alias("key")).agg(
+        F.sum("_n").cast("long").alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("key")).limit(k)

@@ -9,7 +9,7 @@ from stampwise.functions.timefns import utc_date
 from stampwise.operators import gateway as op
 from stampwise.session import new_output_path
 from stampwise.sources.sinks import append_new
-from stampwise.sources.tables import load
+from stampwise.sources.tables import load, scan_table
 
 
 def _requests(spark, root):
@@ -52,4 +52,5 @@ def request_log(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def heavy_hitter_addresses(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return op.heavy_hitter_addresses(_requests(spark, root), k)
+    requests = scan_table(spark, root, "gateway_requests", ["seq", "x_forwarded_for", "cf_connecting_ip"])
+    return op.heavy_hitter_addresses(requests, k)
