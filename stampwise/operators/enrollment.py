@@ -77,7 +77,8 @@ def clean_signups(signups: DataFrame, merchants: DataFrame) -> DataFrame:
     return df.withColumn("check", check)
 
 
-def _keys(df: DataFrame, prefix_cols=("merchant_id",)) -> Column:
+def _keys(df: DataFrame) -> Column:
+    """Clash keys of each row: (merchant, phone) and (merchant, email), nulls left out."""
     m = F.col("merchant_id")
     phone = F.when(F.col("phone").isNotNull(), F.concat_ws(KEY_SEP, m, F.lit("p"), F.col("phone")))
     email = F.when(F.col("email").isNotNull(), F.concat_ws(KEY_SEP, m, F.lit("e"), F.col("email")))

@@ -116,8 +116,8 @@ def greedy_chain(t: np.ndarray, gap: int, last: int | None) -> tuple[np.ndarray,
     return accepted, last
 
 
-def anchored_windows(t: np.ndarray, window: int, max_calls: int, start: int | None, count: int,
-                     counts: np.ndarray | None = None) -> tuple[np.ndarray, int | None, int]:
+def anchored_windows(t: np.ndarray, window: int, max_calls: int, start: int | None,
+                     count: int) -> tuple[np.ndarray, int | None, int]:
     """Anchored-window limiter over sorted times ``t``.
 
     A window opens at a key's first call and at the first call strictly more

@@ -141,8 +141,6 @@ def runs(df: DataFrame, key: str, gap_us: int, strict: bool = True) -> DataFrame
         "_fold", F.concat_ws("#", F.col(key), F.col("_run").cast("string")))
 
 
-_runs = runs
-
 
 RATE_LIMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()), T.StructField("allowed", T.BooleanType()),
@@ -169,7 +167,7 @@ def rate_limit(requests: DataFrame, key: Column | str = "ip_hash", max_calls: in
         keyed = keyed.unionByName(state.select(
             F.lit(-1).cast("long").alias("seq"), F.col("start_us").alias("_t"), "key", F.lit(True).alias("_seed"),
             F.col("count").cast("int").alias("_count")))
-    keyed = _runs(keyed, "key", win_us)
+    keyed = runs(keyed, "key", win_us)
 
     def step(st, batch, lo, hi, out):
         start, count = st

@@ -1,7 +1,5 @@
 """DuckDB statements stating what the load and merge jobs return, for tests."""
 
-from stampwise.plans.privacy_sql import CUSTOMER_COLUMNS
-
 INGEST_SCAN_EVENTS_SQL = """
 SELECT DISTINCT id, merchant_id, customer_id, cashier_id, action, stamps_delta, created_at,
        CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS scan_date

@@ -4,11 +4,6 @@ import pytest
 
 from stampwise.session import build_session
 
-TABLES = [
-    "merchants", "cashiers", "cashier_sessions", "cashier_logins", "customers", "customer_updates",
-    "scan_events", "card_commands", "signups", "gateway_requests", "code_events", "erasure_requests",
-]
-
 
 @pytest.fixture(scope="session")
 def spark():
