@@ -95,7 +95,7 @@ def resolve_clashes(eligible: DataFrame, customers: DataFrame) -> DataFrame:
     cards = customers.select("merchant_id", "phone", "email").filter(F.col("merchant_id").isNotNull())
     taken = cards.select(F.explode(_keys(cards)).alias("key")).distinct()
     blocked = keyed.join(taken, "key", "left_semi").select("seq").distinct()
-    decided = blocked.select("seq", F.lit(False).alias("accepted"))
+    rounds = [blocked.select("seq", F.lit(False).alias("accepted"))]
     open_rows = _checkpoint(keyed.join(blocked, "seq", "left_anti"))
     while open_rows.limit(1).count() > 0:
         pos = F.struct("ts", "seq")
@@ -104,12 +104,14 @@ def resolve_clashes(eligible: DataFrame, customers: DataFrame) -> DataFrame:
         winners = marked.groupBy("seq").agg(F.min("_is_first").alias("_win")).filter("_win").select("seq")
         win_keys = open_rows.join(winners, "seq", "left_semi").select("key").distinct()
         losers = open_rows.join(win_keys, "key", "left_semi").join(winners, "seq", "left_anti").select("seq").distinct()
-        winners, losers = _checkpoint(winners), _checkpoint(losers)
-        decided = decided.unionByName(winners.select("seq", F.lit(True).alias("accepted"))).unionByName(
-            losers.select("seq", F.lit(False).alias("accepted")))
-        decided = _checkpoint(decided)
-        open_rows = _checkpoint(open_rows.join(winners.unionByName(losers), "seq", "left_anti"))
-    return decided
+        decided = _checkpoint(winners.select("seq", F.lit(True).alias("accepted")).unionByName(
+            losers.select("seq", F.lit(False).alias("accepted"))))
+        rounds.append(decided)
+        open_rows = _checkpoint(open_rows.join(decided, "seq", "left_anti"))
+    result = rounds[0]
+    for decided in rounds[1:]:
+        result = result.unionByName(decided)
+    return result
 
 
 def resolve_signup_clashes(signups: DataFrame, merchants: DataFrame, customers: DataFrame) -> DataFrame:
