@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stampwise.functions.timefns import utc_date
 from stampwise.operators import ledger as op
 from stampwise.session import new_output_path
-from stampwise.sources.sinks import append_new, write_version
+from stampwise.sources.sinks import append_new, run_id, write_version
 from stampwise.sources.tables import load, scan_table
 
 
@@ -35,8 +35,9 @@ def replay(spark: SparkSession, root: str, kinds, out: str | None, name: str) ->
     out = out or new_output_path(spark, name)
     inp = ledger_inputs(spark, root)
     rows = op.ledger_rows(inp, kinds)
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
-    rows = spark.read.parquet(f"{out}/rows")
+    rows_path = f"{out}/rows-{run_id()}"
+    rows.write.mode("errorifexists").parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     events = op.new_scan_events(rows)
     append_new(events.withColumn("scan_date", utc_date(F.col("created_at"))), f"{out}/scan_events", ["id"], ["scan_date"])
     write_version(op.closing_snapshot(inp.customers, rows), f"{out}/customers")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stampwise.operators import privacy as op
 from stampwise.plans.common import resolve_as_of
 from stampwise.session import new_output_path
-from stampwise.sources.sinks import retire_versions, write_version
+from stampwise.sources.sinks import older_versions, write_version
 from stampwise.sources.tables import load, scan_table
 
 CARD_BASE = "https://stampcard.example.net/card"
@@ -42,14 +42,16 @@ def card_links(spark: SparkSession, root: str, card_base: str = CARD_BASE, enrol
 def erase_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Erase the requested cards, write the new snapshot and the not-found report.
 
-    Older snapshot versions under ``out`` are retired once the new one is
-    written, so no copy of an erased value is kept there.
+    Older snapshot versions under ``out`` still hold the erased values; their
+    paths are written to ``<out>-retire`` so the storage owner retires them
+    (this job deletes nothing it did not create).
     """
     out = out or new_output_path(spark, "customers")
     snapshot, misses = op.erase_customers(scan_table(spark, root, "customers"), load(spark, root, "erasure_requests"))
     path = write_version(snapshot, out)
     misses.write.mode("append").parquet(f"{out}-erasure-not-found")
-    retire_versions(spark, out, keep=path)
+    stale = older_versions(spark, out, keep=path)
+    spark.createDataFrame([(p,) for p in stale], "path string").write.mode("append").parquet(f"{out}-retire")
     return spark.read.parquet(path)
 
 

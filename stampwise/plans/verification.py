@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stampwise.operators import verification as op
 from stampwise.session import new_output_path
-from stampwise.sources.sinks import write_version
+from stampwise.sources.sinks import run_id, write_version
 from stampwise.sources.tables import load, scan_table
 
 
@@ -19,8 +19,9 @@ def verification_code_ledger(spark: SparkSession, root: str, out: str | None = N
     out = out or new_output_path(spark, "verification")
     events, customers = _inputs(spark, root)
     rows = op.code_ledger_rows(events, customers)
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
-    rows = spark.read.parquet(f"{out}/rows")
+    rows_path = f"{out}/rows-{run_id()}"
+    rows.write.mode("errorifexists").parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     write_version(op.verification_codes(rows), f"{out}/verification_codes")
     return rows.select("seq", "kind", "reason", "customer_id")
 

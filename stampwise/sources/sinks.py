@@ -75,24 +75,22 @@ def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) ->
     return path
 
 
-def retire_versions(spark: SparkSession, base: str, keep: str) -> list[str]:
-    """Delete the version folders under ``base`` that this library wrote, except ``keep``.
+def older_versions(spark: SparkSession, base: str, keep: str) -> list[str]:
+    """The version folders under ``base`` other than ``keep``: the copies to retire after an erasure.
 
-    Used after erasure, so no older snapshot keeps erased values.
+    Nothing is deleted here; the folders are listed so the owner of the
+    storage retires them under its own retention process.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(base)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    removed = []
     if not fs.exists(root):
-        return removed
+        return []
     keep_name = keep.rstrip("/").rsplit("/", 1)[-1]
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version-") and name != keep_name:
-            fs.delete(status.getPath(), True)
-            removed.append(name)
-    return removed
+    return sorted(
+        status.getPath().toString() for status in fs.listStatus(root)
+        if status.getPath().getName().startswith("version-") and status.getPath().getName() != keep_name
+    )
 
 
 def run_id() -> str:

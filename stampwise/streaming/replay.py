@@ -5,13 +5,16 @@ same operators as the batch jobs, so a stream equals its batch twin by
 construction. State lives in tables under the job's output folder, written
 per micro-batch id:
 
-* ``meta/batch-<id>.json``  the largest event time seen so far (the commit marker)
-* ``pending/batch-<id>``    rows still inside the lateness delay
-* ``state/batch-<id>/...``  operator state (limiter windows, live codes, card snapshot)
-* ``out/batch-<id>``        the rows decided in that micro-batch
-
-A micro-batch that Spark replays after a failure rewrites exactly its own
-folders, so restarts neither lose nor double rows. Rows more than ``delay``
+* ``meta/batch-<id>-<attempt>.json``  the commit marker: the largest event time
+  seen so far and the folders the micro-batch wrote
+* ``pending/batch-<id>/attempt-*``    rows still inside the lateness delay
+* ``state/batch-<id>/<name>/attempt-*``  operator state (limiter windows, live codes, card snapshot)
+* ``out/batch-<id>/attempt-*``        the rows decided in that micro-batch
+
+Every run writes new attempt folders and never overwrites or deletes. A
+micro-batch that Spark replays after a failure writes a second attempt and a
+second marker; readers follow the newest marker of each micro-batch, so
+restarts neither lose nor double rows. Rows more than ``delay``
 behind the largest time seen in earlier micro-batches are late and dropped.
 Rows of ordered processors wait in ``pending`` until the stream has moved
 ``delay`` past them, and are then applied in (ts, seq) order. ``finish``
@@ -21,6 +24,8 @@ applies what is still pending once the input has ended.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +62,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     p, fs = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
@@ -96,17 +101,37 @@ class MicroBatchJob:
         self.spark = spark
         self.out = out.rstrip("/")
         self.delay_us = None if delay_s is None else delay_s * 1_000_000
+        self.attempt = uuid.uuid4().hex[:12]
+        self._written: dict[str, str] = {}
 
     # -- bookkeeping -----------------------------------------------------
-    def _committed(self, before: int | None = None) -> list[int]:
-        ids = []
+    def _markers(self) -> dict[int, str]:
+        """The newest commit marker of each micro-batch id."""
+        newest: dict[int, str] = {}
         for name in _list(self.spark, f"{self.out}/meta"):
             if name.startswith("batch-") and name.endswith(".json"):
-                ids.append(int(name[len("batch-"):-len(".json")]))
-        return sorted(i for i in ids if before is None or i < before)
+                batch_id = int(name.split("-")[1])
+                if batch_id not in newest or name > newest[batch_id]:
+                    newest[batch_id] = name
+        return newest
+
+    def _committed(self, before: int | None = None) -> list[int]:
+        return sorted(i for i in self._markers() if before is None or i < before)
 
     def _meta(self, batch_id: int) -> dict:
-        return json.loads(_read_text(self.spark, f"{self.out}/meta/batch-{batch_id}.json"))
+        name = self._markers()[batch_id]
+        return json.loads(_read_text(self.spark, f"{self.out}/meta/{name}"))
+
+    def _commit(self, batch_id: int, meta: dict) -> None:
+        meta = dict(meta, paths=dict(self._written))
+        self._written = {}
+        name = f"batch-{batch_id}-{time.time_ns():020d}-{self.attempt}.json"
+        _write_text(self.spark, f"{self.out}/meta/{name}", json.dumps(meta))
+
+    def _resolve(self, batch_id: int | None, logical: str) -> str | None:
+        if batch_id is None or batch_id not in self._markers():
+            return None
+        return self._meta(batch_id).get("paths", {}).get(logical)
 
     def _read(self, path: str, schema=None) -> DataFrame | None:
         try:
@@ -121,13 +146,15 @@ class MicroBatchJob:
         return f"{self.out}/state/batch-{batch_id}/{name}"
 
     def read_state(self, batch_id: int | None, name: str) -> DataFrame | None:
-        if batch_id is None:
-            return None
-        return self._read(self.state_path(batch_id, name))
+        physical = self._resolve(batch_id, self.state_path(batch_id, name)) if batch_id is not None else None
+        return None if physical is None else self._read(physical)
 
     def write(self, df: DataFrame, path: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        """Write ``df`` as a new attempt folder of the logical ``path`` and return it read back."""
+        physical = f"{path}/attempt-{self.attempt}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(physical)
+        self._written[path] = physical
+        return self.spark.read.schema(df.schema).parquet(physical)
 
     # -- the micro-batch ---------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -142,7 +169,8 @@ class MicroBatchJob:
         batch_max = rows.agg(F.max("_ts_us")).first()[0]
         max_seen = max([v for v in (max_prev, batch_max) if v is not None], default=None)
         if self.ordered:
-            pending_prev = self._read(f"{self.out}/pending/batch-{prev_id}", rows.schema) if prev_id is not None else None
+            pending_path = self._resolve(prev_id, f"{self.out}/pending/batch-{prev_id}")
+            pending_prev = self._read(pending_path, rows.schema) if pending_path else None
             pool = rows if pending_prev is None else pending_prev.unionByName(rows).dropDuplicates([self.key_col])
             if max_seen is None:
                 ready, pending = pool.filter(F.lit(False)), pool
@@ -154,7 +182,7 @@ class MicroBatchJob:
         else:
             ready = rows
         self.apply(ready.drop("_ts_us"), batch_id, prev_id, max_seen)
-        _write_text(self.spark, f"{self.out}/meta/batch-{batch_id}.json", json.dumps({"max_seen_us": max_seen}))
+        self._commit(batch_id, {"max_seen_us": max_seen})
 
     def finish(self) -> None:
         """Apply the rows still waiting for the stream to pass them (input has ended)."""
@@ -166,19 +194,22 @@ class MicroBatchJob:
         last = done[-1]
         if self._meta(last).get("final"):
             return
-        pending = self._read(f"{self.out}/pending/batch-{last}")
+        pending_path = self._resolve(last, f"{self.out}/pending/batch-{last}")
+        pending = self._read(pending_path) if pending_path else None
         final_id = last + 1
         if pending is not None:
             self.apply(pending.drop("_ts_us"), final_id, last, self._meta(last)["max_seen_us"])
-        meta = dict(self._meta(last), final=True)
-        _write_text(self.spark, f"{self.out}/meta/batch-{final_id}.json", json.dumps(meta))
+        self._commit(final_id, {"max_seen_us": self._meta(last)["max_seen_us"], "final": True})
 
     result_columns: tuple = ()
 
     def results(self, name: str = "out") -> DataFrame | None:
-        """Everything decided so far (the rows of every micro-batch)."""
-        df = self._read(f"{self.out}/{name}/batch-*")
-        if df is not None and self.result_columns:
+        """Everything decided so far: the committed rows of every micro-batch."""
+        paths = [p for p in (self._resolve(i, f"{self.out}/{name}/batch-{i}") for i in self._committed()) if p]
+        if not paths:
+            return None
+        df = self.spark.read.parquet(*paths)
+        if self.result_columns:
             df = df.select(*self.result_columns)
         return df
 
