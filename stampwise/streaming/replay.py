@@ -1,4 +1,4 @@
-"""Structured Streaming drivers that keep the batch jobs' semantics.
+"""Structured Streaming runners that keep the batch jobs' semantics.
 
 Every stream here runs ``foreachBatch`` over a file source and applies the
 same operators as the batch jobs, so a stream equals its batch twin by
