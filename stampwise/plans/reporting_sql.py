@@ -86,3 +86,16 @@ LAST_STAMP_AT_SQL = """
 SELECT customer_id, max(created_at) AS last_stamp_at, count(DISTINCT id) AS stamp_count
 FROM scan_events WHERE action = 'add_stamp' AND customer_id IS NOT NULL GROUP BY customer_id
 """
+
+CARD_STATUS_SQL = """
+WITH c AS (SELECT c.*, coalesce(NULLIF(m.total_stamps, 0), 10) AS target
+           FROM customers c LEFT JOIN merchants m ON m.id = c.merchant_id)
+SELECT id, name, stamps, lifetime_stamps, CAST(target AS INTEGER) AS target,
+       CAST(CASE WHEN stamps IS NULL THEN 0
+                 ELSE least(floor(CAST(stamps AS DOUBLE) / target * 100 + 0.5), 100) END AS INTEGER) AS percent,
+       CASE WHEN stamps >= target THEN 'Ready' WHEN stamps > 0 THEN 'Active' ELSE 'New' END AS badge,
+       upper(array_to_string(list_transform(list_filter(string_split(name, ' '), lambda w: w <> '')[1:2],
+                                            lambda w: substr(w, 1, 1)), '')) AS initials,
+       strftime(created_at AT TIME ZONE 'UTC', '%b %-d') AS joined
+FROM c
+"""

@@ -8,6 +8,7 @@ CASES = [
     ("active_merchants", reporting_sql.ACTIVE_MERCHANTS_SQL),
     ("period_scans", reporting_sql.PERIOD_SCANS_SQL),
     ("search_customers", reporting_sql.SEARCH_CUSTOMERS_SQL),
+    ("card_status", reporting_sql.CARD_STATUS_SQL),
     ("dashboard_kpis", reporting_sql.DASHBOARD_KPIS_SQL),
     ("progress_histogram", reporting_sql.PROGRESS_HISTOGRAM_SQL),
     ("daily_stamp_series", reporting_sql.DAILY_STAMP_SERIES_SQL),
