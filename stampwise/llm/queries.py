@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampwise.llm.common import read_table
+from stampwise.llm.common import read_table, write_out
+from stampwise.llm.decontamination import find_items
+from stampwise.llm.mixing import copies, draw, text_size, with_rates
 from stampwise.llm.quality import judge
 from stampwise.llm.simhash import simhash_components
+from stampwise.llm.token_store import read_tokens, write_tokens
+from stampwise.session import new_output_path
+
+#: Weights that the sources get in turn.
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -28,3 +37,29 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     found = simhash_components(read_table(spark, root, "documents"), shingle_words=4, max_bits=4)
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per document and test item that it holds, whole or edited: the alignment score, 1 for a full copy."""
+    return find_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its words, its source's words and target, and the words that the mix takes from it."""
+    docs = read_table(spark, root, "documents")
+    docs = write_out(docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), draw().alias("drawn")), "sizes")
+    mixed = with_rates(docs, SOURCE_WEIGHTS, 3.0, F.col("doc_id"), F.col("size"), F.col("drawn"))
+    times = copies(F.col("rate"), F.col("drawn"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), times.alias("copies"))
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """Write the token ids of ``docs`` and read them back: per document where its ids lie, their number and checksum."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    stored = read_tokens(write_tokens(docs, new_output_path(docs.sparkSession, "tokens"), path))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """``token_digests`` of all documents."""
+    return token_digests(read_table(spark, root, "documents"))
