@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stampwise.llm.common import read_table, write_out
 from stampwise.llm.decontamination import find_items
+from stampwise.llm.language import fit, predict, read_pieces
 from stampwise.llm.mixing import copies, draw, text_size, with_rates
 from stampwise.llm.quality import judge
 from stampwise.llm.simhash import simhash_components
@@ -63,3 +64,12 @@ def token_digests(docs: DataFrame) -> DataFrame:
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     """``token_digests`` of all documents."""
     return token_digests(read_table(spark, root, "documents"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its predicted language, learned from two thirds of the labelled documents; the rest is held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = fit(docs.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull()), pieces)
+    return predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
