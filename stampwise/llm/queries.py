@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampwise.llm import secret_scan, toxicity
 from stampwise.llm.common import read_table, write_out
 from stampwise.llm.decontamination import find_items
 from stampwise.llm.language import fit, predict, read_pieces
@@ -73,3 +74,20 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     model = fit(docs.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull()), pieces)
     return predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its expected toxicity grade, from 0 to 3, learned from the labelled documents."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    return toxicity.grade(docs, toxicity.fit(docs.join(labels, "doc_id")))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the credentials found in it: counts and a digest of pattern findings, and all spans."""
+    docs = read_table(spark, root, "documents")
+    found = secret_scan.scan(docs, secret_scan.fit(docs))
+    base = F.filter("spans", lambda s: s["kind"] != "model")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
