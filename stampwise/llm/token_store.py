@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stampwise.llm.common import write_out
 
@@ -43,11 +46,23 @@ class _Spaced(Exception):
     """A space that stands beside other white space, where a text can't be cut."""
 
 
+class _Alphabet(dict):
+    """How a byte-level vocabulary spells each character, for ``str.translate``."""
+
+    spell = staticmethod(ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.spell(chr(code))[0][0]
+        return self[code]
+
+
 class WordIds(dict):
     """The ids, as bytes, of words that follow a single space."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model, self.alphabet = self.tokenizer.model, _Alphabet()
+        self.signs: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -55,7 +70,16 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Spaced
-        found = self.encode(" " + word)
+        if word.isalpha():
+            # Letters behind a space are one unit for the vocabulary, so the whole pipeline isn't needed.
+            found = array("I", [token.id for token in self.model.tokenize((" " + word).translate(self.alphabet))]).tobytes()
+        elif (letters := word.rstrip(punctuation)).isalpha():
+            signs = word[len(letters) :]  # a unit, too
+            if signs not in self.signs and len(self.signs) < REMEMBERED:
+                self.signs[signs] = self.encode(signs)
+            return self[letters] + (self.signs.get(signs) or self.encode(signs))
+        else:
+            found = self.encode(" " + word)
         if len(self) < REMEMBERED:
             self[word] = found
         return found
