@@ -81,11 +81,14 @@ def _truthy(v: Column) -> Column:
 def parsed_body(body: Column) -> Column:
     """The body as a VARIANT, or null when it is not exactly one JSON value.
 
-    Wrapping the text in ``[...]`` makes trailing content after the first
-    value a parse error or a second element, as it is for JSON.parse.
+    The parser stops after the first value. So the text becomes the first
+    element of an array with its own hash as the second: if anything follows
+    the value, the second element is something else or missing.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    one = F.coalesce(F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
+    mark = F.xxhash64(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+    one = F.coalesce(whole & (F.try_variant_get(wrapped, "$[1]", "long") == mark), F.lit(False))
     return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -40,7 +40,6 @@ from stampwise.rules import DEFAULT_RULES, Rules
 TOKEN_KINDS = ("stamp", "redeem_token", "preview")
 SECRET_KINDS = ("refresh", "lookup")
 ALL_KINDS = ("stamp", "redeem_token", "redeem_id", "refresh", "preview", "lookup")
-MAX_JUMPS = 64
 
 
 @dataclass(frozen=True)
@@ -57,25 +56,30 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def token_roots(edges: DataFrame) -> DataFrame:
-    """Top ancestor of every child token in a forest of (child, parent) edges.
+def token_cards(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """``token`` and ``_card`` of every token that is ``known`` or descends from a known one.
 
-    Pointer jumping: each round replaces a token's ancestor by the
-    ancestor's ancestor, so a chain of length n resolves in log2(n) rounds.
+    ``edges`` link each new token (``child``) to the one presented for it (``parent``). A chain ends at the first known
+    token. Tokens that are still open skip over open ancestors, so the rounds grow with the logarithm of the longest
+    chain. What is open after that many rounds for all edges is a cycle or a chain that no card reaches. A token with
+    several parents follows all of them; if they lead to several cards, it gets the smallest.
     """
-    anc = edges.groupBy("child").agg(F.min("parent").alias("anc"))
-    anc = _checkpoint(anc)
-    for _ in range(MAX_JUMPS):
-        up = anc.select(F.col("child").alias("_c"), F.col("anc").alias("_a"))
-        step = anc.join(up, anc["anc"] == up["_c"], "left").select(
-            "child", F.coalesce(F.col("_a"), F.col("anc")).alias("anc"), F.col("_a").isNotNull().alias("_moved")
-        )
-        step = _checkpoint(step)
-        moved = step.filter("_moved").limit(1).count() > 0
-        anc = step.drop("_moved")
-        if not moved:
+    known = _checkpoint(known)
+    opened = _checkpoint(edges.select("child", "parent").distinct().join(known.select(F.col("token").alias("child")), "child", "left_anti"))
+    for _ in range(opened.count().bit_length() + 1):
+        found = opened.join(known, opened["parent"] == known["token"]).groupBy("child").agg(F.min("_card").alias("_card"))
+        found = _checkpoint(found.select(F.col("child").alias("token"), "_card"))
+        known = known.unionByName(found)
+        left = opened.join(found, opened["child"] == found["token"], "left_anti")
+        up = left.select(F.col("child").alias("_via"), F.col("parent").alias("_up"))
+        resolved = found.select(F.col("token").alias("parent"), F.lit(True).alias("_done"))
+        # An ancestor that just got its card stays; one that is no longer open leads nowhere.
+        left = left.join(resolved, "parent", "left").join(up, left["parent"] == up["_via"], "left")
+        left = left.where("_done or _up is not null").select("child", F.when(F.col("_done"), F.col("parent")).otherwise(F.col("_up")).alias("parent"))
+        opened = _checkpoint(left.distinct())
+        if opened.isEmpty():
             break
-    return anc
+    return known
 
 
 def route_commands(inp: LedgerInputs, kinds=ALL_KINDS, profile: str = "session") -> DataFrame:
@@ -121,10 +125,7 @@ def route_commands(inp: LedgerInputs, kinds=ALL_KINDS, profile: str = "session")
     edges = routed.filter(F.col("kind").isin(*[k for k in ("stamp", "redeem_token") if k in token_kinds])
                           & F.col("qr_token").isNotNull() & F.col("next_token").isNotNull()).select(
         F.col("next_token").alias("child"), F.col("qr_token").alias("parent"))
-    tops = token_roots(edges)
-    inherited = tops.join(roots.withColumnRenamed("token", "anc"), "anc").select(
-        F.col("child").alias("token"), "_card")
-    token_card = roots.unionByName(inherited).groupBy("token").agg(F.min("_card").alias("_by_token"))
+    token_card = token_cards(edges, roots).withColumnRenamed("_card", "_by_token")
     routed = routed.join(token_card, (routed["qr_token"] == token_card["token"]) & routed["kind"].isin(*token_kinds),
                          "left").drop("token")
     return routed.withColumn("card_id", F.coalesce("_direct", "_by_token")).drop("_direct", "_by_token")
@@ -258,8 +259,9 @@ def ledger_step(rules: Rules):
                 else:
                     reason = "ok"
             if reason == "ok" and kind in ("stamp", "redeem_token", "redeem_id", "refresh"):
-                st["token"] = nxt
-                st["expires"] = t + life
+                if profile != "direct":
+                    st["token"] = nxt
+                    st["expires"] = t + life
                 changed = True
             ready = None
             if found and st["stamps"] is not None and total is not None:
@@ -474,7 +476,7 @@ def lookup_cards(commands: DataFrame, customers: DataFrame, merchants: DataFrame
         "seq", reason.alias("reason"),
         *[pick(F.col(f"_c.{n}"), n) for n in ("id", "name", "stamps", "lifetime_stamps", "card_serial",
                                                "referral_code", "qr_token", "qr_expires_at", "created_at")],
-        pick(F.col("_c.merchant_id"), "merchant_id"), pick(F.col("_mname"), "merchant_name"),
+        pick(F.col("_mid"), "merchant_id"), pick(F.col("_mname"), "merchant_name"),
         pick(F.col("_mslug"), "merchant_slug"), pick(F.col("_mtotal"), "total_stamps"),
     )
 

@@ -94,7 +94,7 @@ WITH e AS (SELECT s.*, CASE WHEN c.referred_by IS NOT NULL THEN 1 ELSE 0 END AS
                   coalesce(NULLIF(m.total_stamps, 0), 10) AS target,
                   CASE WHEN action = 'add_stamp' THEN coalesce(stamps_delta, 0) ELSE 0 END AS d
            FROM {DISTINCT_SCANS} s LEFT JOIN customers c ON c.id = s.customer_id
-           LEFT JOIN merchants m ON m.id = coalesce(c.merchant_id, s.merchant_id)
+           LEFT JOIN merchants m ON m.id = CASE WHEN c.id IS NULL THEN s.merchant_id ELSE c.merchant_id END
            WHERE s.customer_id IS NOT NULL),
 w AS (SELECT *, sum(CASE WHEN action = 'redeem_reward' THEN 1 ELSE 0 END)
                   OVER (PARTITION BY customer_id ORDER BY created_at, id ROWS UNBOUNDED PRECEDING) AS cyc FROM e),

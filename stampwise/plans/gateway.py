@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from stampwise.sources.tables import load, scan_table
 
 
 def _requests(spark, root):
+    """The request log. Bodies may repeat a key, of which the last counts; Spark's parser has a setting for that."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return load(spark, root, "gateway_requests")
 
 
@@ -20,8 +24,10 @@ def pseudonymize_requests(spark: SparkSession, root: str) -> DataFrame:
     return op.pseudonymize_requests(_requests(spark, root)).select("seq", "ip_hash")
 
 
-def screen_origins(spark: SparkSession, root: str) -> DataFrame:
-    return op.screen_origins(_requests(spark, root))
+def screen_origins(spark: SparkSession, root: str, allowed: Sequence[str] | None = None) -> DataFrame:
+    """Screen by the given origin prefixes, or by the default ones."""
+    requests = _requests(spark, root)
+    return op.screen_origins(requests) if allowed is None else op.screen_origins(requests, allowed)
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +35,8 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rate_limit(spark: SparkSession, root: str, max_calls: int = 200, window_s: int = 60) -> DataFrame:
-    return op.rate_limit(op.pseudonymize_requests(_requests(spark, root)), "ip_hash", max_calls, window_s)
+    limited = op.rate_limit(op.pseudonymize_requests(_requests(spark, root)), "ip_hash", max_calls, window_s)
+    return limited.select("seq", "key", "allowed")
 
 
 def _write_request_log(spark: SparkSession, root: str, out: str | None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stampwise.functions.timefns import utc_date
 from stampwise.operators import ledger as op
+from stampwise.rules import DEFAULT_RULES, Rules
 from stampwise.session import new_output_path
 from stampwise.sources.sinks import append_new, run_id, write_version
 from stampwise.sources.tables import load, scan_table
@@ -30,11 +31,11 @@ def ledger_inputs(spark: SparkSession, root: str) -> op.LedgerInputs:
     )
 
 
-def replay(spark: SparkSession, root: str, kinds, out: str | None, name: str) -> tuple[DataFrame, str]:
+def replay(spark: SparkSession, root: str, kinds, out: str | None, name: str, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, str]:
     """Replay ``kinds``, write the per-command rows and the sinks; return the rows table."""
     out = out or new_output_path(spark, name)
     inp = ledger_inputs(spark, root)
-    rows = op.ledger_rows(inp, kinds)
+    rows = op.ledger_rows(inp, kinds, rules)
     rows_path = f"{out}/rows-{run_id()}"
     rows.write.mode("errorifexists").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
@@ -46,13 +47,13 @@ def replay(spark: SparkSession, root: str, kinds, out: str | None, name: str) ->
     return rows, out
 
 
-def card_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    rows, _ = replay(spark, root, op.ALL_KINDS, out, "card_ledger")
+def card_ledger(spark: SparkSession, root: str, out: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    rows, _ = replay(spark, root, op.ALL_KINDS, out, "card_ledger", rules)
     return op.card_ledger_result(rows)
 
 
-def apply_stamps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    rows, _ = replay(spark, root, ("stamp",), out, "apply_stamps")
+def apply_stamps(spark: SparkSession, root: str, out: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    rows, _ = replay(spark, root, ("stamp",), out, "apply_stamps", rules)
     return op.apply_stamps_result(rows)
 
 
@@ -82,5 +83,5 @@ def lookup_cards(spark: SparkSession, root: str) -> DataFrame:
                            scan_table(spark, root, "merchants"))
 
 
-def preview_qr_scans(spark: SparkSession, root: str) -> DataFrame:
-    return op.preview_qr_scans(load(spark, root, "card_commands"), scan_table(spark, root, "customers"))
+def preview_qr_scans(spark: SparkSession, root: str, grace_s: int = DEFAULT_RULES.preview_grace_s) -> DataFrame:
+    return op.preview_qr_scans(load(spark, root, "card_commands"), scan_table(spark, root, "customers"), grace_s)

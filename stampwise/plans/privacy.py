@@ -84,6 +84,6 @@ def expire_operational_rows(spark: SparkSession, root: str, as_of=None, out: str
     log, limiter = op.operational_tables(load(spark, root, "gateway_requests"))
     kept = op.expire_operational_rows(log, limiter, as_of)
     out = out or new_output_path(spark, "operational")
-    write_version(kept.filter("row_kind = 'request_log'"), f"{out}/api_request_log")
-    write_version(kept.filter("row_kind = 'rate_limit'"), f"{out}/rate_limits")
-    return spark.read.parquet(f"{out}/api_request_log/version-*", f"{out}/rate_limits/version-*")
+    log = write_version(kept.filter("row_kind = 'request_log'"), f"{out}/api_request_log")
+    limiter = write_version(kept.filter("row_kind = 'rate_limit'"), f"{out}/rate_limits")
+    return spark.read.parquet(log, limiter)

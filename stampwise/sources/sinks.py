@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -33,22 +32,19 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     spark = df.sparkSession
     fresh = df
     if _exists(spark, path):
-        try:
-            parts = [c for c in partition_by if c not in keys]
-            existing = spark.read.parquet(path)
-            if len(partition_by) == 1:
-                col = partition_by[0]
-                touched = [r[0] for r in df.select(col).distinct().collect()]
-                known = [v for v in touched if v is not None]
-                cond = F.col(col).isin(known) if known else F.lit(False)
-                if len(known) < len(touched):
-                    cond = cond | F.col(col).isNull()
-                existing = existing.filter(cond)
-            elif partition_by:
-                existing = existing.join(df.select(*partition_by).distinct(), list(partition_by), "left_semi")
-            fresh = df.join(existing.select(*keys, *parts), [*keys, *parts], "left_anti")
-        except AnalysisException:
-            fresh = df
+        parts = [c for c in partition_by if c not in keys]
+        existing = spark.read.schema(df.schema).parquet(path)
+        if len(partition_by) == 1:
+            col = partition_by[0]
+            touched = [r[0] for r in df.select(col).distinct().collect()]
+            known = [v for v in touched if v is not None]
+            cond = F.col(col).isin(known) if known else F.lit(False)
+            if len(known) < len(touched):
+                cond = cond | F.col(col).isNull()
+            existing = existing.filter(cond)
+        elif partition_by:
+            existing = existing.join(df.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        fresh = df.join(existing.select(*keys, *parts), [*keys, *parts], "left_anti")
     if partition_by:
         # Rebalance on the partition columns: each output folder is written by
         # few tasks, and adaptive execution splits a folder that holds a large
