@@ -68,7 +68,8 @@ def _forest(fps: np.ndarray, names: np.ndarray, max_bits: int) -> list[tuple[np.
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            close = np.bitwise_count(fps[left] ^ fps[at]) <= max_bits
+            # Unsigned: of a negative number, numpy would count the bits of its absolute value.
+            close = np.bitwise_count((fps[left] ^ fps[at]).view(np.uint64)) <= max_bits
             if close.any():
                 reached, left = left[close], left[~close]
                 links.append((names[reached], np.full(len(reached), names[at])))
