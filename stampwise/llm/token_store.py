@@ -36,8 +36,8 @@ from stampwise.llm.common import write_out
 #: The last bytes of a shard, by whether its planes are made of bits.
 MAGIC = {False: b"TOKBYTES", True: b"TOKBITPL"}
 TRAILER = struct.Struct("<QQ8s")
-#: Words whose ids a worker remembers, about 80 MB.
-REMEMBERED = 400_000
+#: Words whose ids a worker remembers, about 30 MB.
+REMEMBERED = 200_000
 #: Documents that are handed to Spark at once.
 DOCUMENTS = 500
 
@@ -56,45 +56,52 @@ class _Alphabet(dict):
         return self[code]
 
 
-class WordIds(dict):
-    """The ids, as bytes, of words that follow a single space."""
+class _Words(dict):
+    """The ids, as bytes, of words that follow a space, or that start a text or line."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.model, self.alphabet = self.tokenizer.model, _Alphabet()
-        self.signs: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def __init__(self, owner: WordIds, lead: str, most: int):
+        self.owner, self.lead, self.most = owner, lead, most
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Spaced
+        owner = self.owner
         if word.isalpha():
-            # Letters behind a space are one unit for the vocabulary, so the whole pipeline isn't needed.
-            found = array("I", [token.id for token in self.model.tokenize((" " + word).translate(self.alphabet))]).tobytes()
+            # Letters with the space before them are one unit for the vocabulary, so the whole pipeline isn't needed.
+            found = array("I", [token.id for token in owner.model.tokenize((self.lead + word).translate(owner.alphabet))]).tobytes()
         elif (letters := word.rstrip(punctuation)).isalpha():
-            signs = word[len(letters) :]  # a unit, too
-            if signs not in self.signs and len(self.signs) < REMEMBERED:
-                self.signs[signs] = self.encode(signs)
-            return self[letters] + (self.signs.get(signs) or self.encode(signs))
+            return self[letters] + owner.signs(word[len(letters) :])  # the signs are a unit, too
         else:
-            found = self.encode(" " + word)
-        if len(self) < REMEMBERED:
+            line, _, rest = word.partition("\n")
+            if rest and not line[-1:].isspace() and not rest[0].isspace() and line:
+                return self[line] + owner.line_feed + owner.first[rest]
+            found = owner.encode(self.lead + word)
+        if len(self) < self.most:
             self[word] = found
         return found
 
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of a whole text.
 
-        A byte-level vocabulary never joins what stands before and after a single space, so words are looked up one by
-        one. Texts with other spacing are encoded in one piece.
-        """
+class WordIds:
+    """Encodes whole texts with a byte-level vocabulary, word by word.
+
+    Such a vocabulary never joins what stands before and after a single space or line feed.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model, self.alphabet = self.tokenizer.model, _Alphabet()
+        self.signs = lru_cache(10_000)(self.encode)
+        self.line_feed = self.encode("\n")
+        self.first, self.later = _Words(self, "", REMEMBERED // 5), _Words(self, " ", REMEMBERED)
+
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a whole text. One with other white space beside a space is encoded in one piece."""
         first, *words = text.split(" ")
         try:
-            if first != first.rstrip() or not first:
-                raise _Spaced
-            return np.frombuffer(self.encode(first) + b"".join(map(self.__getitem__, words)), "<u4")
+            return np.frombuffer(self.first[first] + b"".join(map(self.later.__getitem__, words)), "<u4")
         except _Spaced:
             return np.frombuffer(self.encode(text), "<u4")
 
