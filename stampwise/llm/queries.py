@@ -78,9 +78,8 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
     """Per document its expected toxicity grade, from 0 to 3, learned from the labelled documents."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    return toxicity.grade(docs, toxicity.fit(docs.join(labels, "doc_id")))
+    docs = read_table(spark, root, "documents")
+    return toxicity.grade(docs, toxicity.fit(docs, read_table(spark, root, "labels")))
 
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:

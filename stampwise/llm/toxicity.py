@@ -94,13 +94,20 @@ def train(x: np.ndarray, grade: np.ndarray, steps: int = 2000, ridge: float = 3e
     return weights, np.cumsum(np.concatenate([place[:1], np.exp(place[1:])]))
 
 
-def fit(labelled: DataFrame, grades: int = 3, max_docs: int = 6000, max_words: int = 500) -> OrdinalModel | None:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``max_docs`` documents, chosen by hash.
+def fit(docs: DataFrame, labels: DataFrame, grades: int = 3, max_docs: int = 6000, max_words: int = 500) -> OrdinalModel | None:
+    """Learn from the ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels`` by their ``doc_id``.
 
-    Rows without a text or label don't count. Returns nothing if they don't hold both labels.
+    At most ``max_docs`` labels count, chosen by hash before any text is read; rows without a text or label don't.
+    Returns nothing if what is left doesn't hold both labels.
     """
-    rows = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.orderBy(F.xxhash64("text"), "text", "toxic").limit(max_docs).collect()
+    lot = F.xxhash64("doc_id")
+    labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    # Twice the expected number, of which the limit takes the first.
+    share = min(1.0, 2 * max_docs / max(1, labels.count()))
+    chosen = labels.where(F.pmod(lot, F.lit(1 << 30)) <= int(share * (1 << 30))).orderBy(lot, "toxic").limit(max_docs)
+    # The limit bounds what is broadcast, so the texts stay where they are.
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect()
+    rows.sort()
     texts, toxic = [words_of(row[0]) for row in rows], np.array([row[1] > 0 for row in rows], bool)
     if toxic.all() or not toxic.any():
         return None
