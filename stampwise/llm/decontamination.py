@@ -35,11 +35,15 @@ def _grams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the triples whose words are all known (ids from 1)."""
     if len(ids) < SEED_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    windows = np.lib.stride_tricks.sliding_window_view(ids, SEED_WORDS)
-    places = np.flatnonzero(windows.all(axis=1))
+    n = len(ids) - SEED_WORDS + 1
+    known = ids > 0
+    whole = known[:n].copy()
+    for k in range(1, SEED_WORDS):
+        whole &= known[k : k + n]
+    places = np.flatnonzero(whole)
     codes = np.zeros(len(places), np.uint64)
     for k in range(SEED_WORDS):
-        codes = (codes ^ (codes >> np.uint64(29))) * PRIME + windows[places, k].astype(np.uint64)
+        codes = (codes ^ (codes >> np.uint64(29))) * PRIME + ids[places + k].view(np.uint64)
     return places, codes
 
 
