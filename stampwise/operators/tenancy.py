@@ -9,6 +9,7 @@ can read every row.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,3 +95,41 @@ def visible_rows(table: str, df: DataFrame, merchants: DataFrame, principal: str
     if table in HIDDEN_TABLES:
         return df.filter(F.lit(False))
     raise ValueError(f"no read rule for table {table!r}")
+
+
+def audit_access(log: DataFrame, customers: DataFrame, scans: DataFrame, merchants: DataFrame, cashiers: DataFrame,
+                 admin_users: DataFrame) -> DataFrame:
+    """Whether the ownership rules of each table allow the accesses of ``log``, one row per ``seq``.
+
+    The rows accessed are found by table and id in one join; copies of a row
+    or of a log entry are removed after it.
+    """
+    none_s, none_b = F.lit(None).cast("string"), F.lit(None).cast("boolean")
+    entries = [
+        customers.select(F.lit("customers").alias("table_name"), F.col("id").alias("row_id"),
+                         F.col("merchant_id").alias("_shop"), none_b.alias("_active"), none_s.alias("_user")),
+        scans.select(F.lit("scan_events"), "id", "merchant_id", none_b, none_s),
+        merchants.select(F.lit("merchants"), "id", "id", "active", none_s),
+        cashiers.select(F.lit("cashiers"), "id", "merchant_id", "active", none_s),
+        admin_users.select(F.lit("admin_users"), "id", none_s, none_b, "user_id"),
+    ]
+    rows = reduce(DataFrame.union, entries)
+    owners = lambda name: merchants.select(F.col("id").alias(name), F.col("owner_id").alias(f"{name}_owner"))
+    df = log.join(rows, ["table_name", "row_id"], "left").join(owners("_shop"), "_shop", "left")
+    df = df.withColumn("_target", F.col("merchant_id")).join(owners("_target"), "_target", "left")
+    shop, target = (F.col(f"{name}_owner") == F.col("principal") for name in ("_shop", "_target"))
+    always, active = F.lit(True), F.col("_active")
+    rules = {
+        "customers": {"insert": always, "select": shop, "update": shop & target},
+        "scan_events": {"select": shop},
+        "merchants": {"select": shop | active, "update": shop},
+        "cashiers": {"select": shop | active, "insert": target, "update": shop & target, "delete": shop},
+        "rewards": dict.fromkeys(("select", "insert", "update", "delete"), target),
+        "admin_users": {"select": F.col("_user") == F.col("principal")},
+        "verification_codes": {"select": always, "insert": always},
+    }
+    allowed = F.lit(False)
+    for table, ops in rules.items():
+        for op, rule in ops.items():
+            allowed = allowed | ((F.col("table_name") == table) & (F.col("op") == op) & F.coalesce(rule, F.lit(False)))
+    return df.select("seq", "principal", "table_name", "op", allowed.alias("allowed")).dropDuplicates(["seq"])

@@ -35,25 +35,15 @@ CODE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("reason", T.StringType()),
     T.StructField("customer_id", T.StringType()), T.StructField("code", T.StringType()),
     T.StructField("ts_us", T.LongType()), T.StructField("used_seq", T.LongType()),
-    T.StructField("s_code_seq", T.LongType()), T.StructField("s_code", T.StringType()),
-    T.StructField("s_issued_us", T.LongType()), T.StructField("s_expires_us", T.LongType()),
-    T.StructField("s_used", T.BooleanType()),
 ])
 
-STATE_COLUMNS = ["customer_id", "code_seq", "code", "issued_us", "expires_us", "used"]
-
 
 def code_step(rules: Rules):
     resend = rules.code_resend_s * 1_000_000
     life = rules.code_life_s * 1_000_000
 
     def step(st: dict, batch, lo, hi, out):
-        cols = ["seq", "_t", "kind", "customer_id", "code", "_s_code_seq", "_s_code", "_s_issued", "_s_expires",
-                "_s_used"]
-        for seq, t, kind, cid, code, scs, sc, si, se, su in zip(*[batch.values(c)[lo:hi] for c in cols]):
-            if kind == "__state__":
-                st.update(code_seq=int(scs), code=sc, issued=int(si), expires=int(se), used=bool(su))
-                continue
+        for seq, t, kind, cid, code in zip(*[batch.values(c)[lo:hi] for c in ("seq", "_t", "kind", "customer_id", "code")]):
             live = st.get("code_seq") is not None and not st["used"]
             used_seq = None
             if kind == "request":
@@ -71,59 +61,36 @@ def code_step(rules: Rules):
                     used_seq = st["code_seq"]
                 else:
                     reason = "bad_code"
-            out.append((seq, kind, reason, cid, code, t, used_seq, st.get("code_seq"), st.get("code"),
-                        st.get("issued"), st.get("expires"), st.get("used")))
+            out.append((seq, kind, reason, cid, code, t, used_seq))
         return st
 
     return step
 
 
-def code_ledger_rows(events: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES,
-                     state: DataFrame | None = None) -> DataFrame:
-    """Replay requests and verifies; ``used_seq`` names the code a row voided or consumed.
-
-    ``state`` (``STATE_COLUMNS``) restores each card's live code from an
-    earlier part of the log; every output row carries the card's code state
-    after it in the ``s_*`` columns.
-    """
+def matched_events(events: DataFrame, customers: DataFrame) -> DataFrame:
+    """Requests and verifies with the card they concern in ``customer_id`` (null: no such card)."""
     requests = events.filter(F.col("kind") == "request").drop("customer_id")
     matched = requests.join(match_contacts(requests, customers), "seq", "left")
     verifies = events.filter(F.col("kind") == "verify")
-    null_l, null_s = F.lit(None).cast("long"), F.lit(None).cast("string")
-    seedless = [null_l.alias("_s_code_seq"), null_s.alias("_s_code"), null_l.alias("_s_issued"),
-                null_l.alias("_s_expires"), F.lit(None).cast("boolean").alias("_s_used")]
-    rows = matched.select("seq", "ts", "kind", "customer_id", "code").unionByName(
+    return matched.select("seq", "ts", "kind", "customer_id", "code").unionByName(
         verifies.select("seq", "ts", "kind", "customer_id", "code"))
-    rows = rows.select("seq", F.unix_micros("ts").alias("_t"), "kind", "customer_id", "code", *seedless)
+
+
+def replay_codes(matched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Outcomes of ``matched_events``; ``used_seq`` names the code a row voided or consumed."""
+    rows = matched.select("seq", F.unix_micros("ts").alias("_t"), "kind", "customer_id", "code")
     live = rows.filter(F.col("customer_id").isNotNull())
-    if state is not None:
-        live = live.unionByName(state.select(
-            F.lit(-1).cast("long").alias("seq"), F.lit(-(2 ** 62)).cast("long").alias("_t"),
-            F.lit("__state__").alias("kind"), "customer_id", null_s.alias("code"),
-            F.col("code_seq").alias("_s_code_seq"), F.col("code").alias("_s_code"),
-            F.col("issued_us").alias("_s_issued"), F.col("expires_us").alias("_s_expires"),
-            F.col("used").alias("_s_used")))
     folded = keyed_fold(live, "customer_id", ["_t", "seq"], code_step(rules), CODE_SCHEMA, init=lambda k: {})
     dead = rows.filter(F.col("customer_id").isNull()).select(
         "seq", "kind",
         F.when(F.col("kind") == "request", F.lit("no_account")).otherwise(F.lit("bad_code")).alias("reason"),
-        "customer_id", "code", F.col("_t").alias("ts_us"), null_l.alias("used_seq"), null_l.alias("s_code_seq"),
-        null_s.alias("s_code"), null_l.alias("s_issued_us"), null_l.alias("s_expires_us"),
-        F.lit(None).cast("boolean").alias("s_used"))
+        "customer_id", "code", F.col("_t").alias("ts_us"), F.lit(None).cast("long").alias("used_seq"))
     return folded.unionByName(dead)
 
 
-def code_state(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Each card's code state after ``rows``, on top of ``previous``."""
-    latest = rows.filter(F.col("s_code_seq").isNotNull()).groupBy("customer_id").agg(
-        F.max_by(F.struct("s_code_seq", "s_code", "s_issued_us", "s_expires_us", "s_used"),
-                 F.struct("ts_us", "seq")).alias("_s")
-    ).select("customer_id", F.col("_s.s_code_seq").alias("code_seq"), F.col("_s.s_code").alias("code"),
-             F.col("_s.s_issued_us").alias("issued_us"), F.col("_s.s_expires_us").alias("expires_us"),
-             F.col("_s.s_used").alias("used"))
-    if previous is not None:
-        latest = previous.join(latest, "customer_id", "left_anti").unionByName(latest)
-    return latest
+def code_ledger_rows(events: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replay requests and verifies against the card table."""
+    return replay_codes(matched_events(events, customers), rules)
 
 
 def verification_codes(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

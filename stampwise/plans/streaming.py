@@ -57,14 +57,14 @@ def stream_gateway_verdicts(spark: SparkSession, root: str, out: str | None = No
     return job.results()
 
 
-def stream_verification_codes(spark: SparkSession, root: str, out: str | None = None, delay_s: int = TEN_MINUTES,
-                              max_files: int | None = None, finish: bool = True, static_root: str | None = None
-                              ) -> DataFrame:
+def stream_verification_codes(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None,
+                              static_root: str | None = None) -> DataFrame:
+    """Codes issued and checked; events may arrive in any order and however late."""
     out = _out(spark, out, "stream_verification_codes")
     customers = scan_table(spark, static_root or root, "customers", ["id", "merchant_id", "phone", "email"])
-    job = jobs.VerificationCodes(spark, out, delay_s, customers)
-    run(job, stream_table(spark, root, "code_events", max_files), f"{out}/_checkpoint", finish=finish)
-    return job.results()
+    job = jobs.VerificationCodes(spark, out, customers)
+    run(job, stream_table(spark, root, "code_events", max_files), f"{out}/_checkpoint")
+    return job.table()
 
 
 def stream_card_ledger(spark: SparkSession, root: str, out: str | None = None, delay_s: int = TEN_MINUTES,

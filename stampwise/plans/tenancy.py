@@ -42,3 +42,10 @@ def authorize_changes(spark: SparkSession, root: str) -> DataFrame:
 def admin_activity(spark: SparkSession, root: str, principal: str | None, admins) -> DataFrame:
     scans = scan_table(spark, root, "scan_events", ["id", "merchant_id", "customer_id", "action", "created_at"])
     return op.admin_activity(scans, principal, admins)
+
+
+def audit_access(spark: SparkSession, root: str) -> DataFrame:
+    return op.audit_access(
+        scan_table(spark, root, "access_log"), scan_table(spark, root, "customers", ["id", "merchant_id"]),
+        scan_table(spark, root, "scan_events", ["id", "merchant_id"]), scan_table(spark, root, "merchants", ["id", "owner_id", "active"]),
+        scan_table(spark, root, "cashiers", ["id", "merchant_id", "active"]), scan_table(spark, root, "admin_users", ["id", "user_id"]))

@@ -79,12 +79,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("customer_id", S), ("code", S),
     ),
     "erasure_requests": _schema(("seq", L), ("ts", TS), ("card_serial", S)),
+    "access_log": _schema(
+        ("seq", L), ("ts", TS), ("principal", S), ("op", S), ("table_name", S), ("row_id", S), ("merchant_id", S)
+    ),
+    "admin_users": _schema(("id", S), ("user_id", S), ("created_at", TS), ("active", B)),
 }
 
 # Logs whose rows carry a unique sequence number; exact copies share it.
 SEQ_KEYED = {
     "cashier_logins", "customer_updates", "card_commands", "signups",
-    "gateway_requests", "code_events", "erasure_requests",
+    "gateway_requests", "code_events", "erasure_requests", "access_log",
 }
 
 CUSTOMER_COLUMNS = [n for n, _ in CUSTOMER_FIELDS]

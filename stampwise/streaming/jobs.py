@@ -58,7 +58,8 @@ class DailyActivity(MicroBatchJob):
         touched = rows.select("merchant_id", "scan_date", "action").distinct()
         dates = touched.select("scan_date").distinct()
         counts = daily_activity(seen.join(dates, "scan_date", "left_semi"))
-        updated = counts.join(touched, ["merchant_id", "scan_date", "action"], "left_semi")
+        # Null merchants and actions are groups too.
+        updated = counts.join(touched, [counts[c].eqNullSafe(touched[c]) for c in touched.columns], "left_semi")
         self.write(updated.withColumn("_batch", F.lit(batch_id)), f"{self.out}/out/batch-{batch_id}")
 
     def table(self) -> DataFrame:
@@ -102,27 +103,37 @@ class GatewayVerdicts(MicroBatchJob):
 
 
 class VerificationCodes(MicroBatchJob):
-    """Code issuing and checking over arriving code events; state is each card's live code."""
+    """Code issuing and checking over arriving code events, in any order of arrival.
 
-    result_columns = ("seq", "kind", "reason", "customer_id")
+    The events of each card are kept. When new ones arrive, the card is
+    replayed from its first event, and the new outcomes replace the old ones.
+    """
 
-    def __init__(self, spark, out, delay_s, customers: DataFrame):
-        super().__init__(spark, out, delay_s)
+    ordered = False
+
+    def __init__(self, spark, out, customers: DataFrame):
+        super().__init__(spark, out, delay_s=None)
         self.customers = customers
 
     def apply(self, ready, batch_id, prev_id, max_seen_us):
-        prev = self.read_state(prev_id, "codes")
-        rows = self.write(ver.code_ledger_rows(ready, self.customers, state=prev), f"{self.out}/out/batch-{batch_id}")
-        state = ver.code_state(prev, rows)
-        if max_seen_us is not None:
-            # A code that has expired and is past the resend window can no longer affect a verdict.
-            horizon = max_seen_us - self.delay_us
-            state = state.filter((F.col("expires_us") >= horizon) | (F.col("issued_us") >= horizon - 60_000_000))
-        self.write(state, self.state_path(batch_id, "codes"))
+        new = self.write(ver.matched_events(ready, self.customers), f"{self.out}/events/batch-{batch_id}")
+        known = self.committed("events", before=batch_id)
+        if known is not None:
+            cards = new.select("customer_id").distinct()
+            new = new.unionByName(known.join(cards, "customer_id", "left_semi")).dropDuplicates(["seq"])
+        self.write(ver.replay_codes(new).withColumn("_batch", F.lit(batch_id)), f"{self.out}/out/batch-{batch_id}")
+
+    def table(self) -> DataFrame:
+        """The current outcome of every event."""
+        newest = F.max_by(F.struct("kind", "reason", "customer_id"), F.col("_batch")).alias("_r")
+        return self.results().groupBy("seq").agg(newest).select("seq", "_r.*")
 
 
 class CardLedger(MicroBatchJob):
-    """The card ledger over arriving commands; state is the card snapshot and refresh windows."""
+    """The card ledger over arriving commands; state is the card snapshot and refresh windows.
+
+    ``committed("scan_events")`` returns the scan events of all accepted commands.
+    """
 
     result_columns = ("seq", "kind", "reason", "customer_id", "stamps", "lifetime_stamps")
 
@@ -136,15 +147,14 @@ class CardLedger(MicroBatchJob):
             snapshot = self.inputs.customers
         limiter = self.read_state(prev_id, "refresh_windows")
         history = self.inputs.scans
-        appended = self._read(f"{self.out}/scan_events")
+        appended = self.committed("scan_events", before=batch_id)
         if appended is not None:
             history = history.unionByName(appended.select(*history.columns))
         inp = led.LedgerInputs(ready, snapshot, self.inputs.merchants, self.inputs.cashiers, self.inputs.sessions,
                                history)
         rows = self.write(led.ledger_rows(inp, led.ALL_KINDS, refresh_state=limiter),
                           f"{self.out}/out/batch-{batch_id}")
-        append_new(led.new_scan_events(rows).withColumn("scan_date", utc_date(F.col("created_at"))),
-                   f"{self.out}/scan_events", ["id"], ["scan_date"])
+        self.write(led.new_scan_events(rows), f"{self.out}/scan_events/batch-{batch_id}")
         self.write(led.closing_snapshot(snapshot, rows), self.state_path(batch_id, "customers"))
         idle = None if max_seen_us is None else max_seen_us - self.delay_us - HOUR_US
         state = led.refresh_limiter_state(limiter, rows)

@@ -205,14 +205,20 @@ class MicroBatchJob:
 
     def results(self, name: str = "out") -> DataFrame | None:
         """Everything decided so far: the committed rows of every micro-batch."""
-        paths = [p for p in (self._resolve(i, f"{self.out}/{name}/batch-{i}") for i in self._committed()) if p]
-        if not paths:
-            return None
-        df = self.spark.read.parquet(*paths)
-        if self.result_columns:
+        df = self.committed(name)
+        if df is not None and self.result_columns:
             df = df.select(*self.result_columns)
         return df
 
+    def committed(self, name: str, before: int | None = None) -> DataFrame | None:
+        """What the committed micro-batches (those before ``before``) wrote under ``name``."""
+        paths = []
+        for batch_id, marker in sorted(self._markers().items()):
+            if before is None or batch_id < before:
+                written = json.loads(_read_text(self.spark, f"{self.out}/meta/{marker}"))["paths"]
+                paths += [p for p in [written.get(f"{self.out}/{name}/batch-{batch_id}")] if p]
+        return self.spark.read.parquet(*paths) if paths else None
+
     # -- to implement ------------------------------------------------------
     def apply(self, ready: DataFrame, batch_id: int, prev_id: int | None, max_seen_us: int | None) -> None:
         raise NotImplementedError

@@ -10,6 +10,7 @@ import duckdb
 TABLES = [
     "merchants", "cashiers", "cashier_sessions", "cashier_logins", "customers", "customer_updates",
     "scan_events", "card_commands", "signups", "gateway_requests", "code_events", "erasure_requests",
+    "access_log", "admin_users",
 ]
 
 

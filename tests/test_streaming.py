@@ -30,7 +30,7 @@ def split_table(src_root: str, table: str, dest: str, parts: int, key: str) -> l
 
 
 def rows(df, cols):
-    return sorted(tuple(getattr(r, c) for c in cols) for r in df.collect())
+    return sorted((tuple(getattr(r, c) for c in cols) for r in df.collect()), key=repr)
 
 
 @pytest.fixture
@@ -77,8 +77,7 @@ def test_stream_gateway_equals_batch(spark, sf0001, parts_dir, tmp_path):
 
 def test_stream_codes_equal_batch(spark, sf0001, parts_dir, tmp_path):
     split_table(sf0001, "code_events", parts_dir, 3, "seq")
-    got = streaming.stream_verification_codes(spark, parts_dir, str(tmp_path / "s"), delay_s=10 ** 9, max_files=1,
-                                              static_root=sf0001)
+    got = streaming.stream_verification_codes(spark, parts_dir, str(tmp_path / "s"), max_files=1, static_root=sf0001)
     want = verification.verification_code_ledger(spark, sf0001, str(tmp_path / "b"))
     cols = ["seq", "kind", "reason", "customer_id"]
     assert rows(got, cols) == rows(want, cols)
@@ -93,6 +92,24 @@ def test_stream_ledger_equals_batch(spark, sf0001, parts_dir, tmp_path):
     assert rows(got, cols) == rows(want, cols)
 
 
+def test_stream_ledger_goes_on_after_a_finished_run(spark, sf0001, parts_dir, tmp_path):
+    last = split_table(sf0001, "card_commands", parts_dir, 2, "seq")[0]
+    held = str(tmp_path / "held.parquet")
+    os.rename(last, held)
+    out = str(tmp_path / "s")
+    streaming.stream_card_ledger(spark, parts_dir, out, delay_s=10 ** 9, static_root=sf0001)
+    os.rename(held, last)
+    got = streaming.stream_card_ledger(spark, parts_dir, out, delay_s=10 ** 9, static_root=sf0001)
+    cols = ["seq", "kind", "reason", "customer_id", "stamps", "lifetime_stamps"]
+    assert rows(got, cols) == rows(ledger.card_ledger(spark, sf0001, str(tmp_path / "b")), cols)
+
+
+def test_stream_daily_activity_keeps_null_groups(spark, data_dir, tmp_path):
+    got = streaming.stream_daily_activity(spark, f"{data_dir}/odd", str(tmp_path / "s"), delay_s=10 ** 9)
+    cols = ["merchant_id", "scan_date", "action", "event_count", "unique_customers"]
+    assert rows(got, cols) == rows(reporting.daily_activity(spark, f"{data_dir}/odd"), cols)
+
+
 def test_late_rows_are_dropped(spark, sf0001, tmp_path):
     # The second file holds a request a day older than everything in the first.
     import pyarrow as pa
