@@ -132,17 +132,21 @@ def runs(df: DataFrame, key: str, gap_us: int, strict: bool = True) -> DataFrame
 
     A gap of at least ``gap_us`` when ``strict`` is false. Adds ``_fold``
     (key and run number, the fold key) and ``_single`` (the row is alone in
-    its run), from one window over the key.
+    its run). Rows within one slot of ``gap_us`` are never apart, so gaps are
+    found between slots: only a key's slots are put in order, not its rows,
+    however many it has. A row without a time is a run of its own.
     """
-    w = Window.partitionBy(key).orderBy("_t", "seq")
-    prev, nxt = F.lag("_t").over(w), F.lead("_t").over(w)
-    far = (lambda a, b: (a - b) > gap_us) if strict else (lambda a, b: (a - b) >= gap_us)
-    start = prev.isNull() | far(F.col("_t"), prev)
-    ends = nxt.isNull() | far(nxt, F.col("_t"))
-    run = F.sum(F.when(start, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return df.withColumn("_single", start & ends).withColumn("_run", run).withColumn(
-        "_fold", F.concat_ws("#", F.col(key), F.col("_run").cast("string")))
-
+    slotted = df.withColumn("_slot", F.col("_t") - F.pmod("_t", F.lit(gap_us)))
+    slots = slotted.filter(F.col("_slot").isNotNull()).groupBy(key, "_slot").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count("*").alias("_rows"))
+    w = Window.partitionBy(key).orderBy("_slot")
+    far = (lambda gap: gap > gap_us) if strict else (lambda gap: gap >= gap_us)
+    start = F.coalesce(far(F.col("_first") - F.lag("_last").over(w)), F.lit(True))
+    end = F.coalesce(far(F.lead("_first").over(w) - F.col("_last")), F.lit(True))
+    slots = slots.select(key, "_slot", (start & end & (F.col("_rows") == 1)).alias("_alone"), start.cast("int").alias("_start"))
+    slots = slots.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_start")
+    return slotted.join(slots, [key, "_slot"], "left").withColumn("_single", F.coalesce("_alone", F.lit(True))).withColumn(
+        "_fold", F.concat_ws("#", F.col(key), F.col("_run").cast("string"))).drop("_slot", "_alone")
 
 
 RATE_LIMIT_SCHEMA = T.StructType([

@@ -8,7 +8,7 @@ per partition ever reach the final sort.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
@@ -160,17 +160,21 @@ def dashboard_kpis(customers: DataFrame, scans: DataFrame, merchants: DataFrame,
 HISTOGRAM_BUCKETS = ("0 stamps", "1-3 stamps", "4-7 stamps", "Reward ready")
 
 
+def histogram_position(stamps: Column) -> Column:
+    """The 1-based bucket of a card; a card without a stamp count is in the second."""
+    return (
+        F.when(stamps == 0, F.lit(1))
+        .when((stamps <= 3) | stamps.isNull(), F.lit(2))
+        .when(stamps <= 7, F.lit(3))
+        .otherwise(F.lit(4))
+    )
+
+
 def progress_histogram(customers: DataFrame, period: str, as_of, tz: str = "UTC",
                        merchant_id: str | None = None) -> DataFrame:
     """Cards registered in a period, bucketed by current stamps (edges 0, 3, 7)."""
     cards = period_scope(customers.select("merchant_id", "stamps", "created_at"), period, as_of, tz, merchant_id)
-    s = F.col("stamps")
-    bucket = (
-        F.when(s == 0, F.lit(1))
-        .when((s <= 3) | s.isNull(), F.lit(2))
-        .when(s <= 7, F.lit(3))
-        .otherwise(F.lit(4))
-    )
+    bucket = histogram_position(F.col("stamps"))
     agg = cards.agg(*[F.count_if(bucket == i).alias(f"b{i}") for i in range(1, 5)], F.count("*").alias("total"))
     stacked = agg.select(
         "total",
@@ -187,6 +191,14 @@ def progress_histogram(customers: DataFrame, period: str, as_of, tz: str = "UTC"
     )
 
 
+def chart_axis(period: str, as_of, tz: str = "UTC") -> tuple[date, date, datetime]:
+    """First and last local day of the stamp chart, and the time from which stamps count."""
+    days = {"today": 1, "week": 7, "month": 30, "all": 30}[period]
+    bound = period_bound(period, as_of, tz) if period != "all" else as_datetime(as_of) - timedelta(hours=720)
+    end = as_datetime(as_of).astimezone(ZoneInfo(tz)).date()
+    return end - timedelta(days=days - 1), end, bound
+
+
 def daily_stamp_series(scans: DataFrame, period: str, as_of, tz: str = "UTC",
                        merchant_id: str | None = None) -> DataFrame:
     """Stamp events per local day over the chart axis, zero-filled, oldest first.
@@ -194,8 +206,7 @@ def daily_stamp_series(scans: DataFrame, period: str, as_of, tz: str = "UTC",
     The axis is the last 1, 7 or 30 local days ending on as_of's local date;
     ``all`` counts from as_of minus 720 hours.
     """
-    days = {"today": 1, "week": 7, "month": 30, "all": 30}[period]
-    bound = period_bound(period, as_of, tz) if period != "all" else as_datetime(as_of) - timedelta(hours=720)
+    start, end, bound = chart_axis(period, as_of, tz)
     rows = scans.select("id", "merchant_id", "action", "created_at").filter(
         (F.col("action") == ADD_STAMP) & (F.col("created_at") >= F.lit(bound))
     )
@@ -206,8 +217,6 @@ def daily_stamp_series(scans: DataFrame, period: str, as_of, tz: str = "UTC",
         .groupBy(local_date(F.col("created_at"), tz).alias("day"))
         .agg(F.count("*").alias("stamp_count"))
     )
-    end = as_datetime(as_of).astimezone(ZoneInfo(tz)).date()
-    start = end - timedelta(days=days - 1)
     axis = scans.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
     )
@@ -261,16 +270,21 @@ def recent_scans(scans: DataFrame, customers: DataFrame, period: str, as_of, tz:
         .filter(F.col("rank") <= k)
         .dropDuplicates(["id"])
     )
+    return with_scan_labels(top, customers).select(
+        F.col("rank").cast("int"), "id", "name", "label",
+        month_day_time_label(F.col("created_at"), tz).alias("when"), "created_at",
+    )
+
+
+def with_scan_labels(scans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the card holder's ``name`` and the action's ``label`` to scans."""
     names = customers.select(F.col("id").alias("_cid"), F.col("name").alias("_name"))
-    joined = top.join(names, top["customer_id"] == names["_cid"], "left")
     name = F.when(F.col("_name").isNull() | (F.col("_name") == ""), F.lit("Unknown")).otherwise(F.col("_name"))
     label = F.when(
         F.col("action") == ADD_STAMP, F.concat(F.lit("+"), F.coalesce(F.col("stamps_delta").cast("string"), F.lit("null")), F.lit(" stamp"))
     ).otherwise(F.lit("\U0001f381 Reward"))
-    return joined.select(
-        F.col("rank").cast("int"), "id", name.alias("name"), label.alias("label"),
-        month_day_time_label(F.col("created_at"), tz).alias("when"), "created_at",
-    )
+    joined = scans.join(names, scans["customer_id"] == names["_cid"], "left")
+    return joined.withColumn("name", name).withColumn("label", label).drop("_cid", "_name")
 
 
 def last_stamp_at(scans: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stampwise.operators import dashboards
 from stampwise.operators import reporting as op
 from stampwise.plans.common import DEFAULT_PERIOD, DEFAULT_TZ, resolve_as_of
 from stampwise.sources.tables import scan_table
@@ -73,3 +74,13 @@ def recent_scans(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD, a
 
 def last_stamp_at(spark: SparkSession, root: str) -> DataFrame:
     return op.last_stamp_at(scan_table(spark, root, "scan_events", ["id", "customer_id", "action", "created_at"]))
+
+
+def shop_dashboards(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD, as_of=None,
+                    tz: str = DEFAULT_TZ) -> DataFrame:
+    """The whole dashboard for every choice of the shop selector, one row each."""
+    as_of = resolve_as_of(spark, root, as_of)
+    return dashboards.shop_dashboards(
+        scan_table(spark, root, "merchants", ["id", "active", "total_stamps"]), scan_table(spark, root, "customers"),
+        scan_table(spark, root, "scan_events"), period, as_of, tz,
+    )

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from stampwise.operators import gateway as op
 from stampwise.plans import gateway
@@ -77,3 +78,26 @@ def test_stateless_jobs_match_duckdb(spark, data_dir, name):
     from tests.oracle import assert_same
     root = f"{data_dir}/sf0.01"
     assert_same(getattr(gateway, name)(spark, root), root, getattr(gateway_sql, name.upper() + "_SQL"))
+
+
+def test_flooding_address_is_ordered_by_slots(spark):
+    # One address sends every second request, with pauses of over a minute now and then; the others send a few each.
+    step = lambda i: i * 7 + (i // 50) * 61
+    rows = [(i, "flood" if i % 2 else f"other-{i % 40}", step(i)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "seq long, ip_hash string, sec long").selectExpr("seq", "timestamp_seconds(sec) AS ts", "ip_hash")
+    verdicts = op.rate_limit(df, "ip_hash", 3, 60)
+    windows, want = {}, {}
+    for seq, key, t in rows:
+        start, count = windows.get(key, (None, 0))
+        if start is None or t > start + 60:
+            start, count = t, 0
+        want[seq] = count < 3
+        windows[key] = (start, count + want[seq])
+    assert {r.seq: r.allowed for r in verdicts.collect()} == want
+    keyed = df.select("seq", F.unix_micros("ts").alias("_t"), F.col("ip_hash").alias("key"))
+    found = op.runs(keyed, "key", 60_000_000)
+    assert found.filter("key = 'flood'").select("_fold").distinct().count() == 4000 // 50
+    # The ordered window sees one row for each slot of an address.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    window = next(line for line in plan.splitlines() if "Window [" in line)
+    assert "_slot" in window and "seq" not in window
