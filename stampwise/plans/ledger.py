@@ -57,24 +57,24 @@ def apply_stamps(spark: SparkSession, root: str, out: str | None = None, rules:
     return op.apply_stamps_result(rows)
 
 
-def redeem_by_id(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    rows, _ = replay(spark, root, ("redeem_id",), out, "redeem_by_id")
+def redeem_by_id(spark: SparkSession, root: str, out: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    rows, _ = replay(spark, root, ("redeem_id",), out, "redeem_by_id", rules)
     return op.redeem_by_id_result(rows)
 
 
-def redeem_by_token(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def redeem_by_token(spark: SparkSession, root: str, out: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replay token-addressed redemptions alone: no grace on expiry, 10-second double-redeem guard."""
-    rows, _ = replay(spark, root, ("redeem_token",), out, "redeem_by_token")
+    rows, _ = replay(spark, root, ("redeem_token",), out, "redeem_by_token", rules)
     return op.redeem_by_id_result(rows)
 
 
-def rotate_tokens(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    rows, _ = replay(spark, root, ("refresh",), out, "rotate_tokens")
+def rotate_tokens(spark: SparkSession, root: str, out: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    rows, _ = replay(spark, root, ("refresh",), out, "rotate_tokens", rules)
     return op.rotate_tokens_result(rows)
 
 
-def log_token_reuse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    _, out = replay(spark, root, op.ALL_KINDS, out, "card_ledger")
+def log_token_reuse(spark: SparkSession, root: str, out: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    _, out = replay(spark, root, op.ALL_KINDS, out, "card_ledger", rules)
     return spark.read.parquet(f"{out}/abuse_log")
 
 

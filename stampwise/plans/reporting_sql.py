@@ -99,3 +99,13 @@ SELECT id, name, stamps, lifetime_stamps, CAST(target AS INTEGER) AS target,
        strftime(created_at AT TIME ZONE 'UTC', '%b %-d') AS joined
 FROM c
 """
+
+RECENT_SCANS_SQL = f"""
+WITH s AS (SELECT DISTINCT id, customer_id, action, stamps_delta, created_at FROM scan_events
+           WHERE created_at AT TIME ZONE 'UTC' >= {MONTH_START}),
+top AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, id) AS rank FROM s QUALIFY rank <= 12)
+SELECT CAST(rank AS INTEGER) AS rank, top.id, coalesce(nullif(c.name, ''), 'Unknown') AS name,
+       CASE WHEN action = 'add_stamp' THEN '+' || coalesce(CAST(stamps_delta AS VARCHAR), 'null') || ' stamp' ELSE '🎁 Reward' END AS label,
+       strftime(top.created_at AT TIME ZONE 'UTC', '%b %-d %I:%M %p') AS "when", top.created_at
+FROM top LEFT JOIN (SELECT DISTINCT id, name FROM customers) c ON top.customer_id = c.id
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("progress_histogram", reporting_sql.PROGRESS_HISTOGRAM_SQL),
     ("daily_stamp_series", reporting_sql.DAILY_STAMP_SERIES_SQL),
     ("newest_customers", reporting_sql.NEWEST_CUSTOMERS_SQL),
+    ("recent_scans", reporting_sql.RECENT_SCANS_SQL),
     ("last_stamp_at", reporting_sql.LAST_STAMP_AT_SQL),
 ]
 
