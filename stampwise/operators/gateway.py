@@ -293,7 +293,8 @@ def gateway_fold(requests: DataFrame, rules: Rules = DEFAULT_RULES, state: DataF
     through the limiter fold, keyed by (address hash, run). ``state``
     (ip_hash, key_text, start_us, count) restores earlier windows.
     """
-    rows = classified_requests(requests, rules)
+    # Bodies are parsed and addresses hashed once; every branch below reads the written result.
+    rows = classified_requests(requests, rules).checkpoint()
     stateless = F.when(F.col("method") == "OPTIONS", F.lit("preflight")).when(
         ~F.col("allowed_origin"), F.lit("forbidden")
     )
