@@ -1,8 +1,8 @@
 """Find test items, also edited ones, inside training documents.
 
-Every run of words that a copied item keeps contains one of the item's rare word triples. These seeds lead to the places
-where a copy may lie; Smith-Waterman alignment of the item with the words around a place then tells how much of the
-item is there.
+A copy that keeps enough of an item also keeps a certain number of its neighbouring words as neighbours, close together.
+Counting these word pairs therefore leads to every place where a copy may lie; Smith-Waterman alignment of the item with
+the words around a place then tells how much of the item is there.
 """
 
 from __future__ import annotations
@@ -20,70 +20,83 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 WORD = re.compile(r"\w+")
-SEED_WORDS = 3
-#: Of so many neighbouring triples, the rarest one becomes a seed.
-SPREAD = 4
+#: Shorter items match nothing.
+SHORTEST_ITEM = 3
+#: The counts in ``Items`` follow from these costs.
 GAP = MISMATCH = 0.5
-PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def _grams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the triples whose words are all known (ids from 1)."""
-    if len(ids) < SEED_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    n = len(ids) - SEED_WORDS + 1
-    known = ids > 0
-    whole = known[:n].copy()
-    for k in range(1, SEED_WORDS):
-        whole &= known[k : k + n]
-    places = np.flatnonzero(whole)
-    codes = np.zeros(len(places), np.uint64)
-    for k in range(SEED_WORDS):
-        codes = (codes ^ (codes >> np.uint64(29))) * PRIME + ids[places + k].view(np.uint64)
-    return places, codes
-
-
 @dataclass
 class Items:
-    """A block of test items: their words as numbers, and where each seed stands."""
+    """A block of test items: their words as numbers, and which items have a pair of neighbouring words.
+
+    Say an alignment reaches a share ``least`` of an item of ``n`` words. Between two equal words that follow each other,
+    it either goes on in both texts with at most one word added (a kept pair), or adds two words or more for a cost of at
+    least 1, or leaves out words of the item for at least 0.5 each. So at least ``n * (4 * least - 1) / 3 - 1`` pairs are
+    kept, and all lie within ``n * (3 - 2 * least)`` words.
+    """
 
     names: list
     vocabulary: dict[str, int]
     ids: list[np.ndarray]
-    codes: np.ndarray  # sorted, with the item and place of each
+    codes: np.ndarray  # of the pairs, sorted
+    first: np.ndarray  # where the items of each pair begin in ``item``
     item: np.ndarray
-    place: np.ndarray
+    pairs: np.ndarray  # that a copy of each item keeps at least
+    reach: np.ndarray  # words that it covers at most
 
     @classmethod
-    def of(cls, rows: list[tuple[object, str | None]]) -> Items:
+    def of(cls, rows: list[tuple[object, str | None]], least: float) -> Items:
         vocabulary: dict[str, int] = {}
         ids = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in _words(text)], np.int64) for _, text in rows]
-        grams = [_grams(x) for x in ids]
-        codes = np.concatenate([np.empty(0, np.uint64), *(c for _, c in grams)])
+        own = [np.unique(_pairs(x, 1, len(vocabulary))[1]) if len(x) >= SHORTEST_ITEM else np.empty(0, np.int64) for x in ids]
+        codes, item = np.concatenate([np.empty(0, np.int64), *own]), np.repeat(np.arange(len(ids)), [len(x) for x in own])
         order = np.argsort(codes, kind="stable")
-        item = np.repeat(np.arange(len(ids)), [len(c) for _, c in grams])
-        place = np.concatenate([np.empty(0, np.int64), *(p for p, _ in grams)])
-        return cls([name for name, _ in rows], vocabulary, ids, codes[order], item[order], place[order])
+        codes, first = np.unique(codes[order], return_index=True)
+        sizes = np.array([len(x) for x in ids])
+        pairs = np.ceil(sizes * (4 * least - 1) / 3 - 1 - 1e-9).astype(np.int64)
+        reach = np.ceil(sizes * (3 - 2 * least)).astype(np.int64)
+        return cls([name for name, _ in rows], vocabulary, ids, codes, np.append(first, len(item)), item[order], pairs, reach)
 
     def numbered(self, text: str | None) -> np.ndarray:
         words = _words(text)
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
 
-    def seeds(self, counts: dict[int, int]) -> Items:
-        """Keep the rarest triple of every ``SPREAD`` neighbours, by its count in the corpus."""
-        rarity = np.array([counts.get(c, 0) for c in self.codes.view(np.int64).tolist()], np.int64)
-        chosen = np.zeros(len(self.codes), bool)
-        order = np.lexsort([self.place, self.item])
-        for group in np.split(order, np.flatnonzero(np.diff(self.item[order])) + 1):
-            for start in range(max(1, len(group) - SPREAD + 1)):
-                near = group[start : start + SPREAD]
-                if len(near):
-                    chosen[near[rarity[near].argmin()]] = True
-        return Items(self.names, self.vocabulary, self.ids, self.codes[chosen], self.item[chosen], self.place[chosen])
+    def places(self, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, start and end of every part of a text that may hold a copy."""
+        for k in np.flatnonzero(self.pairs < 1):  # a copy may keep no pair
+            if len(self.ids[k]) >= SHORTEST_ITEM:
+                yield int(k), 0, len(ids)
+        if not len(self.codes):
+            return
+        place, codes = map(np.concatenate, zip(*(_pairs(ids, step, len(self.vocabulary)) for step in (1, 2))))
+        at = np.searchsorted(self.codes, codes)
+        same = np.take(self.codes, at, mode="clip") == codes
+        place, at = place[same], at[same]
+        first, n = self.first[at], self.first[at + 1] - self.first[at]
+        far = len(ids) + int(self.reach.max()) + 1
+        # By item and place; the places of two items are further apart than any reach.
+        hits = np.sort(self.item[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())] * far + np.repeat(place, n))
+        item = hits // far
+        last = np.arange(len(hits)) + np.maximum(self.pairs[item], 1) - 1
+        dense = np.take(hits, last, mode="clip") - hits <= self.reach[item]
+        dense &= last < len(hits)
+        hits, item = hits[dense], item[dense]
+        if len(hits):
+            cuts = np.flatnonzero(np.diff(hits) > self.reach[item[1:]]) + 1
+            for begin, end in zip([0, *cuts], [*cuts, len(hits)]):
+                k = int(item[begin])
+                yield k, max(0, int(hits[begin] % far - self.reach[k])), int(hits[end - 1] % far + self.reach[k])
+
+
+def _pairs(ids: np.ndarray, step: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and codes of the pairs of known words (ids from 1 to ``most``) that stand ``step`` words apart."""
+    places = np.flatnonzero((ids[:-step] > 0) & (ids[step:] > 0))
+    return places, ids[places] * (most + 1) + ids[places + step]
 
 
 def alignment(item: np.ndarray, words: np.ndarray) -> float:
@@ -105,21 +118,9 @@ def alignment(item: np.ndarray, words: np.ndarray) -> float:
 def _found(items: Items, text: str | None, least: float) -> dict[int, float]:
     """The items that a text holds, with their scores."""
     ids = items.numbered(text)
-    places, codes = _grams(ids)
-    first, last = np.searchsorted(items.codes, codes, "left"), np.searchsorted(items.codes, codes, "right")
-    n = last - first
-    if not n.any():
-        return {}
-    hits = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-    item, start = items.item[hits], np.repeat(places, n) - items.place[hits]
-    order = np.lexsort([start, item])
-    item, start = item[order], start[order]
-    lengths = np.array([len(x) for x in items.ids])[item]
-    cuts = np.flatnonzero((np.diff(item) != 0) | (np.diff(start) > lengths[1:])) + 1
     found: dict[int, float] = {}
-    for begin, end in zip([0, *cuts], [*cuts, len(item)]):
-        k, slack = int(item[begin]), len(items.ids[item[begin]]) // 2
-        near = ids[max(0, start[begin] - slack) : start[end - 1] + len(items.ids[k]) + slack]
+    for k, start, end in items.places(ids):
+        near = ids[start:end]
         if np.isin(items.ids[k], near).mean() >= least:  # else no alignment can reach it
             found[k] = max(found.get(k, 0.0), alignment(items.ids[k], near))
     return {k: score for k, score in found.items() if score >= least}
@@ -128,41 +129,25 @@ def _found(items: Items, text: str | None, least: float) -> dict[int, float]:
 def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, block_items: int = 20_000) -> DataFrame:
     """``doc_id``, ``item_id`` and ``score`` for each test item whose alignment with a document reaches ``least``.
 
-    ``score`` is 1 for a full copy; case and punctuation don't count. Every whole text is searched, in two passes: one
-    counts the items' word triples in the corpus, the other searches for the rare ones. The items are sent to all tasks
-    in blocks of ``block_items``, with two passes for each. Null and empty texts, and items of fewer than three words,
-    match nothing; repeated rows give repeated results.
+    ``score`` is 1 for a full copy; case and punctuation don't count. Every whole text is searched. The items
+    are sent to all tasks in blocks of ``block_items``, with one pass over the texts for each. Null and empty texts, and
+    items of fewer than three words, match nothing; repeated rows give repeated results.
     """
     docs = docs.select("doc_id", "text")
     rows = benchmark.select("item_id", "text").toLocalIterator()
     schema = StructType([docs.schema["doc_id"], benchmark.schema["item_id"], StructField("score", DoubleType())])
     found = []
     while block := [tuple(row) for row in islice(rows, block_items)]:
-        found.append(_search(docs, Items.of(block), least, schema))
+        found.append(_search(docs, Items.of(block, least), least, schema))
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def _search(docs: DataFrame, items: Items, least: float, schema: StructType) -> DataFrame:
-    send = docs.sparkSession.sparkContext.broadcast
-    known = send(items)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = np.unique(known.value.codes)
-        total = np.zeros(len(codes) + 1, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                _, found = _grams(known.value.numbered(text.as_py()))
-                at = np.searchsorted(codes, found)
-                total += np.bincount(at[np.take(codes, at, mode="clip") == found], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(codes[seen].view(np.int64)), pa.array(total[seen])], ["code", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n")) if len(items.codes) else None
-    seeds = send(items.seeds(dict(map(tuple, counted.collect())) if counted else {}))
+    known = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, seeds.value.names[k], score) for row, text in enumerate(batch.column(1)) for k, score in _found(seeds.value, text.as_py(), least).items()]
+            found = [(row, known.value.names[k], score) for row, text in enumerate(batch.column(1)) for k, score in _found(known.value, text.as_py(), least).items()]
             if found:
                 row, name, score = zip(*found)
                 yield pa.record_batch([batch.column(0).take(pa.array(row)), pa.array(name), pa.array(score)], ["doc_id", "item_id", "score"])

@@ -136,6 +136,19 @@ def test_copied_and_edited_items_are_found(spark, prose):
     assert find_items(docs, benchmark.limit(0)).count() == 0 and find_items(docs.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("every, keep", [(6, False), (5, False), (4, False), (3, False), (2, True), (1, True)])
+def test_items_with_regular_edits_are_found(spark, prose, every, keep):
+    """One word in ``every`` is replaced, or followed by a new one; no text holds an unedited copy."""
+    items = [t.split()[:36] for t in prose[:12]]
+    edit = lambda i, word: [word] if i % every else [word, "new"] if keep else ["new"]
+    texts = [" ".join([prose[20 + k], *(w for i, word in enumerate(words, 1) for w in edit(i, word)), prose[21 + k]]) for k, words in enumerate(items)]
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in find_items(docs_of(spark, texts), benchmark).collect()}
+    scores = {(i, k): plain_alignment(words, text.split()) for k, words in enumerate(items) for i, text in enumerate(texts)}
+    assert found == pytest.approx({key: score for key, score in scores.items() if score >= 0.5})
+    assert {(k, k) for k in range(12)} <= found.keys()
+
+
 def test_targets_share_everything_within_the_limit(spark):
     sizes = {"a": 10, "b": 1000, "c": 500, None: 90, "d": 0}
     sources = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
