@@ -136,17 +136,17 @@ class PieceModel:
 
 
 def fit(labelled: DataFrame, pieces: list[str], max_docs: int = 250, steps: int = 3) -> PieceModel | None:
-    """Learn from ``text`` and ``lang``, without nulls: at most ``max_docs`` documents of each language, chosen by hash.
+    """Learn from ``text`` and ``lang``, without nulls: at most ``max_docs`` different texts of each language, chosen by hash.
 
     Returns nothing if there are no documents. The languages and their sampled texts must fit the driver's memory.
     """
     languages = sorted(row[0] for row in labelled.select("lang").distinct().collect())
     order = F.xxhash64("text")
-    total = dict(map(tuple, labelled.groupBy("lang").count().collect()))
+    total = dict(map(tuple, labelled.groupBy("lang").agg(F.approx_count_distinct(order)).collect()))
     share = F.lit(0.0)
     for lang in languages:
-        share = F.when(F.col("lang") == lang, 2.0 * max_docs / total[lang]).otherwise(share)
-    likely = labelled.where(F.pmod(order, F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
+        share = F.when(F.col("lang") == lang, 2.0 * max_docs / max(1, total[lang])).otherwise(share)
+    likely = labelled.where(F.pmod(order, F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text").distinct()
     counts: dict[str, Counter] = {lang: Counter() for lang in languages}
     taken: Counter = Counter()
     for lang, text in likely.orderBy(order).toLocalIterator():

@@ -144,14 +144,14 @@ def train(x: np.ndarray, y: np.ndarray, recall: float = 0.95, epochs: int = 12,
 
 
 def labelled_findings(docs: DataFrame, label: Callable[[str, int, int], bool], most: int) -> DataFrame:
-    """``window`` and ``label`` of up to ``most`` candidates of each label, chosen by hash from all texts."""
+    """``window`` and ``label`` of up to ``most`` different windows of each label, chosen by hash from all texts."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(windows(t, s, e)[0].tobytes(), label(t, s, e)) for t in batch["text"] if t for s, e in candidates(t)]
             yield pd.DataFrame(rows, columns=["window", "label"])
 
-    found = docs.select("text").mapInPandas(run, "window binary, label boolean").withColumn("order", F.xxhash64("window"))
+    found = docs.select("text").mapInPandas(run, "window binary, label boolean").withColumn("order", F.xxhash64("window")).distinct()
     turn = F.row_number().over(Window.partitionBy("label").orderBy("order", "window"))
     return found.withColumn("turn", turn).where(F.col("turn") <= most).select("window", "label", "order")
 
@@ -163,7 +163,7 @@ def assigned(text: str, start: int, end: int) -> bool:
 
 
 def fit(docs: DataFrame, label: Callable[[str, int, int], bool] = assigned, most: int = 2000) -> Network | None:
-    """Train on up to ``most`` candidates of each label, which ``label`` gives by text, start and end."""
+    """Train on up to ``most`` different windows of each label, which ``label`` gives by text, start and end."""
     rows = labelled_findings(docs, label, most).collect()
     if not rows:
         return None
