@@ -12,9 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stampwise.llm.common import write_out
+
 #: The kinds of findings, in the order in which they are listed at one place.
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -151,9 +153,10 @@ def labelled_findings(docs: DataFrame, label: Callable[[str, int, int], bool], m
             rows = [(windows(t, s, e)[0].tobytes(), label(t, s, e)) for t in batch["text"] if t for s, e in candidates(t)]
             yield pd.DataFrame(rows, columns=["window", "label"])
 
-    found = docs.select("text").mapInPandas(run, "window binary, label boolean").withColumn("order", F.xxhash64("window")).distinct()
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("order", "window"))
-    return found.withColumn("turn", turn).where(F.col("turn") <= most).select("window", "label", "order")
+    found = docs.select("text").mapInPandas(run, "window binary, label boolean").withColumn("order", F.xxhash64("window"))
+    found = write_out(found, "labelled-windows").distinct()
+    first = [found.where(F.col("label") == value).orderBy("order", "window").limit(most) for value in (False, True)]
+    return first[0].unionByName(first[1])
 
 
 def assigned(text: str, start: int, end: int) -> bool:
