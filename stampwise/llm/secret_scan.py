@@ -1,7 +1,8 @@
 """Find credentials in text: fixed patterns, and a small character network for everything that looks alike.
 
-The patterns report what they match. Every other long run of letters, digits and signs with a digit in it is a candidate;
-a convolutional network reads it with the text around it and decides. The network learns from labelled findings.
+The patterns report what they match. Every other long run of letters, digits and signs is a candidate if it has a digit or
+stands beside an assignment sign, as a value does. A convolutional network reads all of it with the text around it and
+decides. The network learns from labelled findings.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-RUN = re.compile(r"[A-Za-z0-9+/_=.-]+")
+#: As long as the shortest value that the patterns take.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{12,}")
 DIGIT = re.compile(r"[0-9]")
-SHORTEST = 16
+LETTER = re.compile(r"[A-Za-z]")
 
 #: The network reads so many characters, this many of them before the candidate.
 WIDTH, BEFORE = 96, 32
@@ -44,22 +46,22 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Start and end of every run of at least 16 letters, digits and signs that has a digit."""
-    found, at = [], 0
-    while digit := DIGIT.search(text, at):
-        start = digit.start()
-        while start > at and RUN.match(text[start - 1]):
-            start -= 1
-        at = RUN.match(text, start).end()
-        if at - start >= SHORTEST:
-            found.append((start, at))
-    return found
+    """Start and end of every run of at least 12 letters, digits and signs that has a digit or is assigned to a name."""
+    return [m.span() for m in RUN.finditer(text) if DIGIT.search(m[0]) or LETTER.search(m[0]) and _has_sign(text, *m.span())]
+
+
+def _has_sign(text: str, start: int, end: int) -> bool:
+    """Whether an assignment sign stands in a run or before it, as far back as the network reads."""
+    return "=" in text[start:end] or text[max(0, start - BEFORE) : start].rstrip("\"' ").endswith((":", "="))
 
 
 def windows(text: str, start: int, end: int) -> list[np.ndarray]:
-    """What the network reads of a candidate; long ones take several windows. Letters of the candidate are marked."""
+    """What the network reads: the whole candidate and at least ``BEFORE`` characters on both sides, in windows.
+
+    Letters of the candidate are marked.
+    """
     out = []
-    for first in range(start - BEFORE, max(end - WIDTH + BEFORE, start - BEFORE + 1), WIDTH - BEFORE):
+    for first in range(start - BEFORE, end, WIDTH - BEFORE):
         codes = np.zeros(WIDTH, np.uint8)
         part = text[max(0, first) : first + WIDTH].encode("utf-32-le", "surrogatepass")
         shift = max(0, -first)
@@ -150,7 +152,7 @@ def labelled_findings(docs: DataFrame, label: Callable[[str, int, int], bool], m
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(windows(t, s, e)[0].tobytes(), label(t, s, e)) for t in batch["text"] if t for s, e in candidates(t)]
+            rows = [(w.tobytes(), label(t, s, e)) for t in batch["text"] if t for s, e in candidates(t) for w in windows(t, s, e)]
             yield pd.DataFrame(rows, columns=["window", "label"])
 
     found = docs.select("text").mapInPandas(run, "window binary, label boolean").withColumn("order", F.xxhash64("window"))
