@@ -23,7 +23,6 @@ UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 #: Longer runs of letters are scored in parts of this length.
 LONGEST_WORD = 48
-LONGEST_PIECE = 8
 #: Probability of a letter that no piece has.
 RARE = 1e-7
 #: Keeps the sums over a word's segmentations near 1; taken out again at the end.
@@ -43,7 +42,7 @@ def read_pieces(path: str) -> list[str]:
     """The pieces of a SentencePiece vocabulary that consist of letters, in lower case."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i).lower() for i in range(model.get_piece_size()))
-    return sorted({p for p in pieces if len(p) <= LONGEST_PIECE and (p.lstrip("▁").isalpha() or p == "▁")})
+    return sorted({p for p in pieces if p.lstrip("▁").isalpha() or p == "▁"})
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +60,7 @@ class PieceModel:
     languages: list[str]
     hashes: np.ndarray
     chances: np.ndarray
+    longest: int  # letters of a piece
 
     @classmethod
     def even(cls, pieces: list[str], languages: list[str]) -> PieceModel:
@@ -70,12 +70,12 @@ class PieceModel:
             hashes = np.where(k < lengths, hashes * BASE + letters[:, k], hashes)
         chances = np.full((len(pieces) + 1, len(languages)), 1 / max(1, len(pieces)))
         chances[-1] = 0
-        return cls(languages, np.sort(hashes), chances)
+        return cls(languages, np.sort(hashes), chances, int(lengths.max(initial=1)))
 
     def _pieces(self, letters: np.ndarray) -> list[np.ndarray]:
         """For each piece length, the piece that starts at each letter of each word, or the last row."""
         found, hashes = [], np.zeros_like(letters)
-        for size in range(1, min(LONGEST_PIECE, letters.shape[1]) + 1):
+        for size in range(1, min(self.longest, letters.shape[1]) + 1):
             hashes = hashes[:, : letters.shape[1] - size + 1] * BASE + letters[:, size - 1 :]
             at = np.searchsorted(self.hashes, hashes)
             found.append(np.where(np.take(self.hashes, at, mode="clip") == hashes, at, len(self.hashes)))
@@ -111,7 +111,7 @@ class PieceModel:
         expected = np.zeros_like(self.chances)
         for lang, group in counts.groupby("lang"):
             k = self.languages.index(lang)
-            own = PieceModel([lang], self.hashes, self.chances[:, [k]])
+            own = PieceModel([lang], self.hashes, self.chances[:, [k]], self.longest)
             by_size = group.assign(size=group["word"].str.len())
             for size, same in by_size.groupby("size"):
                 letters, _ = _codes(list(same["word"]))
@@ -132,7 +132,7 @@ class PieceModel:
                         np.add.at(expected[:, k], piece, share * same["n"].to_numpy())
         expected[-1] = 0
         expected[:-1] += 0.01
-        return PieceModel(self.languages, self.hashes, expected / expected.sum(axis=0))
+        return PieceModel(self.languages, self.hashes, expected / expected.sum(axis=0), self.longest)
 
 
 def fit(labelled: DataFrame, pieces: list[str], max_docs: int = 250, steps: int = 3) -> PieceModel | None:
