@@ -7,7 +7,7 @@ records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stampwise.llm.common import write_out
@@ -18,6 +18,8 @@ RANGE_BYTES = 1 << 16
 ARCHIVE_BITS = 24
 STEPS = (ARCHIVE_BITS, 12, 28)
 PAGES_PER_ARCHIVE = 1000
+#: Records of one id are dealt out by their hash.
+PARTS_PER_ID = 1024
 KEY = ["archive", "offset", "record_id"]
 
 
@@ -35,9 +37,17 @@ def warc_records(pages: DataFrame) -> DataFrame:
     )
     archive = F.coalesce(F.floor(F.col("page_id") / PAGES_PER_ARCHIVE), F.lit(-1))
     records = pages.select(archive.alias("archive"), F.col("page_id").alias("record_id"), F.concat(head, html, F.lit("\r\n\r\n")).alias("record"))
-    before = Window.partitionBy("archive").orderBy("record_id", "record").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0))
-    return records.select("archive", offset.alias("offset"), "record_id", "record")
+    # Null and repeated ids can hold much of the data, so only the sizes of an archive's parts are summed in one place.
+    part = ["archive", "id", "part"]
+    records = records.withColumns({"id": F.coalesce("record_id", F.lit(0)), "part": F.pmod(F.xxhash64("record"), F.lit(PARTS_PER_ID))})
+    sizes = records.groupBy(*part).agg(F.sum(F.octet_length("record")).alias("size"))
+    starts = sizes.select(*part, _before(F.col("size"), Window.partitionBy("archive").orderBy("id", "part")).alias("start"))
+    offset = F.col("start") + _before(F.octet_length("record"), Window.partitionBy(*part).orderBy("record"))
+    return records.join(starts, part).select("archive", offset.alias("offset"), "record_id", "record")
+
+
+def _before(size: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
