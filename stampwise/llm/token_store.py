@@ -12,6 +12,7 @@ fetch any range of ids with the trailer, the indexes and the blocks that it touc
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from array import array
@@ -36,10 +37,12 @@ from stampwise.llm.common import write_out
 #: The last bytes of a shard, by whether its planes are made of bits.
 MAGIC = {False: b"TOKBYTES", True: b"TOKBITPL"}
 TRAILER = struct.Struct("<QQ8s")
-#: Words whose ids a worker remembers, about 30 MB.
-REMEMBERED = 200_000
+#: Words whose ids a worker remembers, up to 100 MB.
+REMEMBERED = 500_000
 #: Documents that are handed to Spark at once.
 DOCUMENTS = 500
+#: A line feed without other white space beside it.
+LONE_LINE_FEED = re.compile(r"(?<=\S)\n(?=\S)")
 
 
 class _Spaced(Exception):
@@ -63,18 +66,18 @@ class _Words(dict):
         self.owner, self.lead, self.most = owner, lead, most
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Spaced
         owner = self.owner
         if word.isalpha():
             # Letters with the space before them are one unit for the vocabulary, so the whole pipeline isn't needed.
             found = array("I", [token.id for token in owner.model.tokenize((self.lead + word).translate(owner.alphabet))]).tobytes()
         elif (letters := word.rstrip(punctuation)).isalpha():
             return self[letters] + owner.signs(word[len(letters) :])  # the signs are a unit, too
+        elif not word or word[0].isspace() or word[-1].isspace():
+            raise _Spaced
         else:
-            line, _, rest = word.partition("\n")
-            if rest and not line[-1:].isspace() and not rest[0].isspace() and line:
-                return self[line] + owner.line_feed + owner.first[rest]
+            line, *rest = LONE_LINE_FEED.split(word)
+            if rest:
+                return owner.line_feed.join([self[line], *map(owner.first.__getitem__, rest)])
             found = owner.encode(self.lead + word)
         if len(self) < self.most:
             self[word] = found
