@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from stampwise.session import new_output_path
@@ -20,3 +23,15 @@ def write_out(df: DataFrame, name: str) -> DataFrame:
     path = new_output_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words between single spaces in a batch of texts, so that each needs to be looked at only once.
+
+    Returns the words, the number of the word at each place, and the place where each text begins (and the last one
+    ends). Every text has at least one word, which may be empty.
+    """
+    parts = pc.split_pattern(texts, " ")
+    coded = parts.flatten().dictionary_encode()
+    starts = parts.offsets.to_numpy()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), starts - starts[0]

@@ -11,12 +11,17 @@ last to all of the chunk before, which then grows by its own length.
 from __future__ import annotations
 
 from functools import lru_cache
+from string import ascii_letters, punctuation
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
+from stampwise.llm.common import split_words
+
 #: Words whose number of tokens a worker remembers, about 30 MB.
 REMEMBERED = 300_000
 
@@ -25,10 +30,19 @@ class _Words(dict):
     """The number of tokens of words that stand alone."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.letters = str.maketrans({letter: normal(letter) for letter in ascii_letters})
 
     def __missing__(self, word: str) -> int:
-        found = len(self.tokenizer.encode(word, add_special_tokens=False))
+        letters = word.rstrip(punctuation)
+        if not (letters.isascii() and letters.isalpha()):
+            found = len(self.tokenizer.encode(word, add_special_tokens=False))
+        elif letters == word:
+            # Letters are one unit for the vocabulary, so the whole pipeline isn't needed.
+            found = len(self.model.tokenize(word.translate(self.letters)))
+        else:
+            return self[letters] + self[word[len(letters) :]]  # the signs are a unit, too
         if len(self) < REMEMBERED:
             self[word] = found
         return found
@@ -37,7 +51,7 @@ class _Words(dict):
 class TokenCounter:
     """Counts the tokens of texts with a vocabulary of the tokenizers library, without special tokens around them."""
 
-    def __init__(self, definition: str, chunk_chars: int = 1 << 15, overlap_chars: int = 256):
+    def __init__(self, definition: str, chunk_chars: int = 1 << 16, overlap_chars: int = 256):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -46,15 +60,21 @@ class TokenCounter:
         split = self.tokenizer.pre_tokenizer
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.splits = split is not None
-        self.drops_spaces = self.splits and [part for part, _ in split.pre_tokenize_str("a b\nc")] == ["a", "b", "c"]
+        self.drops_spaces = self.splits and [part for part, _ in split.pre_tokenize_str("ab,. c\nd")] == ["ab", ",.", "c", "d"]
         self.drops_spaces &= not any(set(" \n") & set(token.content) or token.lstrip or token.rstrip for token in added)
 
-    def count(self, text: str) -> int:
-        if len(text) > self.chunk and self.splits:
-            return self.count_in_chunks(text)
-        if self.drops_spaces:
-            return sum(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
-        return len(self.encode(text))
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text of a batch without nulls."""
+        huge = pc.greater(pc.utf8_length(texts), self.chunk).to_numpy(zero_copy_only=False) & self.splits
+        counts = np.zeros(len(texts), np.int64)
+        if self.drops_spaces and not huge.all():
+            words, places, starts = split_words(pc.replace_substring(texts.filter(~huge), "\n", " "))
+            tokens = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+            counts[~huge] = np.add.reduceat(tokens[places], starts[:-1])
+        else:
+            counts[~huge] = [len(self.encode(text.as_py())) for text in texts.filter(~huge)]
+        counts[huge] = [self.count_in_chunks(text.as_py()) for text in texts.filter(huge)]
+        return counts
 
     def encode(self, text: str) -> Encoding:
         return self.tokenizer.encode(text, add_special_tokens=False)
@@ -115,7 +135,7 @@ def _counter(definition: str, chunk_chars: int, overlap_chars: int) -> TokenCoun
     return TokenCounter(definition, chunk_chars, overlap_chars)
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, chunk_chars: int = 1 << 15, overlap_chars: int = 256) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, chunk_chars: int = 1 << 16, overlap_chars: int = 256) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row of ``docs`` (columns ``doc_id`` and ``text``).
 
     ``tokenizer`` is the path of a vocabulary for the tokenizers library. Special strings inside a text count as the
@@ -127,8 +147,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_chars: int = 1 << 15, ov
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        counter = _counter(definition.value, chunk_chars, overlap_chars)
-        return pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
+        return pa.array(_counter(definition.value, chunk_chars, overlap_chars).count(texts))
 
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), n_tokens(text).alias("n_tokens"))

@@ -18,7 +18,7 @@ import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 from string import punctuation
 
 import numpy as np
@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stampwise.llm.common import write_out
+from stampwise.llm.common import split_words, write_out
 
 #: The last bytes of a shard, by whether its planes are made of bits.
 MAGIC = {False: b"TOKBYTES", True: b"TOKBITPL"}
@@ -100,13 +100,27 @@ class WordIds:
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of a whole text. One with other white space beside a space is encoded in one piece."""
-        first, *words = text.split(" ")
-        try:
-            return np.frombuffer(self.first[first] + b"".join(map(self.later.__getitem__, words)), "<u4")
-        except _Spaced:
-            return np.frombuffer(self.encode(text), "<u4")
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each whole text of a batch without nulls.
+
+        Every different word is looked up once. A text with other white space beside a space is encoded in one piece.
+        """
+        words, places, starts = split_words(texts)
+        found, spaced = [b""] * len(words), set()
+        for number, word in enumerate(words):
+            try:
+                found[number] = self.later[word]
+            except _Spaced:
+                spaced.add(number)
+        for text, (start, end) in enumerate(pairwise(starts.tolist())):
+            first, *rest = places[start:end].tolist()
+            try:
+                if spaced and not spaced.isdisjoint(rest):
+                    raise _Spaced
+                ids = self.first[words[first]] + b"".join(map(found.__getitem__, rest))
+            except _Spaced:
+                ids = self.encode(texts[text].as_py())
+            yield np.frombuffer(ids, "<u4")
 
 
 @lru_cache(1)
@@ -238,8 +252,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
                 files.create_dir(at.rpartition("/")[0])
                 writer = ShardWriter(files.open_output_stream(at), block_ids, bits)
             ids.append(batch.column(0))
-            for text in batch.column(1):
-                writer.add(np.append(words.ids(text.as_py() or ""), np.uint32(end_id)))
+            for own in words.ids(batch.column(1).fill_null("")):
+                writer.add(np.append(own, np.uint32(end_id)))
         if writer:
             writer.close(pa.chunked_array(ids))
             writer.out.close()

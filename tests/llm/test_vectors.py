@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -92,10 +93,11 @@ PIECES = ["'s", "!", "'", "re", "ready", " ", "\n", "a", "é", "́", "̣̂", "<
 @pytest.mark.parametrize(("chunk", "overlap"), [(40, 4), (100, 30)])
 def test_chunks_give_the_count_of_the_whole_text(name, chunk, overlap):
     counter, whole, draw = TokenCounter(open(vocabulary(name)).read(), chunk, overlap), Tokenizer.from_file(vocabulary(name)), random.Random(chunk)
+    texts = []
     for _ in range(500):
         some = draw.sample(PIECES, draw.choice([2, 5, len(PIECES)]))
-        text = "".join(draw.choice(some) for _ in range(draw.randrange(300)))
-        assert counter.count(text) == len(whole.encode(text, add_special_tokens=False)), text
+        texts.append("".join(draw.choice(some) for _ in range(draw.randrange(300))))
+    assert counter.count(pa.array(texts)).tolist() == [len(whole.encode(text, add_special_tokens=False)) for text in texts]
 
 
 def test_counts_of_odd_and_huge_texts(spark):
