@@ -90,11 +90,19 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def resolve_clashes(eligible: DataFrame, customers: DataFrame) -> DataFrame:
-    """``seq, accepted`` for valid sign-ups (columns seq, ts, merchant_id, phone, email)."""
+    """``seq, accepted`` for valid sign-ups (columns seq, ts, merchant_id, phone, email).
+
+    ``customers`` may give the period in which each card held its contacts (valid_from, valid_to); then only the cards of
+    the sign-up's time count.
+    """
     keyed = eligible.select("seq", "ts", F.explode(_keys(eligible)).alias("key"))
-    cards = customers.select("merchant_id", "phone", "email").filter(F.col("merchant_id").isNotNull())
-    taken = cards.select(F.explode(_keys(cards)).alias("key")).distinct()
-    blocked = keyed.join(taken, "key", "left_semi").select("seq").distinct()
+    period = [c for c in ("valid_from", "valid_to") if c in customers.columns]
+    cards = customers.filter(F.col("merchant_id").isNotNull())
+    taken = cards.select(F.explode(_keys(cards)).alias("_taken"), *period).distinct()
+    clash = F.col("key") == F.col("_taken")
+    if period:
+        clash &= (F.col("ts") >= F.col("valid_from")) & (F.col("ts") < F.col("valid_to"))
+    blocked = keyed.join(taken, clash, "left_semi").select("seq").distinct()
     rounds = [blocked.select("seq", F.lit(False).alias("accepted"))]
     open_rows = _checkpoint(keyed.join(blocked, "seq", "left_anti"))
     while open_rows.limit(1).count() > 0:

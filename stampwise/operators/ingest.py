@@ -40,15 +40,15 @@ def validate_scans(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def latest_changes(updates: DataFrame) -> DataFrame:
-    """The deciding change per id: latest changed_at, then the larger seq.
+def latest_changes(updates: DataFrame, *within: str) -> DataFrame:
+    """The deciding change per id (and per value of the columns ``within``): latest changed_at, then the larger seq.
 
     ``max_by`` is a partial aggregate, so an id changed millions of times is
     reduced map-side instead of being gathered into one task.
     """
     known = updates.filter(F.col("op").isin("insert", "update", "delete"))
     image = F.struct(F.col("op"), F.col("changed_at"), *[F.col(c) for c in CHANGE_COLUMNS])
-    return known.groupBy("id").agg(F.max_by(image, F.struct("changed_at", "seq")).alias("_c")).select("id", "_c.*")
+    return known.groupBy("id", *within).agg(F.max_by(image, F.struct("changed_at", "seq")).alias("_c")).select("id", *within, "_c.*")
 
 
 def merge_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ null tokens never form a hot fold key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,9 @@ class LedgerInputs:
     cashiers: DataFrame
     sessions: DataFrame
     scans: DataFrame         # scan history (for the stamp cooldown)
+    # Where cards change during the log: the periods of every card, and its changes as ``card_periods`` and ``card_events`` give them.
+    periods: DataFrame | None = None
+    events: DataFrame | None = None
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -82,6 +85,14 @@ def token_cards(edges: DataFrame, known: DataFrame) -> DataFrame:
     return known
 
 
+def _secret_holders(cmds: DataFrame, periods: DataFrame) -> DataFrame:
+    """``seq`` and ``_by_secret``: the active card that held the presented secret when the command came (lowest id)."""
+    held = periods.filter(F.col("active") & F.col("access_secret").isNotNull()).select(
+        F.col("id").alias("_card"), F.col("access_secret").alias("_secret"), "valid_from", "valid_to")
+    found = cmds.join(held, (cmds["access_secret"] == held["_secret"]) & (cmds["ts"] >= held["valid_from"]) & (cmds["ts"] < held["valid_to"]))
+    return found.groupBy("seq").agg(F.min("_card").alias("_by_secret"))
+
+
 def route_commands(inp: LedgerInputs, kinds=ALL_KINDS, profile: str = "session") -> DataFrame:
     """Attach ``card_id`` (the card each command may address) to every command.
 
@@ -100,10 +111,11 @@ def route_commands(inp: LedgerInputs, kinds=ALL_KINDS, profile: str = "session")
         F.col("card_serial").alias("_serial")
     ).agg(F.min("_card").alias("_by_serial"))
     by_id = cards.select(F.col("_card").alias("_by_id"))
-    routed = (
-        cmds.join(by_secret, (cmds["access_secret"] == by_secret["_secret"]) & cmds["kind"].isin(*secret_kinds), "left")
-        .join(by_id, (cmds["customer_id"] == by_id["_by_id"]) & cmds["kind"].isin(*id_kinds), "left")
-    )
+    if inp.periods is None:
+        routed = cmds.join(by_secret, (cmds["access_secret"] == by_secret["_secret"]) & cmds["kind"].isin(*secret_kinds), "left")
+    else:
+        routed = cmds.join(_secret_holders(cmds.filter(F.col("kind").isin(*secret_kinds)), inp.periods), "seq", "left").withColumn("_secret", F.lit(None))
+    routed = routed.join(by_id, (routed["customer_id"] == by_id["_by_id"]) & routed["kind"].isin(*id_kinds), "left")
     if profile == "token":
         routed = routed.join(by_serial, (routed["card_serial"] == by_serial["_serial"]) & (routed["kind"] == "refresh"),
                              "left").drop("_serial")
@@ -160,7 +172,8 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("card_merchant", T.StringType()),
 ])
 
-_SEED, _HISTORY, _COMMAND = 0, 1, 2
+# Changes of a card take effect between two days: erasures first, then edits, then the day's commands.
+_ERASE, _EDIT, _SEED, _HISTORY, _COMMAND = -2, -1, 0, 1, 2
 
 
 def _add(a, b):
@@ -185,7 +198,15 @@ def ledger_step(rules: Rules):
              sact, cmd_open) in zip(*[batch.values(c)[lo:hi] for c in cols]):
             if o == _SEED:
                 st.update(id=sid, token=stok, expires=sexp, stamps=sst, lifetime=slt, redeemed=sred, merchant=smer,
-                          active=bool(sact), last_stamp=None)
+                          active=bool(sact), last_stamp=None, exists=True)
+                continue
+            if o == _ERASE:
+                st["active"] = False
+                continue
+            if o == _EDIT:
+                if kind == "delete" or not st["exists"]:
+                    st.update(token=None, expires=None, redeemed=None)
+                st.update(exists=kind != "delete", stamps=sst, lifetime=slt, merchant=smer, active=bool(sact))
                 continue
             if o == _HISTORY:
                 if st.get("last_stamp") is None or t > st["last_stamp"]:
@@ -196,6 +217,9 @@ def ledger_step(rules: Rules):
             found = True
             reason = None
             changed = False
+            if not st["exists"] and (kind == "redeem_id" or kind == "stamp" and profile == "direct"):
+                out.append((seq, kind, auth or "not_found", None, None, None, None, t, st["id"], False, None, None, None, None))
+                continue
             other_shop = cm is not None and st["merchant"] is not None and cm != st["merchant"]
             if kind == "stamp":
                 by_token = profile != "direct"
@@ -287,7 +311,7 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
     Columns as ``FOLD_SCHEMA``; unrouted commands carry a null ``card_id``.
     """
     cmds = inp.commands.filter(F.col("kind").isin(*kinds))
-    inp = LedgerInputs(cmds, inp.customers, inp.merchants, inp.cashiers, inp.sessions, inp.scans)
+    inp = replace(inp, commands=cmds)
     profile = rules.profile
     staff = [k for k in kinds if k in STAFF_KINDS] if profile == "session" else []
     routed = route_commands(inp, kinds, profile)
@@ -347,6 +371,12 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
         F.lit(None).cast("boolean").alias("cmd_open"),
     )
     parts = [seeds, command_rows]
+    if inp.events is not None:
+        known = {"_key": F.col("id"), "_ord": F.when(F.col("kind") == "erase", _ERASE).otherwise(_EDIT), "_t": _micros("valid_from"),
+                 "seq": F.lit(-1).cast("long"), "kind": F.col("kind"), "s_stamps": F.col("stamps"), "s_lifetime": F.col("lifetime_stamps"),
+                 "s_merchant": F.col("merchant_id"), "s_active": F.col("active")}
+        edits = inp.events.join(used, inp.events["id"] == used["_used"], "left_semi")
+        parts.append(edits.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in seeds.schema]))
     if "stamp" in kinds:
         # Only history stamps inside the log's time span (plus one cooldown)
         # can matter; the two bounds are scalars, so the filter reaches the scan.

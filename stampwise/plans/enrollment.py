@@ -15,6 +15,11 @@ from stampwise.sources.tables import CUSTOMER_COLUMNS, load, scan_table
 RESULT = ["seq", "reason", "merchant_id", "referred_by", "stamps", "existing_serial", "customer_id"]
 
 
+def fresh_key() -> str:
+    """The secret from which a run derives the credentials of its new cards."""
+    return secrets.token_hex(32)
+
+
 def _enrolled(spark: SparkSession, root: str) -> DataFrame:
     return op.enroll_signups(load(spark, root, "signups"), scan_table(spark, root, "merchants"),
                              scan_table(spark, root, "customers"))
@@ -24,7 +29,7 @@ def enroll_signups(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Enrol the batch: write the verdicts, append the new cards, return the verdicts."""
     out = out or new_output_path(spark, "enrolment")
     written = append_new(_enrolled(spark, root), f"{out}/signup_verdicts", ["seq"])
-    append_new(op.new_cards(written, secrets.token_hex(32)).select(*CUSTOMER_COLUMNS), f"{out}/new_customers", ["id"])
+    append_new(op.new_cards(written, fresh_key()).select(*CUSTOMER_COLUMNS), f"{out}/new_customers", ["id"])
     return written.select(*RESULT)
 
 

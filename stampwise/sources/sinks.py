@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,7 +31,7 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     """
     spark = df.sparkSession
     fresh = df
-    if _exists(spark, path):
+    if path_exists(spark, path):
         parts = [c for c in partition_by if c not in keys]
         existing = spark.read.schema(df.schema).parquet(path)
         if len(partition_by) == 1:
