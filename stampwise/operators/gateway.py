@@ -274,11 +274,11 @@ def gateway_step(rules: Rules):
     return step
 
 
-def classified_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Requests with ip_hash, origin flag and parsed body fields, ready for the verdict fold."""
+def classified_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES, hashed=with_address_hash) -> DataFrame:
+    """Requests with ip_hash (added by ``hashed``), origin flag and parsed body fields, ready for the verdict fold."""
     passes, _ = origin_flags(F.col("origin"), rules.allowed_origins)
     fields = body_fields(F.col("body"))
-    return with_address_hash(requests).select(
+    return hashed(requests).select(
         "seq", "ts", "method", F.unix_micros("ts").alias("_t"), "ip_hash",
         passes.alias("allowed_origin"),
         fields["verdict"].alias("body_verdict"), fields["action"].alias("action"),
@@ -372,7 +372,11 @@ def request_log(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
         "seq", F.col("ts").alias("created_at"), fields["action"].alias("endpoint"),
         fields["body_merchant_id"].alias("merchant_id"),
     )
-    df = verdicts.join(req, "seq")
+    return logged(verdicts.join(req, "seq"))
+
+
+def logged(df: DataFrame) -> DataFrame:
+    """Verdicts with the request's time, action and shop, as rows of the request log."""
     ok = F.col("verdict") == "forwarded"
     return df.select(
         "seq", "created_at", "ip_hash", "endpoint", "merchant_id", F.lit(None).cast("string").alias("customer_id"),

@@ -14,9 +14,13 @@ from stampwise.sources.sinks import append_new
 from stampwise.sources.tables import load, scan_table
 
 
-def _requests(spark, root):
-    """The request log. Bodies may repeat a key, of which the last counts; Spark's parser has a setting for that."""
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Bodies may repeat a key, of which the last counts; Spark's parser has a setting for that."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _requests(spark, root):
+    accept_repeated_keys(spark)
     return load(spark, root, "gateway_requests")
 
 

@@ -1,4 +1,4 @@
-"""Stream processors: ingest, daily activity, limiter, gateway, codes, card ledger.
+"""Stream processors that need joins within a micro-batch: ingest and card ledger.
 
 Each class applies the batch operator to the rows a micro-batch makes ready,
 seeded with the state the previous micro-batch left, and writes the new
@@ -10,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampwise.functions.timefns import utc_date
-from stampwise.operators import gateway as gw
 from stampwise.operators import ingest as ing
 from stampwise.operators import ledger as led
-from stampwise.operators import verification as ver
-from stampwise.operators.reporting import daily_activity
 from stampwise.sources.sinks import append_new
 from stampwise.streaming.replay import MicroBatchJob
 
@@ -44,91 +40,6 @@ class IngestScanEvents(MicroBatchJob):
         return self.spark.read.parquet(f"{self.out}/scan_events")
 
 
-class DailyActivity(MicroBatchJob):
-    """Per-merchant daily counts kept current; late rows (behind ``delay``) are not counted."""
-
-    ordered = False
-    ts_col = "created_at"
-    key_col = "id"
-
-    def apply(self, ready, batch_id, prev_id, max_seen_us):
-        rows = ready.select("id", "merchant_id", "customer_id", "action", "created_at").withColumn(
-            "scan_date", utc_date(F.col("created_at")))
-        seen = append_new(rows, f"{self.out}/seen", ["id"], ["scan_date"])
-        touched = rows.select("merchant_id", "scan_date", "action").distinct()
-        dates = touched.select("scan_date").distinct()
-        counts = daily_activity(seen.join(dates, "scan_date", "left_semi"))
-        # Null merchants and actions are groups too.
-        updated = counts.join(touched, [counts[c].eqNullSafe(touched[c]) for c in touched.columns], "left_semi")
-        self.write(updated.withColumn("_batch", F.lit(batch_id)), f"{self.out}/out/batch-{batch_id}")
-
-    def table(self) -> DataFrame:
-        """The current counts: the latest update of each (merchant, day, action)."""
-        keys = ["merchant_id", "scan_date", "action"]
-        return self.results().groupBy(*keys).agg(
-            F.max_by(F.struct("event_count", "unique_customers"), F.col("_batch")).alias("_r")
-        ).select(*keys, "_r.*")
-
-
-class RateLimit(MicroBatchJob):
-    """The anchored-window limiter over arriving gateway requests, with idle eviction."""
-
-    result_columns = ("seq", "key", "allowed")
-
-    def __init__(self, spark, out, delay_s, max_calls: int = 200, window_s: int = 60):
-        super().__init__(spark, out, delay_s)
-        self.max_calls, self.window_s = max_calls, window_s
-
-    def apply(self, ready, batch_id, prev_id, max_seen_us):
-        prev = self.read_state(prev_id, "limiter")
-        verdicts = gw.rate_limit(gw.pseudonymize_requests(ready), "ip_hash", self.max_calls, self.window_s, state=prev)
-        rows = self.write(verdicts, f"{self.out}/out/batch-{batch_id}")
-        idle = None if max_seen_us is None else max_seen_us - self.delay_us - HOUR_US
-        self.write(gw.limiter_state(prev, rows, idle), self.state_path(batch_id, "limiter"))
-
-
-class GatewayVerdicts(MicroBatchJob):
-    """Gateway classification over arriving requests; appends the request log."""
-
-    result_columns = ("seq", "ip_hash", "verdict")
-
-    def apply(self, ready, batch_id, prev_id, max_seen_us):
-        prev = self.read_state(prev_id, "windows")
-        rows = self.write(gw.gateway_fold(ready, state=prev), f"{self.out}/out/batch-{batch_id}")
-        log = gw.request_log(rows.select("seq", "ip_hash", "verdict"), ready)
-        append_new(log.withColumn("log_date", utc_date(F.col("created_at"))), f"{self.out}/request_log", ["seq"],
-                   ["log_date"])
-        idle = None if max_seen_us is None else max_seen_us - self.delay_us - HOUR_US
-        self.write(gw.gateway_state(prev, rows, idle), self.state_path(batch_id, "windows"))
-
-
-class VerificationCodes(MicroBatchJob):
-    """Code issuing and checking over arriving code events, in any order of arrival.
-
-    The events of each card are kept. When new ones arrive, the card is
-    replayed from its first event, and the new outcomes replace the old ones.
-    """
-
-    ordered = False
-
-    def __init__(self, spark, out, customers: DataFrame):
-        super().__init__(spark, out, delay_s=None)
-        self.customers = customers
-
-    def apply(self, ready, batch_id, prev_id, max_seen_us):
-        new = self.write(ver.matched_events(ready, self.customers), f"{self.out}/events/batch-{batch_id}")
-        known = self.committed("events", before=batch_id)
-        if known is not None:
-            cards = new.select("customer_id").distinct()
-            new = new.unionByName(known.join(cards, "customer_id", "left_semi")).dropDuplicates(["seq"])
-        self.write(ver.replay_codes(new).withColumn("_batch", F.lit(batch_id)), f"{self.out}/out/batch-{batch_id}")
-
-    def table(self) -> DataFrame:
-        """The current outcome of every event."""
-        newest = F.max_by(F.struct("kind", "reason", "customer_id"), F.col("_batch")).alias("_r")
-        return self.results().groupBy("seq").agg(newest).select("seq", "_r.*")
-
-
 class CardLedger(MicroBatchJob):
     """The card ledger over arriving commands; state is the card snapshot and refresh windows.
 
