@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stampwise.operators import sessions as op
 from stampwise.session import new_output_path
-from stampwise.sources.sinks import append_new
+from stampwise.sources.sinks import append_new, with_appended
 from stampwise.sources.tables import load, scan_table
 
 
@@ -20,11 +20,13 @@ def authorize_cashiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_cashier_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Open sessions from PIN logins; append them and any created cashiers."""
+    """Open sessions from PIN logins; append them and any created cashiers.
+
+    A later run with the same ``out`` knows the cashiers that this one created.
+    """
     out = out or new_output_path(spark, "cashier_sessions")
-    verdicts, created = op.open_cashier_sessions(
-        load(spark, root, "cashier_logins"), scan_table(spark, root, "merchants"), scan_table(spark, root, "cashiers")
-    )
+    cashiers = with_appended(scan_table(spark, root, "cashiers"), f"{out}/cashiers")
+    verdicts, created = op.open_cashier_sessions(load(spark, root, "cashier_logins"), scan_table(spark, root, "merchants"), cashiers)
     written = append_new(verdicts, f"{out}/login_verdicts", ["seq"])
     append_new(op.sessions_from_logins(written), f"{out}/cashier_sessions", ["id"])
     append_new(created, f"{out}/cashiers", ["id"])

@@ -57,6 +57,12 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     return spark.read.schema(fresh.schema).parquet(path)
 
 
+def with_appended(df: DataFrame, path: str) -> DataFrame:
+    """``df`` and what earlier runs appended to the table at ``path``, if it exists."""
+    spark = df.sparkSession
+    return df.unionByName(spark.read.schema(df.schema).parquet(path)) if path_exists(spark, path) else df
+
+
 def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version folder under ``base`` and return its path.
 
