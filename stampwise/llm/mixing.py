@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stampwise.llm.common import write_out
 
+#: Steps in which the draws of a source are added up; one holds a 65,536th of its documents.
+BINS = 1 << 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -59,11 +61,33 @@ def copies(rate: Column, drawn: Column) -> Column:
     return (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("int")).cast("int")
 
 
+def _drawn_shares(bins: DataFrame, rates: DataFrame) -> DataFrame:
+    """``source`` and ``rate``, its fraction moved to where the draws reach the wanted words.
+
+    In the order of their draws, a source's documents are taken once more up to the point at which their words come
+    closest to the fraction of the source's words. By chance alone, a source of few documents could miss it by far.
+    """
+    before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    points = bins.select("source", ((F.col("bin") + 1) / BINS).alias("share"), F.sum("words").over(before).alias("words"))
+    points = points.unionByName(rates.select(F.col("source"), F.lit(0.0).alias("share"), F.lit(0).cast("long").alias("words")))
+    whole = F.floor("rate")
+    wanted = rates.select(F.col("source").alias("of"), whole.alias("whole"), (F.col("rate") - whole).alias("fraction"), (F.col("target") - whole * F.col("source_size")).alias("wanted"))
+    points = points.join(wanted, F.col("source").eqNullSafe(F.col("of")))
+    off = F.struct(F.abs(F.col("words") - F.col("wanted")), F.abs(F.col("share") - F.col("fraction")))
+    return points.groupBy("source").agg((F.first("whole") + F.min_by("share", off)).alias("rate"))
+
+
 def with_rates(docs: DataFrame, weights: tuple[float, ...], max_rate: float, *extra: Column) -> DataFrame:
-    """``docs``' own ``extra`` columns beside the ``source_size``, ``target`` and ``rate`` of their source."""
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sizes = write_out(sizes, "source-sizes")
-    rates = source_targets(sizes, cyclic_weights(sizes, weights), max_rate).withColumnRenamed("source", "of")
+    """``docs``' own ``extra`` columns beside the ``source_size``, ``target`` and ``rate`` of their source.
+
+    ``docs`` has the columns ``source``, ``size`` and ``drawn``; ``rate`` fits these draws.
+    """
+    bins = docs.groupBy("source", F.floor(F.col("drawn") * BINS).alias("bin")).agg(F.sum("size").alias("words"))
+    bins = write_out(bins, "source-bins")
+    sizes = write_out(bins.groupBy("source").agg(F.sum("words").alias("source_size")), "source-sizes")
+    rates = source_targets(sizes, cyclic_weights(sizes, weights), max_rate)
+    shares = _drawn_shares(bins, rates).withColumnRenamed("source", "of")
+    rates = rates.drop("rate").join(shares, F.col("source").eqNullSafe(F.col("of"))).drop("source")
     return docs.join(rates, docs["source"].eqNullSafe(rates["of"])).select(*extra, "source_size", "target", "rate")
 
 

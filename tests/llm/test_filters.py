@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stampwise.llm.components import connected_components
 from stampwise.llm.decontamination import alignment, drop_contaminated, find_items
-from stampwise.llm.mixing import copies, cyclic_weights, mix, source_targets
+from stampwise.llm.mixing import copies, cyclic_weights, mix, source_targets, text_size
 from stampwise.llm.quality import judge, keep_good
 from stampwise.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, simhash_components
 
@@ -170,3 +170,15 @@ def test_mix_repeats_whole_rows_alike(spark, prose):
     first, second = (Counter(r.doc_id for r in mix(docs, (5, 2, 1)).collect()) for _ in range(2))
     assert first == second and max(first.values()) <= 3
     assert mix(docs, (5, 2, 1)).columns == docs.columns and mix(docs.limit(0), (1,)).count() == 0
+
+
+def test_few_documents_come_near_their_targets(spark):
+    sizes = [(i, f"s{i % 5}" if i % 5 else None, 1 + i * 37 % 400) for i in range(250)]
+    docs = spark.createDataFrame([(i, source, "word " * size) for i, source, size in sizes], "doc_id long, source string, text string")
+    taken = {r.source: r for r in mix(docs, (5, 2, 1)).groupBy("source").agg(F.sum(text_size(F.col("text"))).alias("words")).collect()}
+    own = docs.groupBy("source").agg(F.sum(text_size(F.col("text"))).alias("source_size"))
+    for row in source_targets(own, cyclic_weights(own, (5, 2, 1))).collect():
+        # At most half of the longest document's words too many or too few.
+        assert abs(taken[row.source].words - row.target) <= 200
+    times = Counter(r.doc_id for r in mix(docs, (5, 2, 1)).collect())
+    assert max(times.values()) <= 3
