@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
-#: Longer runs of letters are scored in parts of this length.
+#: Longer runs of letters, as in scripts without spaces, are scored one by one, and learned from in parts of this length.
 LONGEST_WORD = 48
+#: Letters of a long run whose pieces are looked up together.
+STRETCH = 4096
 #: Probability of a letter that no piece has.
 RARE = 1e-7
 #: Keeps the sums over a word's segmentations near 1; taken out again at the end.
@@ -35,7 +37,11 @@ REMEMBERED = 300_000
 def words_of(text: str | None) -> list[str]:
     """The runs of letters in a text, lower-cased, each with a mark for its start."""
     found = (w for w in WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w)))
-    return ["▁" + part for w in found for part in ([w] if len(w) <= LONGEST_WORD else [w[i : i + LONGEST_WORD] for i in range(0, len(w), LONGEST_WORD)])]
+    return ["▁" + w for w in found]
+
+
+def _parts(word: str) -> list[str]:
+    return [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
 
 
 def read_pieces(path: str) -> list[str]:
@@ -97,6 +103,8 @@ class PieceModel:
         """Natural logarithm of each word's probability in each language."""
         out = np.zeros((len(words), len(self.languages)))
         sizes = np.fromiter(map(len, words), np.int64, len(words))
+        for i in np.flatnonzero(sizes > LONGEST_WORD + 1):
+            out[i] = self._long_chance(words[i])
         for low, high in ((0, 8), (8, 14), (14, 24), (24, LONGEST_WORD + 1)):
             rows = np.flatnonzero((sizes > low) & (sizes <= high))
             for part in np.split(rows, range(20_000, len(rows), 20_000)):
@@ -106,6 +114,24 @@ class PieceModel:
                     out[part] = np.log(sums[lengths, np.arange(len(part))]) - lengths[:, None] * np.log(LETTER_SCALE)
         return out
 
+    def _long_chance(self, word: str) -> np.ndarray:
+        """The same for one word of any length. Only the sums that a further piece can follow are kept, the last one as 1."""
+        letters, log = _codes([word])[0], np.zeros(len(self.languages))
+        recent = np.zeros((self.longest, len(self.languages)))
+        recent[0] = 1
+        for start in range(0, len(word), STRETCH):
+            first = max(0, start - self.longest + 1)
+            pieces = [found[0] for found in self._pieces(letters[:, first : start + STRETCH])]
+            for end in range(start + 1, min(start + STRETCH, len(word)) + 1):
+                size = min(len(pieces), end - first)
+                chance = self.chances[[pieces[n - 1][end - n - first] for n in range(1, size + 1)]]
+                chance[0] = np.maximum(chance[0], RARE)
+                total = (recent[:size] * chance).sum(axis=0)
+                log += np.log(total)
+                recent[1:] = recent[:-1] / total
+                recent[0] = 1
+        return log
+
     def trained(self, counts: pd.DataFrame) -> PieceModel:
         """One step of expectation maximisation on ``word``, ``lang`` and ``n``."""
         expected = np.zeros_like(self.chances)
@@ -152,7 +178,7 @@ def fit(labelled: DataFrame, pieces: list[str], max_docs: int = 250, steps: int
     for lang, text in likely.orderBy(order).toLocalIterator():
         if taken[lang] < max_docs:
             taken[lang] += 1
-            counts[lang].update(words_of(text))
+            counts[lang].update(part for word in words_of(text) for part in _parts(word))
     table = pd.DataFrame([(w, lang, n) for lang in languages for w, n in counts[lang].items()], columns=["word", "lang", "n"])
     if table.empty:
         return None
