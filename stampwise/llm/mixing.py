@@ -87,7 +87,8 @@ def with_rates(docs: DataFrame, weights: tuple[float, ...], max_rate: float, *ex
     sizes = write_out(bins.groupBy("source").agg(F.sum("words").alias("source_size")), "source-sizes")
     rates = source_targets(sizes, cyclic_weights(sizes, weights), max_rate)
     shares = _drawn_shares(bins, rates).withColumnRenamed("source", "of")
-    rates = rates.drop("rate").join(shares, F.col("source").eqNullSafe(F.col("of"))).drop("source")
+    # Written, so that Spark knows how small it is and leaves the documents where they are.
+    rates = write_out(rates.drop("rate").join(shares, F.col("source").eqNullSafe(F.col("of"))).drop("source"), "source-rates")
     return docs.join(rates, docs["source"].eqNullSafe(rates["of"])).select(*extra, "source_size", "target", "rate")
 
 
