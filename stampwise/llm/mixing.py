@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stampwise.llm.common import write_out
 
-#: Steps in which the draws of a source are added up; one holds a 65,536th of its documents.
-BINS = 1 << 16
+#: Steps in which the draws of a source are added up; one holds a 4,096th of its documents.
+BINS = 1 << 12
 WORD = r"[^\x20\x09-\x0D]+"
 
 
