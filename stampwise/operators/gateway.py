@@ -347,24 +347,6 @@ def gateway_verdicts(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return gateway_fold(requests, rules).select("seq", "ip_hash", "verdict")
 
 
-def gateway_state(previous: DataFrame | None, rows: DataFrame, idle_before_us: int | None = None) -> DataFrame:
-    """Limiter windows per (ip_hash, key_text) after ``rows`` of ``gateway_fold``."""
-    g = rows.filter(F.col("g_start").isNotNull()).select(
-        "ip_hash", F.lit("global").alias("key_text"), F.col("g_start").alias("start_us"),
-        F.col("g_count").alias("count"), "_t", "seq", F.lit(0).alias("_phase"))
-    a = rows.filter(F.col("a_start").isNotNull()).select(
-        "ip_hash", F.col("a_key").alias("key_text"), F.col("a_start").alias("start_us"),
-        F.col("a_count").alias("count"), "_t", "seq", F.lit(1).alias("_phase"))
-    latest = g.unionByName(a).groupBy("ip_hash", "key_text").agg(
-        F.max_by(F.struct("start_us", "count"), F.struct("_t", "seq", "_phase")).alias("_s")
-    ).select("ip_hash", "key_text", "_s.start_us", "_s.count")
-    if previous is not None:
-        latest = previous.join(latest, ["ip_hash", "key_text"], "left_anti").unionByName(latest)
-    if idle_before_us is not None:
-        latest = latest.filter(F.col("start_us") >= F.lit(idle_before_us))
-    return latest
-
-
 def request_log(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
     """Request outcomes in the request-log shape; no raw address, header or body."""
     fields = body_fields(F.col("body"))
