@@ -149,6 +149,30 @@ def test_items_with_regular_edits_are_found(spark, prose, every, keep):
     assert {(k, k) for k in range(12)} <= found.keys()
 
 
+def test_random_edits_are_found_beside_common_pairs(spark, prose):
+    """Items share many common pairs with all texts; every copy that reaches the score must still be found."""
+    rng = np.random.default_rng(3)
+    common = "one of the most of the one of".split()
+    items = [[*common, *prose[k].split()[:14], *common, *prose[k].split()[14:20]] for k in range(10)]
+    texts = [" ".join(common * 20)] * 5
+    for words in items * 6:
+        kept = [w for w in words if rng.random() > 0.2]
+        texts.append(" ".join([*prose[30].split()[:9], *(w if rng.random() > 0.15 else "new" for w in kept), *common]))
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    scores = {(i, k): plain_alignment(words, text.split()) for k, words in enumerate(items) for i, text in enumerate(texts)}
+    expected = {key: score for key, score in scores.items() if score >= 0.5}
+    assert len(expected) > 30
+    assert {(r.doc_id, r.item_id): r.score for r in find_items(docs_of(spark, texts), benchmark).collect()} == pytest.approx(expected)
+
+
+def test_short_items_must_be_exact(spark):
+    items = ["two words", "three short words", "今日は天気がいいです", "word"]
+    texts = ["Two words!", "these two words", "all three short words here", "three other short words", "昨日。今日は天気がいいですね", "今日は雨です", "word"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in find_items(docs_of(spark, texts), benchmark).collect()}
+    assert found == {(0, 0): 1, (2, 1): 1, (4, 2): 1, (6, 3): 1}
+
+
 def test_targets_share_everything_within_the_limit(spark):
     sizes = {"a": 10, "b": 1000, "c": 500, None: 90, "d": 0}
     sources = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
