@@ -23,7 +23,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: these scripts have no spaces, so each character is a word.
 SPACELESS = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
 WORD = re.compile(rf"[^\W{SPACELESS}]+|[{SPACELESS}]")
-ASCII_WORD = re.compile(r"\w+")
+#: Lower-cases ASCII text and leaves only spaces between its words, which then split much faster than by pattern.
+ASCII_WORDS = "".join(c.lower() if c.isalnum() or c == "_" else " " for c in map(chr, range(128)))
 #: Items of fewer words only count when they occur word for word: a few common words in a row prove no copy.
 SHORTEST_EDITED = 8
 #: Items of fewer words only count when they are the whole document.
@@ -33,8 +34,8 @@ GAP = MISMATCH = 0.5
 
 
 def _words(text: str | None) -> list[str]:
-    text = (text or "").lower()
-    return (ASCII_WORD if text.isascii() else WORD).findall(text)
+    text = text or ""
+    return text.translate(ASCII_WORDS).split() if text.isascii() else WORD.findall(text.lower())
 
 
 @dataclass
