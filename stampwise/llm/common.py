@@ -1,4 +1,4 @@
-"""Reading tables and cutting long plans, shared by the corpus operators."""
+"""Reading tables and splitting texts, shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -7,24 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from stampwise.session import new_output_path
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def write_out(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Later steps then neither recompute it nor lose it with an executor, and Spark knows its size when it plans joins.
-    """
-    spark = df.sparkSession
-    path = new_output_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The different words between single spaces in a batch of texts, so that each needs to be looked at only once.
 
