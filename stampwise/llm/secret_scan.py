@@ -120,16 +120,17 @@ class Network:
 
 
 def train(x: np.ndarray, y: np.ndarray, recall: float = 0.95, epochs: int = 12, seed: int = 0) -> Network | None:
-    """Learn from windows ``x`` and labels ``y``; every fourth row is left for calibration.
+    """Learn from windows ``x`` and labels ``y``; an eighth of the rows is left for calibration, another for the threshold.
 
-    The threshold is the highest that still finds a share of ``recall`` of the true findings among those rows, but at
-    least 0.5. Returns nothing if either label is missing from either part.
+    The threshold is the highest that still finds a share of ``recall`` of the true findings among its rows. Returns
+    nothing if either label is missing from any part.
     """
-    held = np.arange(len(y)) % 4 == 0
-    if any(len(np.unique(part)) < 2 for part in (y[held], y[~held])):
+    part = np.arange(len(y)) % 8
+    held, judged = part == 0, part == 4
+    if any(len(np.unique(y[rows])) < 2 for rows in (held, judged, ~(held | judged))):
         return None
     net, rng = Network.fresh(seed), np.random.default_rng(seed)
-    rows, moments, step = np.flatnonzero(~held), [[np.zeros_like(p), np.zeros_like(p)] for p in net.parameters()], 0
+    rows, moments, step = np.flatnonzero(~(held | judged)), [[np.zeros_like(p), np.zeros_like(p)] for p in net.parameters()], 0
     for _ in range(epochs):
         rng.shuffle(rows)
         for batch in np.split(rows, range(128, len(rows), 128)):
@@ -143,7 +144,7 @@ def train(x: np.ndarray, y: np.ndarray, recall: float = 0.95, epochs: int = 12,
         wrong = 1 / (1 + np.exp(-np.clip(net.slope * logits + net.shift, -30, 30))) - y[held]
         net.slope -= 0.1 * float((wrong * logits).mean()) / float(max(1.0, (logits**2).mean()))
         net.shift -= 0.1 * float(wrong.mean())
-    net.threshold = max(0.5, float(np.quantile(net.chances(x[held])[y[held] == 1], 1 - recall, method="lower")))
+    net.threshold = float(np.quantile(net.chances(x[judged])[y[judged] == 1], 1 - recall, method="lower"))
     return net
 
 
