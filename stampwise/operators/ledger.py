@@ -36,6 +36,7 @@ from stampwise.operators.fold import keyed_fold
 from stampwise.operators.gateway import rate_limit
 from stampwise.operators.sessions import STAFF_KINDS, authorize_cashiers, derived_id
 from stampwise.rules import DEFAULT_RULES, Rules
+from stampwise.sources.sinks import write_out
 
 TOKEN_KINDS = ("stamp", "redeem_token", "preview")
 SECRET_KINDS = ("refresh", "lookup")
@@ -44,7 +45,7 @@ ALL_KINDS = ("stamp", "redeem_token", "redeem_id", "refresh", "preview", "lookup
 
 @dataclass(frozen=True)
 class LedgerInputs:
-    commands: DataFrame      # distinct card_commands rows
+    commands: DataFrame      # distinct card_commands rows; read by many steps, so better written than computed
     customers: DataFrame     # card snapshot
     merchants: DataFrame
     cashiers: DataFrame
@@ -85,12 +86,22 @@ def token_cards(edges: DataFrame, known: DataFrame) -> DataFrame:
     return known
 
 
+def _named_cards(cmds: DataFrame, kinds, column: str, cards: DataFrame) -> DataFrame:
+    """``seq``, ``kind``, ``next_token`` and ``_card`` of the commands of ``kinds`` whose ``column`` is the ``_key`` of a card.
+
+    Each kind names its card in one column and leaves the others empty. Only rows with a key take part, since an outer
+    join would bring all rows without one into the same task.
+    """
+    named = cmds.filter(F.col("kind").isin(*kinds)).select("seq", "kind", "next_token", F.col(column).alias("_key"))
+    return named.join(cards, "_key").select("seq", "kind", "next_token", "_card")
+
+
 def _secret_holders(cmds: DataFrame, periods: DataFrame) -> DataFrame:
-    """``seq`` and ``_by_secret``: the active card that held the presented secret when the command came (lowest id)."""
+    """As ``_named_cards``: the active card that held the presented secret when the command came (lowest id)."""
     held = periods.filter(F.col("active") & F.col("access_secret").isNotNull()).select(
         F.col("id").alias("_card"), F.col("access_secret").alias("_secret"), "valid_from", "valid_to")
     found = cmds.join(held, (cmds["access_secret"] == held["_secret"]) & (cmds["ts"] >= held["valid_from"]) & (cmds["ts"] < held["valid_to"]))
-    return found.groupBy("seq").agg(F.min("_card").alias("_by_secret"))
+    return found.groupBy("seq").agg(F.first("kind").alias("kind"), F.first("next_token").alias("next_token"), F.min("_card").alias("_card"))
 
 
 def route_commands(inp: LedgerInputs, kinds=ALL_KINDS, profile: str = "session") -> DataFrame:
@@ -102,45 +113,29 @@ def route_commands(inp: LedgerInputs, kinds=ALL_KINDS, profile: str = "session")
     cmds = inp.commands.filter(F.col("kind").isin(*kinds))
     cards = inp.customers.select(F.col("id").alias("_card"), "active", "access_secret", "qr_token", "card_serial")
     live_cards = cards.filter(F.col("active") == F.lit(True))
+    holders = lambda column: live_cards.groupBy(F.col(column).alias("_key")).agg(F.min("_card").alias("_card"))
     secret_kinds = ("lookup",) if profile == "token" else SECRET_KINDS
     id_kinds = ("redeem_id", "stamp") if profile == "direct" else ("redeem_id",)
-    by_secret = live_cards.filter(F.col("access_secret").isNotNull()).groupBy(
-        F.col("access_secret").alias("_secret")
-    ).agg(F.min("_card").alias("_by_secret"))
-    by_serial = live_cards.filter(F.col("card_serial").isNotNull()).groupBy(
-        F.col("card_serial").alias("_serial")
-    ).agg(F.min("_card").alias("_by_serial"))
-    by_id = cards.select(F.col("_card").alias("_by_id"))
     if inp.periods is None:
-        routed = cmds.join(by_secret, (cmds["access_secret"] == by_secret["_secret"]) & cmds["kind"].isin(*secret_kinds), "left")
+        found = _named_cards(cmds, secret_kinds, "access_secret", holders("access_secret"))
     else:
-        routed = cmds.join(_secret_holders(cmds.filter(F.col("kind").isin(*secret_kinds)), inp.periods), "seq", "left").withColumn("_secret", F.lit(None))
-    routed = routed.join(by_id, (routed["customer_id"] == by_id["_by_id"]) & routed["kind"].isin(*id_kinds), "left")
+        found = _secret_holders(cmds.filter(F.col("kind").isin(*secret_kinds)), inp.periods)
+    found = found.unionByName(_named_cards(cmds, id_kinds, "customer_id", cards.select(F.col("_card").alias("_key"), "_card")))
     if profile == "token":
-        routed = routed.join(by_serial, (routed["card_serial"] == by_serial["_serial"]) & (routed["kind"] == "refresh"),
-                             "left").drop("_serial")
-    else:
-        routed = routed.withColumn("_by_serial", F.lit(None).cast("string"))
-    routed = (
-        routed.drop("_secret")
-        .withColumn("_direct", F.coalesce("_by_secret", "_by_id", "_by_serial"))
-        .drop("_by_secret", "_by_id", "_by_serial")
-    )
+        found = found.unionByName(_named_cards(cmds, ("refresh",), "card_serial", holders("card_serial")))
     token_kinds = [k for k in kinds if k in TOKEN_KINDS and not (profile == "direct" and k == "stamp")]
-    if not token_kinds:
-        return routed.withColumn("card_id", F.col("_direct")).drop("_direct")
-    roots = cards.filter(F.col("qr_token").isNotNull()).select(F.col("qr_token").alias("token"), "_card")
-    direct_new = routed.filter(F.col("_direct").isNotNull() & F.col("next_token").isNotNull() &
-                               F.col("kind").isin("refresh", *id_kinds)).select(
-        F.col("next_token").alias("token"), F.col("_direct").alias("_card"))
-    roots = roots.unionByName(direct_new).groupBy("token").agg(F.min("_card").alias("_card"))
-    edges = routed.filter(F.col("kind").isin(*[k for k in ("stamp", "redeem_token") if k in token_kinds])
-                          & F.col("qr_token").isNotNull() & F.col("next_token").isNotNull()).select(
-        F.col("next_token").alias("child"), F.col("qr_token").alias("parent"))
-    token_card = token_cards(edges, roots).withColumnRenamed("_card", "_by_token")
-    routed = routed.join(token_card, (routed["qr_token"] == token_card["token"]) & routed["kind"].isin(*token_kinds),
-                         "left").drop("token")
-    return routed.withColumn("card_id", F.coalesce("_direct", "_by_token")).drop("_direct", "_by_token")
+    if token_kinds:
+        found = write_out(found, "named-cards")
+        roots = cards.filter(F.col("qr_token").isNotNull()).select(F.col("qr_token").alias("token"), "_card")
+        direct_new = found.filter(F.col("next_token").isNotNull() & F.col("kind").isin("refresh", *id_kinds)).select(
+            F.col("next_token").alias("token"), "_card")
+        roots = roots.unionByName(direct_new).groupBy("token").agg(F.min("_card").alias("_card"))
+        edges = cmds.filter(F.col("kind").isin(*[k for k in ("stamp", "redeem_token") if k in token_kinds])
+                            & F.col("qr_token").isNotNull() & F.col("next_token").isNotNull()).select(
+            F.col("next_token").alias("child"), F.col("qr_token").alias("parent"))
+        token_card = token_cards(edges, roots).withColumnRenamed("token", "_key")
+        found = found.unionByName(_named_cards(cmds, token_kinds, "qr_token", token_card))
+    return cmds.join(found.select("seq", F.col("_card").alias("card_id")), "seq", "left")
 
 
 def refresh_checks(commands: DataFrame, rules: Rules, state: DataFrame | None = None) -> DataFrame:
@@ -348,7 +343,8 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
     routed = routed.withColumn(
         "card_id", F.when(F.coalesce(F.col("pre_reason"), F.lit("")) == "bad_secret", F.lit(None)).otherwise(F.col("card_id"))
     )
-    routed = _checkpoint(routed)
+    routed = write_out(routed.select("seq", "ts", "kind", "merchant_id", "qr_token", "next_token", "card_id", "auth", "auth_cashier", "pre_reason",
+                                     "lim_key", "lim_start", "lim_count", "cmd_total", "cmd_points", "cmd_open"), "routed-commands")
 
     live = routed.filter(F.col("card_id").isNotNull())
     null_s, null_l, null_i = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("int")

@@ -9,6 +9,8 @@ reads that table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from stampwise.functions.timefns import utc_date
 from stampwise.operators import ledger as op
 from stampwise.rules import DEFAULT_RULES, Rules
 from stampwise.session import new_output_path
-from stampwise.sources.sinks import append_new, run_id, write_version
+from stampwise.sources.sinks import append_new, run_id, write_out, write_version
 from stampwise.sources.tables import load, scan_table
 
 
@@ -35,6 +37,7 @@ def replay(spark: SparkSession, root: str, kinds, out: str | None, name: str, ru
     """Replay ``kinds``, write the per-command rows and the sinks; return the rows table."""
     out = out or new_output_path(spark, name)
     inp = ledger_inputs(spark, root)
+    inp = replace(inp, commands=write_out(inp.commands.filter(F.col("kind").isin(*kinds)), "commands"))
     rows = op.ledger_rows(inp, kinds, rules)
     rows_path = f"{out}/rows-{run_id()}"
     rows.write.mode("errorifexists").parquet(rows_path)

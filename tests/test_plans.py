@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no pairing of all rows, no row-at-a-time Python."""
 
+import re
+
 import pytest
 
 from stampwise.plans import analytics, gateway, privacy, reporting, sessions, tenancy, verification
@@ -43,3 +45,14 @@ def test_period_filter_and_pruning_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
     plan = _plan(reporting.daily_activity(spark, sf001))
     assert "ReadSchema: struct<id:string,merchant_id:string,customer_id:string,action:string,created_at:timestamp>" in plan
+
+
+def _outer_keys(df) -> set[str]:
+    """The left keys of all outer joins in the plan of ``df``."""
+    return set(re.findall(r"Join \[(\w+)#\d+L?\], \[[^\]]*\], LeftOuter", _plan(df)))
+
+
+def test_commands_without_a_key_are_not_brought_together(spark, sf001):
+    inputs = ledger_inputs(spark, sf001)
+    for profile in ("session", "token", "direct"):
+        assert _outer_keys(ledger_op.route_commands(inputs, profile=profile)) == {"seq"}
