@@ -157,6 +157,18 @@ def refresh_checks(commands: DataFrame, rules: Rules, state: DataFrame | None =
     )
 
 
+def with_shops(commands: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add the card rules of each command's shop: ``cmd_total``, ``cmd_points`` and ``cmd_open``.
+
+    Commands without a shop find none, whatever their key: their number spreads them over the tasks.
+    """
+    shop = F.coalesce("merchant_id", F.col("seq").cast("string"))
+    m = merchants.select(F.col("id").alias("_mid"), F.col("total_stamps").alias("cmd_total"),
+                         F.col("points_per_visit").alias("cmd_points"), F.col("active").alias("cmd_open"))
+    found = commands.join(m, (shop == F.col("_mid")) & F.col("merchant_id").isNotNull(), "left").drop("_mid")
+    return found.withColumn("cmd_open", F.coalesce("cmd_open", F.lit(False)))
+
+
 FOLD_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("reason", T.StringType()),
     T.StructField("customer_id", T.StringType()), T.StructField("stamps", T.IntegerType()),
@@ -334,11 +346,7 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
     else:
         routed = routed.withColumns({"pre_reason": F.lit(None).cast("string"), "lim_key": F.lit(None).cast("string"),
                                      "lim_start": F.lit(None).cast("long"), "lim_count": F.lit(None).cast("int")})
-    m = inp.merchants.select(F.col("id").alias("_mid"), F.col("total_stamps").alias("cmd_total"),
-                             F.col("points_per_visit").alias("cmd_points"),
-                             F.coalesce(F.col("active"), F.lit(False)).alias("cmd_open"))
-    routed = routed.join(m, routed["merchant_id"] == m["_mid"], "left").drop("_mid").withColumn(
-        "cmd_open", F.coalesce(F.col("cmd_open"), F.lit(False)))
+    routed = with_shops(routed, inp.merchants)
     # A bad secret is rejected before any lookup, so such rows address no card.
     routed = routed.withColumn(
         "card_id", F.when(F.coalesce(F.col("pre_reason"), F.lit("")) == "bad_secret", F.lit(None)).otherwise(F.col("card_id"))

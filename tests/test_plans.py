@@ -56,3 +56,8 @@ def test_commands_without_a_key_are_not_brought_together(spark, sf001):
     inputs = ledger_inputs(spark, sf001)
     for profile in ("session", "token", "direct"):
         assert _outer_keys(ledger_op.route_commands(inputs, profile=profile)) == {"seq"}
+
+
+def test_commands_without_a_shop_are_not_brought_together(spark, sf001):
+    inputs = ledger_inputs(spark, sf001)
+    assert not _outer_keys(ledger_op.with_shops(inputs.commands, inputs.merchants))
