@@ -21,6 +21,14 @@ def derived_id(prefix: str, key: Column) -> Column:
     return F.concat_ws("-", *[F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
 
 
+def _matches(column: str, key: Column) -> Column:
+    """Whether ``column`` of a command equals ``key``, as the condition of an outer join.
+
+    Commands without a value match nothing, whatever they are joined by: their number spreads them over the tasks.
+    """
+    return (F.coalesce(F.col(column), F.col("seq").cast("string")) == key) & F.col(column).isNotNull()
+
+
 def session_at(commands: DataFrame, sessions: DataFrame) -> DataFrame:
     """The valid session of each command: same token, active, created_at <= ts < expires_at.
 
@@ -33,7 +41,7 @@ def session_at(commands: DataFrame, sessions: DataFrame) -> DataFrame:
     c = commands.select("seq", "ts", "session_token")
     joined = c.join(
         s,
-        (c["session_token"] == s["_stok"]) & (s["_sfrom"] <= c["ts"]) & (c["ts"] < s["_sto"]),
+        _matches("session_token", s["_stok"]) & (s["_sfrom"] <= c["ts"]) & (c["ts"] < s["_sto"]),
         "left",
     )
     best = F.min_by(F.struct("_sid", "_scash", "_smid"), F.col("_sid"))
@@ -59,7 +67,7 @@ def authorize_cashiers(commands: DataFrame, sessions: DataFrame, cashiers: DataF
     staff = commands.filter(F.col("kind").isin(*STAFF_KINDS)).select("seq", "ts", "merchant_id", "session_token")
     found = session_at(staff, sessions)
     active = cashiers.filter(F.col("active") == F.lit(True)).select(F.col("id").alias("_cid")).distinct()
-    df = staff.join(found, "seq", "left").join(active, F.col("cashier_id") == F.col("_cid"), "left")
+    df = staff.join(found, "seq", "left").join(active, _matches("cashier_id", F.col("_cid")), "left")
     reason = (
         F.when(F.col("session_token").isNull(), F.lit("no_session"))
         .when(F.col("session_id").isNull(), F.lit("bad_session"))

@@ -61,3 +61,7 @@ def test_commands_without_a_key_are_not_brought_together(spark, sf001):
 def test_commands_without_a_shop_are_not_brought_together(spark, sf001):
     inputs = ledger_inputs(spark, sf001)
     assert not _outer_keys(ledger_op.with_shops(inputs.commands, inputs.merchants))
+
+
+def test_commands_without_a_session_are_not_brought_together(spark, sf001):
+    assert _outer_keys(sessions.authorize_cashiers(spark, sf001)) <= {"seq"}
