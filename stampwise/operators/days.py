@@ -91,7 +91,11 @@ def judge_erasures(erasures: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def close_cards(customers: DataFrame, events: DataFrame, commands: DataFrame) -> DataFrame:
-    """The card table after the days: ``commands`` are the ledger's rows, as ``ledger_rows`` gives them."""
+    """The card table after the days.
+
+    ``customers`` also holds the ids of cards that first come with an edit; ``commands`` are the ledger's rows, as
+    ``ledger_rows`` gives them.
+    """
     edit = F.col("kind") != "erase"
     image = F.struct("kind", "valid_from", "at", *CHANGE_COLUMNS)
     changed = events.groupBy(F.col("id").alias("_id")).agg(
@@ -101,8 +105,8 @@ def close_cards(customers: DataFrame, events: DataFrame, commands: DataFrame) ->
     used = commands.filter("changed").groupBy(F.col("card_id").alias("_card")).agg(
         F.max_by(F.struct(F.timestamp_micros("ts_us").alias("at"), "stamps", "lifetime_stamps", "card_token", "card_expires_us",
                           "card_redeemed_us"), F.struct("ts_us", "seq")).alias("_used"))
-    df = customers.join(changed, customers["id"] == changed["_id"], "full_outer").withColumn("_key", F.coalesce("id", "_id"))
-    df = df.join(used, df["_key"] == used["_card"], "left").filter("coalesce(_edit.kind, '') != 'delete'")
+    df = customers.join(changed, customers["id"] == changed["_id"], "left")
+    df = df.join(used, df["id"] == used["_card"], "left").filter("coalesce(_edit.kind, '') != 'delete'")
 
     lost = F.col("_deleted").isNotNull()
     edited, erased, played = F.col("_edit.valid_from"), F.col("_erased.valid_from"), F.col("_used.at")
@@ -123,5 +127,5 @@ def close_cards(customers: DataFrame, events: DataFrame, commands: DataFrame) ->
         F.when(edited.isNotNull(), F.struct(utc_date(edited).alias("day"), F.lit(1).alias("step"), F.col("_edit.at").alias("at"))),
         F.when(is_played, F.struct(utc_date(played).alias("day"), F.lit(2).alias("step"), played.alias("at"))),
         F.when(is_erased, F.struct(F.date_sub(utc_date(erased), 1).alias("day"), F.lit(3).alias("step"), F.col("_erased.at").alias("at"))))
-    kept |= {"id": F.col("_key"), "updated_at": F.coalesce(touched["at"], kept["updated_at"])}
+    kept |= {"id": F.col("id"), "updated_at": F.coalesce(touched["at"], kept["updated_at"])}
     return df.select(*[(new | kept)[c].alias(c) for c in CUSTOMER_COLUMNS])

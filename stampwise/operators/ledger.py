@@ -45,7 +45,7 @@ ALL_KINDS = ("stamp", "redeem_token", "redeem_id", "refresh", "preview", "lookup
 
 @dataclass(frozen=True)
 class LedgerInputs:
-    commands: DataFrame      # distinct card_commands rows; read by many steps, so better written than computed
+    commands: DataFrame      # distinct card_commands rows
     customers: DataFrame     # card snapshot
     merchants: DataFrame
     cashiers: DataFrame
@@ -67,12 +67,15 @@ def token_cards(edges: DataFrame, known: DataFrame) -> DataFrame:
     token. Tokens that are still open skip over open ancestors, so the rounds grow with the logarithm of the longest
     chain. What is open after that many rounds for all edges is a cycle or a chain that no card reaches. A token with
     several parents follows all of them; if they lead to several cards, it gets the smallest.
+
+    A round that finds no card for a token has tried all its parents. So a later round only looks among the tokens that
+    the last one found.
     """
-    known = _checkpoint(known)
+    known = latest = _checkpoint(known)
     opened = _checkpoint(edges.select("child", "parent").distinct().join(known.select(F.col("token").alias("child")), "child", "left_anti"))
     for _ in range(opened.count().bit_length() + 1):
-        found = opened.join(known, opened["parent"] == known["token"]).groupBy("child").agg(F.min("_card").alias("_card"))
-        found = _checkpoint(found.select(F.col("child").alias("token"), "_card"))
+        found = opened.join(latest, opened["parent"] == latest["token"]).groupBy("child").agg(F.min("_card").alias("_card"))
+        found = latest = _checkpoint(found.select(F.col("child").alias("token"), "_card"))
         known = known.unionByName(found)
         left = opened.join(found, opened["child"] == found["token"], "left_anti")
         up = left.select(F.col("child").alias("_via"), F.col("parent").alias("_up"))
@@ -177,6 +180,10 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("changed", T.BooleanType()), T.StructField("card_token", T.StringType()),
     T.StructField("card_expires_us", T.LongType()), T.StructField("card_redeemed_us", T.LongType()),
     T.StructField("card_merchant", T.StringType()),
+    # Of the command, as it came.
+    T.StructField("cmd_merchant", T.StringType()), T.StructField("auth_cashier", T.StringType()),
+    T.StructField("cmd_points", T.IntegerType()), T.StructField("presented_token", T.StringType()),
+    T.StructField("lim_key", T.StringType()), T.StructField("lim_start", T.LongType()), T.StructField("lim_count", T.IntegerType()),
 ])
 
 # Changes of a card take effect between two days: erasures first, then edits, then the day's commands.
@@ -198,11 +205,11 @@ def ledger_step(rules: Rules):
     check_shop = profile in ("token", "direct")
     cols = ["_ord", "_t", "seq", "kind", "auth", "pre_reason", "cmd_merchant", "cmd_total", "cmd_points", "qr_token",
             "next_token", "s_id", "s_token", "s_expires", "s_stamps", "s_lifetime", "s_redeemed", "s_merchant",
-            "s_active", "cmd_open"]
+            "s_active", "cmd_open", "auth_cashier", "lim_key", "lim_start", "lim_count"]
 
     def step(st: dict, batch, lo, hi, out):
         for (o, t, seq, kind, auth, pre, cm, total, pts, q, nxt, sid, stok, sexp, sst, slt, sred, smer,
-             sact, cmd_open) in zip(*[batch.values(c)[lo:hi] for c in cols]):
+             sact, cmd_open, cashier, *limiter) in zip(*[batch.values(c)[lo:hi] for c in cols]):
             if o == _SEED:
                 st.update(id=sid, token=stok, expires=sexp, stamps=sst, lifetime=slt, redeemed=sred, merchant=smer,
                           active=bool(sact), last_stamp=None, exists=True)
@@ -224,8 +231,9 @@ def ledger_step(rules: Rules):
             found = True
             reason = None
             changed = False
+            given = (cm, cashier, pts, q, *limiter)
             if not st["exists"] and (kind == "redeem_id" or kind == "stamp" and profile == "direct"):
-                out.append((seq, kind, auth or "not_found", None, None, None, None, t, st["id"], False, None, None, None, None))
+                out.append((seq, kind, auth or "not_found", None, None, None, None, t, st["id"], False, None, None, None, None, *given))
                 continue
             other_shop = cm is not None and st["merchant"] is not None and cm != st["merchant"]
             if kind == "stamp":
@@ -300,7 +308,7 @@ def ledger_step(rules: Rules):
             out.append((
                 seq, kind, reason, st["id"] if found else None, st["stamps"] if found else None,
                 st["lifetime"] if found else None, ready, t, st["id"], changed, st["token"], st["expires"],
-                st["redeemed"], st["merchant"],
+                st["redeemed"], st["merchant"], *given,
             ))
         return st
 
@@ -317,7 +325,8 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
 
     Columns as ``FOLD_SCHEMA``; unrouted commands carry a null ``card_id``.
     """
-    cmds = inp.commands.filter(F.col("kind").isin(*kinds))
+    # Many steps read a few columns of the commands each, so their distinct rows are found once.
+    cmds = write_out(inp.commands.filter(F.col("kind").isin(*kinds)), "commands")
     inp = replace(inp, commands=cmds)
     profile = rules.profile
     staff = [k for k in kinds if k in STAFF_KINDS] if profile == "session" else []
@@ -355,32 +364,26 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
                                      "lim_key", "lim_start", "lim_count", "cmd_total", "cmd_points", "cmd_open"), "routed-commands")
 
     live = routed.filter(F.col("card_id").isNotNull())
-    null_s, null_l, null_i = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("int")
+    given = [F.col("merchant_id").alias("cmd_merchant"), "auth_cashier", "cmd_points", "lim_key", "lim_start", "lim_count"]
     command_rows = live.select(
         F.col("card_id").alias("_key"), F.lit(_COMMAND).alias("_ord"), _micros("ts").alias("_t"), "seq", "kind",
-        "auth", "pre_reason", F.col("merchant_id").alias("cmd_merchant"), "cmd_total", "cmd_points", "qr_token",
-        "next_token", null_s.alias("s_id"), null_s.alias("s_token"), null_l.alias("s_expires"),
-        null_i.alias("s_stamps"), null_i.alias("s_lifetime"), null_l.alias("s_redeemed"), null_s.alias("s_merchant"),
-        F.lit(None).cast("boolean").alias("s_active"), "cmd_open",
-    )
+        "auth", "pre_reason", "cmd_total", "cmd_open", "qr_token", "next_token", *given)
     used = live.select(F.col("card_id").alias("_used")).distinct()
+    no_seq = F.lit(-1).cast("long").alias("seq")
     seeds = inp.customers.join(used, inp.customers["id"] == used["_used"], "left_semi").select(
-        F.col("id").alias("_key"), F.lit(_SEED).alias("_ord"), F.lit(-(2 ** 62)).cast("long").alias("_t"),
-        F.lit(-1).cast("long").alias("seq"), null_s.alias("kind"), null_s.alias("auth"), null_s.alias("pre_reason"),
-        null_s.alias("cmd_merchant"), null_i.alias("cmd_total"), null_i.alias("cmd_points"), null_s.alias("qr_token"),
-        null_s.alias("next_token"), F.col("id").alias("s_id"), F.col("qr_token").alias("s_token"),
+        F.col("id").alias("_key"), F.lit(_SEED).alias("_ord"), F.lit(-(2 ** 62)).cast("long").alias("_t"), no_seq,
+        F.col("id").alias("s_id"), F.col("qr_token").alias("s_token"),
         _micros("qr_expires_at").alias("s_expires"), F.col("stamps").alias("s_stamps"),
         F.col("lifetime_stamps").alias("s_lifetime"), _micros("last_redeemed_at").alias("s_redeemed"),
         F.col("merchant_id").alias("s_merchant"), F.col("active").alias("s_active"),
-        F.lit(None).cast("boolean").alias("cmd_open"),
     )
     parts = [seeds, command_rows]
     if inp.events is not None:
-        known = {"_key": F.col("id"), "_ord": F.when(F.col("kind") == "erase", _ERASE).otherwise(_EDIT), "_t": _micros("valid_from"),
-                 "seq": F.lit(-1).cast("long"), "kind": F.col("kind"), "s_stamps": F.col("stamps"), "s_lifetime": F.col("lifetime_stamps"),
-                 "s_merchant": F.col("merchant_id"), "s_active": F.col("active")}
         edits = inp.events.join(used, inp.events["id"] == used["_used"], "left_semi")
-        parts.append(edits.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in seeds.schema]))
+        parts.append(edits.select(
+            F.col("id").alias("_key"), F.when(F.col("kind") == "erase", _ERASE).otherwise(_EDIT).alias("_ord"),
+            _micros("valid_from").alias("_t"), no_seq, "kind", F.col("stamps").alias("s_stamps"),
+            F.col("lifetime_stamps").alias("s_lifetime"), F.col("merchant_id").alias("s_merchant"), F.col("active").alias("s_active")))
     if "stamp" in kinds:
         # Only history stamps inside the log's time span (plus one cooldown)
         # can matter; the two bounds are scalars, so the filter reaches the scan.
@@ -394,17 +397,10 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
                 f"INTERVAL {rules.stamp_cooldown_s} SECONDS")) & (F.col("created_at") <= F.lit(hi)))
         hist = hist.join(stamped, hist["customer_id"] == stamped["_sc"], "left_semi")
         parts.append(hist.select(
-            F.col("customer_id").alias("_key"), F.lit(_HISTORY).alias("_ord"), _micros("created_at").alias("_t"),
-            F.lit(-1).cast("long").alias("seq"), *[c.alias(n) for c, n in (
-                (null_s, "kind"), (null_s, "auth"), (null_s, "pre_reason"), (null_s, "cmd_merchant"),
-                (null_i, "cmd_total"), (null_i, "cmd_points"), (null_s, "qr_token"), (null_s, "next_token"),
-                (null_s, "s_id"), (null_s, "s_token"), (null_l, "s_expires"), (null_i, "s_stamps"),
-                (null_i, "s_lifetime"), (null_l, "s_redeemed"), (null_s, "s_merchant"))],
-            F.lit(None).cast("boolean").alias("s_active"), F.lit(None).cast("boolean").alias("cmd_open"),
-        ))
+            F.col("customer_id").alias("_key"), F.lit(_HISTORY).alias("_ord"), _micros("created_at").alias("_t"), no_seq))
     rows = parts[0]
     for p in parts[1:]:
-        rows = rows.unionByName(p)
+        rows = rows.unionByName(p, allowMissingColumns=True)
     folded = keyed_fold(rows, "_key", ["_t", "_ord", "seq"], ledger_step(rules), FOLD_SCHEMA, init=lambda k: {})
 
     dead = routed.filter(F.col("card_id").isNull())
@@ -417,15 +413,9 @@ def ledger_rows(inp: LedgerInputs, kinds=ALL_KINDS, rules: Rules = DEFAULT_RULES
         .when(F.col("kind").isin(*token_addressed), F.lit("bad_token"))
         .otherwise(F.lit("not_found"))
     )
-    unrouted = dead.select(
-        "seq", "kind", reason.alias("reason"), null_s.alias("customer_id"), null_i.alias("stamps"),
-        null_i.alias("lifetime_stamps"), F.lit(None).cast("boolean").alias("reward_ready"), _micros("ts").alias("ts_us"),
-        null_s.alias("card_id"), F.lit(False).alias("changed"), null_s.alias("card_token"), null_l.alias("card_expires_us"),
-        null_l.alias("card_redeemed_us"), null_s.alias("card_merchant"),
-    )
-    extra = routed.select("seq", F.col("merchant_id").alias("cmd_merchant"), "auth_cashier", "cmd_points",
-                          F.col("qr_token").alias("presented_token"), "ts", "lim_key", "lim_start", "lim_count")
-    return folded.unionByName(unrouted).join(extra, "seq")
+    unrouted = dead.select("seq", "kind", reason.alias("reason"), _micros("ts").alias("ts_us"), F.lit(False).alias("changed"),
+                           F.col("qr_token").alias("presented_token"), *given)
+    return folded.unionByName(unrouted, allowMissingColumns=True).withColumn("ts", F.timestamp_micros("ts_us"))
 
 
 def refresh_limiter_state(previous: DataFrame | None, rows: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def _close(spark, root, store, before, logs, last, rules):
     commands = keep("commands", ledger.ledger_rows(inputs, rules=rules, refresh_state=windows))
     erasures = op.judge_erasures(logs["erasure_requests"], periods)
 
-    cards = op.close_cards(customers, events, commands).unionByName(new_cards(signups, fresh_key()).select(*CUSTOMER_COLUMNS))
+    cards = op.close_cards(known, events, commands).unionByName(new_cards(signups, fresh_key()).select(*CUSTOMER_COLUMNS))
     # Only windows that reach into the next day can still matter.
     reaches = int(_midnight(last + timedelta(days=1)).timestamp() - rules.refresh_window_s) * 1_000_000
     windows = ledger.refresh_limiter_state(windows, commands).filter(F.col("start_us") >= reaches)

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from stampwise.plans import analytics, gateway, privacy, reporting, sessions, tenancy, verification
+from stampwise.operators import days
 from stampwise.operators import ledger as ledger_op
 from stampwise.plans.ledger import ledger_inputs
+from stampwise.sources.tables import SCHEMAS
 
 JOBS = [
     (reporting, n) for n in ("daily_activity", "period_scans", "card_status", "dashboard_kpis", "progress_histogram",
@@ -65,3 +67,11 @@ def test_commands_without_a_shop_are_not_brought_together(spark, sf001):
 
 def test_commands_without_a_session_are_not_brought_together(spark, sf001):
     assert _outer_keys(sessions.authorize_cashiers(spark, sf001)) <= {"seq"}
+
+
+def test_closing_days_brings_the_cards_together_once(spark):
+    table = lambda name: spark.createDataFrame([], SCHEMAS[name])
+    events = days.card_events(table("customers"), table("customer_updates"), table("erasure_requests"))
+    commands = spark.createDataFrame([], ledger_op.FOLD_SCHEMA)
+    # A full outer join would leave the cards in no order that the next join by card could use.
+    assert "FullOuter" not in days.close_cards(table("customers"), events, commands)._jdf.queryExecution().analyzed().toString()
