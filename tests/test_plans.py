@@ -54,8 +54,8 @@ def _outer_keys(df) -> set[str]:
     return set(re.findall(r"Join \[(\w+)#\d+L?\], \[[^\]]*\], LeftOuter", _plan(df)))
 
 
-def test_commands_without_a_key_are_not_brought_together(spark, sf001):
-    inputs = ledger_inputs(spark, sf001)
+def test_commands_without_a_key_are_not_brought_together(spark, sf0001):
+    inputs = ledger_inputs(spark, sf0001)
     for profile in ("session", "token", "direct"):
         assert _outer_keys(ledger_op.route_commands(inputs, profile=profile)) == {"seq"}
 
