@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from stampwise.plans import analytics, gateway, privacy, reporting, sessions, tenancy, verification
+from stampwise.plans import analytics, gateway, privacy, reporting, sessions, streaming, tenancy, verification
 from stampwise.operators import days
 from stampwise.operators import ledger as ledger_op
 from stampwise.plans.ledger import ledger_inputs
 from stampwise.sources.tables import SCHEMAS
+from stampwise.streaming import jobs
 
 JOBS = [
     (reporting, n) for n in ("daily_activity", "period_scans", "card_status", "dashboard_kpis", "progress_histogram",
@@ -69,6 +70,22 @@ def test_commands_without_a_session_are_not_brought_together(spark, sf001):
     assert _outer_keys(sessions.authorize_cashiers(spark, sf001)) <= {"seq"}
 
 
+def test_streamed_commands_without_a_key_are_not_brought_together(spark, sf0001, tmp_path, monkeypatch):
+    keys = set()
+
+    def noted(write, at):
+        def run(*args):
+            keys.update(_outer_keys(args[at]))
+            return write(*args)
+        return run
+
+    for owner, name, at in ((jobs.CardLedger, "write", 1), (ledger_op, "write_out", 0), (ledger_op, "_checkpoint", 0)):
+        monkeypatch.setattr(owner, name, noted(getattr(owner, name), at))
+    streaming.stream_card_ledger(spark, sf0001, str(tmp_path))
+    # Every command has a number, every card an id and every link of a token chain a parent.
+    assert keys == {"seq", "id", "parent"}
+
+
 def test_closing_days_brings_the_cards_together_once(spark):
     table = lambda name: spark.createDataFrame([], SCHEMAS[name])
     events = days.card_events(table("customers"), table("customer_updates"), table("erasure_requests"))
