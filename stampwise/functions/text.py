@@ -68,17 +68,16 @@ def address_hash(address: Column) -> Column:
 
     ``h = 31 * h + c`` over UTF-16 code units in signed 32-bit arithmetic,
     then the absolute value in lower-case base 36. The fold runs modulo 2^32
-    in 64-bit integers, so it never overflows; the sign is restored at the end.
+    in 64-bit integers, so it never overflows; the absolute value of the
+    signed result is the shorter way to zero. The address stands outside all
+    lambdas and the fold occurs once, since Spark evaluates either anew
+    wherever it is named.
     """
-    hexed = F.hex(F.encode(address, "UTF-16BE"))
-    units = F.transform(
-        F.sequence(F.lit(0), (F.char_length(hexed) / 4).cast("int") - 1),
-        lambda i: F.conv(F.substring(hexed, i * 4 + 1, F.lit(4)), 16, 10).cast("long"),
-    )
-    units = F.when(F.char_length(hexed) == 0, F.array().cast("array<bigint>")).otherwise(units)
-    unsigned = F.aggregate(units, F.lit(0).cast("long"), lambda h, c: F.pmod(h * 31 + c, F.lit(4294967296)))
-    signed = F.when(unsigned >= 2147483648, unsigned - 4294967296).otherwise(unsigned)
-    return F.lower(F.conv(F.abs(signed).cast("string"), 10, 36))
+    units = F.regexp_extract_all(F.hex(F.encode(address, "UTF-16BE")), F.lit(".{4}"), F.lit(0))
+    size = F.lit(4294967296)
+    add = lambda h, unit: F.pmod(h * 31 + F.conv(unit, 16, 10).cast("long"), size)
+    text = lambda h: F.lower(F.conv(F.least(h, size - h).cast("string"), 10, 36))
+    return F.aggregate(units, F.lit(0).cast("long"), add, text)
 
 
 def uri_component(text: Column) -> Column:

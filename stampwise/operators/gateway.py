@@ -78,31 +78,38 @@ def _truthy(v: Column) -> Column:
     return ~F.coalesce(falsy, F.lit(False))
 
 
-def parsed_body(body: Column) -> Column:
-    """The body as a VARIANT, or null when it is not exactly one JSON value.
+def parsed_body(requests: DataFrame) -> DataFrame:
+    """Add ``_parsed``: the body as a VARIANT, or null when it is not exactly one JSON value.
 
     The parser stops after the first value. So the text becomes the first
     element of an array with its own hash as the second: if anything follows
     the value, the second element is something else or missing.
     """
-    mark = F.xxhash64(body)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
-    one = F.coalesce(whole & (F.try_variant_get(wrapped, "$[1]", "long") == mark), F.lit(False))
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+    mark = F.xxhash64("body")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(","), mark.cast("string"), F.lit("]")))
+    df = requests.withColumn("_wrapped", wrapped)
+    whole = F.array_size(F.try_variant_get("_wrapped", "$", "array<variant>")) == 2
+    one = F.coalesce(whole & (F.try_variant_get("_wrapped", "$[1]", "long") == mark), F.lit(False))
+    return df.withColumn("_parsed", F.when(one, F.try_variant_get("_wrapped", "$[0]", "variant"))).drop("_wrapped")
 
 
-def body_fields(body: Column) -> dict[str, Column]:
-    """Validation verdict and fields of a request body.
+def body_fields(requests: DataFrame) -> DataFrame:
+    """Add the validation verdict and the fields of each request's ``body``.
 
-    verdict: bad_json (null, empty, malformed or JSON null), missing (action,
-    token or merchant_id absent or false-like), bad_format (token is not
-    8-4-4-4-12 hexadecimal text), else ok.
+    ``body_verdict``: bad_json (null, empty, malformed or JSON null), missing
+    (action, token or merchant_id absent or false-like), bad_format (token is
+    not 8-4-4-4-12 hexadecimal text), else ok. ``action``, ``action_key`` and
+    ``body_merchant_id``: texts of the body.
+
+    The checks read each value many times. So the parsed body and its values
+    are columns first; within one expression every use would parse again.
     """
-    v = parsed_body(body)
+    v = F.col("_parsed")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    field = lambda name: F.when(is_object, F.try_variant_get(v, f"$.{name}", "variant"))
-    action, token, merchant = field("action"), field("token"), field("merchant_id")
+    names = {"_action": "action", "_token": "token", "_merchant": "merchant_id"}
+    df = parsed_body(requests).withColumns(
+        {c: F.when(is_object, F.try_variant_get(v, f"$.{name}", "variant")) for c, name in names.items()})
+    action, token, merchant = (F.col(c) for c in names)
     action_is_text = F.coalesce(F.schema_of_variant(action) == "STRING", F.lit(False))
     token_text = F.when(F.schema_of_variant(token) == "STRING", F.try_variant_get(token, "$", "string"))
     well_formed = F.coalesce(token_text.rlike(UUID_RE), F.lit(False))
@@ -112,19 +119,16 @@ def body_fields(body: Column) -> dict[str, Column]:
         .when(~well_formed, F.lit("bad_format"))
         .otherwise(F.lit("ok"))
     )
-    return {
-        "verdict": verdict,
+    return df.withColumns({
+        "body_verdict": verdict,
         "action": F.when(action_is_text, F.try_variant_get(action, "$", "string")),
         "action_key": F.try_variant_get(action, "$", "string"),
         "body_merchant_id": F.when(action_is_text, F.try_variant_get(merchant, "$", "string")),
-    }
+    }).drop("_parsed", *names)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    fields = body_fields(F.col("body"))
-    return requests.filter(F.col("method") != "OPTIONS").select(
-        "seq", fields["verdict"].alias("verdict"), fields["action"].alias("action")
-    )
+    return body_fields(requests.filter(F.col("method") != "OPTIONS")).select("seq", F.col("body_verdict").alias("verdict"), "action")
 
 
 def runs(df: DataFrame, key: str, gap_us: int, strict: bool = True) -> DataFrame:
@@ -277,12 +281,9 @@ def gateway_step(rules: Rules):
 def classified_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES, hashed=with_address_hash) -> DataFrame:
     """Requests with ip_hash (added by ``hashed``), origin flag and parsed body fields, ready for the verdict fold."""
     passes, _ = origin_flags(F.col("origin"), rules.allowed_origins)
-    fields = body_fields(F.col("body"))
-    return hashed(requests).select(
+    return body_fields(hashed(requests)).select(
         "seq", "ts", "method", F.unix_micros("ts").alias("_t"), "ip_hash",
-        passes.alias("allowed_origin"),
-        fields["verdict"].alias("body_verdict"), fields["action"].alias("action"),
-        fields["action_key"].alias("action_key"), fields["body_merchant_id"].alias("body_merchant_id"),
+        passes.alias("allowed_origin"), "body_verdict", "action", "action_key", "body_merchant_id",
     )
 
 
@@ -349,10 +350,9 @@ def gateway_verdicts(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def request_log(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
     """Request outcomes in the request-log shape; no raw address, header or body."""
-    fields = body_fields(F.col("body"))
-    req = requests.select(
-        "seq", F.col("ts").alias("created_at"), fields["action"].alias("endpoint"),
-        fields["body_merchant_id"].alias("merchant_id"),
+    req = body_fields(requests).select(
+        "seq", F.col("ts").alias("created_at"), F.col("action").alias("endpoint"),
+        F.col("body_merchant_id").alias("merchant_id"),
     )
     return logged(verdicts.join(req, "seq"))
 

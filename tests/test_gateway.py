@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stampwise.functions.text import address_hash
 from stampwise.operators import gateway as op
 from stampwise.plans import gateway
 from tests import models
@@ -101,3 +102,10 @@ def test_flooding_address_is_ordered_by_slots(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     window = next(line for line in plan.splitlines() if "Window [" in line)
     assert "_slot" in window and "seq" not in window
+
+
+def test_address_hash_of_odd_texts(spark):
+    texts = ["a", "203.0.113.7", "\n", "\u00e9\U0001F600 x", "z" * 300, "", None]
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i long, text string")
+    got = [r[0] for r in df.orderBy("i").select(address_hash(F.col("text"))).collect()]
+    assert got == [models.ip_hash(None, text) for text in texts[:5]] + ["0", None]

@@ -7,9 +7,10 @@ import pytest
 from stampwise.plans import analytics, gateway, privacy, reporting, sessions, streaming, tenancy, verification
 from stampwise.operators import days
 from stampwise.operators import ledger as ledger_op
+from stampwise.operators.gateway import classified_requests
 from stampwise.plans.ledger import ledger_inputs
-from stampwise.sources.tables import SCHEMAS
-from stampwise.streaming import jobs
+from stampwise.sources.tables import SCHEMAS, scan_table
+from stampwise.streaming import jobs, rules
 
 JOBS = [
     (reporting, n) for n in ("daily_activity", "period_scans", "card_status", "dashboard_kpis", "progress_histogram",
@@ -92,3 +93,10 @@ def test_closing_days_brings_the_cards_together_once(spark):
     commands = spark.createDataFrame([], ledger_op.FOLD_SCHEMA)
     # A full outer join would leave the cards in no order that the next join by card could use.
     assert "FullOuter" not in days.close_cards(table("customers"), events, commands)._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_request_is_parsed_and_hashed_once(spark, sf0001):
+    requests = scan_table(spark, sf0001, "gateway_requests")
+    plan = classified_requests(requests, hashed=rules.with_address_hash)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert plan.count("UTF-16BE") == 1
